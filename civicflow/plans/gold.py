@@ -286,3 +286,143 @@ GOLD_ORDER = {
     "g10_open_backlog_aging": [F.asc("age_bucket")],
     "g11_geo_density": [F.desc("total_volume"), F.asc("council_district")],
 }
+
+
+# ------------------------------------------------------------------ SQL
+# DuckDB reference SQL for each builder, over the ``request_pages`` view.
+
+def _gold_sql() -> dict[str, str]:
+    from civicflow.functions import sql_text as Q
+    from civicflow.plans.silver import SILVER_WITH_SQL as W
+
+    hours = Q.round_ratio("hs", "hc * 3600000000", 2)
+    median = Q.round_ratio("mx2", "7200000000", 2)
+    rate = Q.round_ratio("closed_volume", "total_volume", 4)
+    boards = """, board_counts AS (
+  SELECT council_district, community_board, count(*) AS n FROM silver
+  WHERE council_district IS NOT NULL AND community_board IS NOT NULL GROUP BY ALL
+), boards AS (
+  SELECT council_district, community_board AS primary_community_board FROM (
+    SELECT *, row_number() OVER (PARTITION BY council_district
+                                 ORDER BY n DESC, community_board) AS rn FROM board_counts)
+  WHERE rn = 1
+)"""
+    out = {}
+    out["primary_board"] = f"{W}{boards}\nSELECT council_district, primary_community_board FROM boards"
+    out["g1_district_performance"] = f"""{W}{boards}, g AS (
+  SELECT council_district, count(*) AS total_volume, count_if(is_closed) AS closed_volume,
+         sum(res_micros) AS hs, count(res_micros) AS hc,
+         CAST(median(res_micros) * 2 AS HUGEINT) AS mx2
+  FROM silver WHERE council_district IS NOT NULL GROUP BY ALL)
+SELECT council_district, CAST(total_volume AS BIGINT) AS total_volume,
+       CAST(closed_volume AS BIGINT) AS closed_volume, {hours} AS avg_resolution_hours,
+       {median} AS median_resolution_hours, primary_community_board
+FROM g LEFT JOIN boards USING (council_district)"""
+    out["g2_complaint_distribution"] = f"""{W}, pairs AS (
+  SELECT complaint_type, council_district, count(*) AS n FROM silver GROUP BY ALL
+), tops AS (
+  SELECT complaint_type, council_district AS top_district, n AS top_district_volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY complaint_type
+                                 ORDER BY n DESC, council_district) AS rn
+    FROM pairs WHERE council_district IS NOT NULL) WHERE rn = 1
+)
+SELECT complaint_type, CAST(sum(n) AS BIGINT) AS citywide_volume,
+       any_value(top_district) AS top_district,
+       CAST(any_value(top_district_volume) AS BIGINT) AS top_district_volume
+FROM pairs LEFT JOIN tops USING (complaint_type) GROUP BY complaint_type"""
+    out["g3_agency_efficiency"] = f"""{W}, g AS (
+  SELECT agency, agency_name, count(*) AS total_volume, count_if(is_closed) AS closed_volume,
+         sum(res_micros) AS hs, count(res_micros) AS hc,
+         CAST(median(res_micros) * 2 AS HUGEINT) AS mx2
+  FROM silver GROUP BY ALL)
+SELECT agency, agency_name, CAST(total_volume AS BIGINT) AS total_volume,
+       CAST(closed_volume AS BIGINT) AS closed_volume, {hours} AS avg_resolution_hours,
+       {median} AS median_resolution_hours, {rate} AS closure_rate
+FROM g"""
+    out["g4_temporal_trends"] = f"""{W}, g AS (
+  SELECT created_date_partition, count(*) AS total_volume, count_if(is_closed) AS closed_volume,
+         sum(res_micros) AS hs, count(res_micros) AS hc
+  FROM silver GROUP BY ALL)
+SELECT created_date_partition, CAST(total_volume AS BIGINT) AS total_volume,
+       CAST(closed_volume AS BIGINT) AS closed_volume, {hours} AS avg_resolution_hours,
+       {rate} AS closure_rate, dayname(created_date_partition) AS day_of_week
+FROM g"""
+    ratio_scaled = Q.round_scaled("open_volume", "closed_volume", 4)
+    out["g5_bottleneck_analysis"] = f"""{W}{boards}, g AS (
+  SELECT council_district, count_if(NOT is_closed) AS open_volume,
+         count_if(is_closed) AS closed_volume
+  FROM silver WHERE council_district IS NOT NULL GROUP BY ALL
+), c AS (SELECT sum(open_volume) AS co, sum(closed_volume) AS cc FROM g)
+SELECT council_district, CAST(open_volume AS BIGINT) AS open_volume,
+       CAST(closed_volume AS BIGINT) AS closed_volume,
+       CASE WHEN closed_volume = 0 THEN CAST('Infinity' AS DOUBLE)
+            ELSE CAST({ratio_scaled} AS DOUBLE) / 10000.0 END AS open_to_closed_ratio,
+       {Q.round_ratio('co', 'cc', 4)} AS citywide_ratio,
+       CASE WHEN cc = 0 THEN false WHEN closed_volume = 0 THEN true
+            ELSE {ratio_scaled} * cc > co * 10000 END AS exceeds_citywide,
+       primary_community_board
+FROM (SELECT * FROM g, c) AS gc LEFT JOIN boards USING (council_district)"""
+    pct = Q.round_ratio("within_sla_count * 100", "closed_with_sla", 2)
+    out["g6_sla_compliance"] = f"""{W}, g AS (
+  SELECT agency, agency_name, count(*) AS closed_with_sla,
+         count_if(closed_date <= due_date) AS within_sla_count
+  FROM silver WHERE is_closed AND closed_date IS NOT NULL AND due_date IS NOT NULL GROUP BY ALL)
+SELECT agency, agency_name, CAST(closed_with_sla AS BIGINT) AS closed_with_sla,
+       CAST(within_sla_count AS BIGINT) AS within_sla_count, {pct} AS sla_compliance_pct
+FROM g"""
+    out["g7_hourly_heatmap"] = f"""{W}
+SELECT created_day_of_week, created_hour, CAST(count(*) AS BIGINT) AS volume
+FROM silver GROUP BY ALL"""
+    out["g8_channel_mix_by_district"] = f"""{W}{boards}
+SELECT council_district, open_data_channel_type, CAST(count(*) AS BIGINT) AS volume,
+       any_value(primary_community_board) AS primary_community_board
+FROM silver LEFT JOIN boards USING (council_district)
+WHERE council_district IS NOT NULL GROUP BY council_district, open_data_channel_type"""
+    out["g9_hotspot_zips"] = f"""{W}, c AS (
+  SELECT complaint_type, incident_zip, count(*) AS volume FROM silver
+  WHERE incident_zip IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT *, dense_rank() OVER (PARTITION BY complaint_type ORDER BY volume DESC) AS rank FROM c)
+SELECT complaint_type, incident_zip, CAST(volume AS BIGINT) AS volume,
+       CAST(rank AS INTEGER) AS rank
+FROM r WHERE rank <= 5"""
+    age = Q.floor_div(Q.micros("created_date", "TIMESTAMP '2026-05-10 00:00:00'"), "86400000000")
+    out["g10_open_backlog_aging"] = f"""{W}, a AS (
+  SELECT {age} AS age FROM silver WHERE NOT is_closed)
+SELECT CASE WHEN age <= -1 THEN 'nan' WHEN age <= 1 THEN '<1d' WHEN age <= 7 THEN '1-7d'
+            WHEN age <= 30 THEN '7-30d' WHEN age <= 90 THEN '30-90d' ELSE '>90d' END
+       AS age_bucket, CAST(count(*) AS BIGINT) AS volume
+FROM a GROUP BY ALL"""
+    out["g11_geo_density"] = f"""{W}{boards}, g AS (
+  SELECT council_district, count(*) AS total_volume, avg(latitude) AS avg_latitude,
+         avg(longitude) AS avg_longitude, sum(res_micros) AS hs, count(res_micros) AS hc,
+         count_if(is_closed) AS closed_volume
+  FROM silver WHERE council_district IS NOT NULL AND latitude IS NOT NULL
+                AND longitude IS NOT NULL GROUP BY ALL
+), t AS (
+  SELECT council_district, complaint_type AS top_complaint_type FROM (
+    SELECT *, row_number() OVER (PARTITION BY council_district
+                                 ORDER BY n DESC, complaint_type) AS rn FROM (
+      SELECT council_district, complaint_type, count(*) AS n FROM silver
+      WHERE council_district IS NOT NULL GROUP BY ALL)) WHERE rn = 1)
+SELECT council_district, CAST(total_volume AS BIGINT) AS total_volume, avg_latitude,
+       avg_longitude, {hours} AS avg_resolution_hours,
+       CAST(closed_volume AS BIGINT) AS closed_volume, {rate} AS closure_rate,
+       top_complaint_type, primary_community_board
+FROM g LEFT JOIN t USING (council_district) LEFT JOIN boards USING (council_district)"""
+    return out
+
+
+GOLD_SQL = _gold_sql()
+PRIMARY_BOARD_SQL = GOLD_SQL["primary_board"]
+G1_DISTRICT_PERFORMANCE_SQL = GOLD_SQL["g1_district_performance"]
+G2_COMPLAINT_DISTRIBUTION_SQL = GOLD_SQL["g2_complaint_distribution"]
+G3_AGENCY_EFFICIENCY_SQL = GOLD_SQL["g3_agency_efficiency"]
+G4_TEMPORAL_TRENDS_SQL = GOLD_SQL["g4_temporal_trends"]
+G5_BOTTLENECK_ANALYSIS_SQL = GOLD_SQL["g5_bottleneck_analysis"]
+G6_SLA_COMPLIANCE_SQL = GOLD_SQL["g6_sla_compliance"]
+G7_HOURLY_HEATMAP_SQL = GOLD_SQL["g7_hourly_heatmap"]
+G8_CHANNEL_MIX_BY_DISTRICT_SQL = GOLD_SQL["g8_channel_mix_by_district"]
+G9_HOTSPOT_ZIPS_SQL = GOLD_SQL["g9_hotspot_zips"]
+G10_OPEN_BACKLOG_AGING_SQL = GOLD_SQL["g10_open_backlog_aging"]
+G11_GEO_DENSITY_SQL = GOLD_SQL["g11_geo_density"]

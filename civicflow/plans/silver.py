@@ -22,6 +22,7 @@ from civicflow.functions import (
     parse_iso_timestamp, right_closed_bins, strip,
 )
 from civicflow.functions.timecalc import as_ntz
+from civicflow.functions import sql_text as Q
 from civicflow.operators.conform import conform_schema, missing_fields
 
 
@@ -142,3 +143,66 @@ def cutoff_filter(raw: DataFrame, cutoff: dt.datetime | str = S.CUTOFF) -> DataF
     far as text statistics allow."""
     created = parse_iso_timestamp(F.col("created_date"))
     return raw.where(created >= as_ntz(cutoff))
+
+
+def _silver_sql(source: str = "request_pages", as_of: str = "2026-05-10 00:00:00") -> str:
+    """DuckDB SQL of ``clean_requests`` over view ``source``: a ``WITH``
+    prefix ending in a ``silver`` relation."""
+    def label(c, placeholder="Unknown"):
+        return Q.strip(f"coalesce({c}, '{placeholder}')")
+    res_hours = (f"CASE WHEN NOT coalesce(closed_date < created_date, false) THEN "
+                 f"{Q.micros('created_date', 'closed_date')} / 1e6 / 3600.0 END")
+    return f"""WITH parsed_pages AS (
+  SELECT unique_key,
+    {Q.parse_ts('created_date')} AS created_date,
+    {Q.parse_ts('closed_date')} AS closed_date,
+    {Q.parse_ts('due_date')} AS due_date,
+    {Q.parse_ts('resolution_action_updated_date')} AS resolution_action_updated_date,
+    agency, agency_name, complaint_type, descriptor, status, borough,
+    {Q.parse_integral('council_district')} AS council_district,
+    community_board, incident_zip,
+    {Q.parse_decimal('latitude')} AS latitude,
+    {Q.parse_decimal('longitude')} AS longitude,
+    open_data_channel_type
+  FROM {source}
+), cleaned_pages AS (
+  SELECT unique_key, created_date, closed_date, due_date, resolution_action_updated_date,
+    {label('agency')} AS agency, {label('agency_name')} AS agency_name,
+    {label('complaint_type')} AS complaint_type, {label('descriptor')} AS descriptor,
+    {label('status')} AS status,
+    coalesce(nullif(upper({Q.strip('borough')}), ''), 'UNSPECIFIED') AS borough,
+    council_district, community_board,
+    nullif({Q.strip('incident_zip')}, '') AS incident_zip,
+    latitude, longitude,
+    upper({label('open_data_channel_type', 'UNKNOWN')}) AS open_data_channel_type
+  FROM parsed_pages
+  WHERE unique_key IS NOT NULL AND created_date IS NOT NULL
+), timed_pages AS (
+  SELECT *, {res_hours} AS resolution_time_hours FROM cleaned_pages
+), silver AS (
+  SELECT unique_key, created_date, closed_date, due_date, resolution_action_updated_date,
+    agency, agency_name, complaint_type, descriptor, status, borough, council_district,
+    community_board, incident_zip, latitude, longitude, open_data_channel_type,
+    CAST(created_date AS DATE) AS created_date_partition,
+    CAST(hour(created_date) AS INTEGER) AS created_hour,
+    dayname(created_date) AS created_day_of_week,
+    isodow(created_date) IN (6, 7) AS created_is_weekend,
+    resolution_time_hours,
+    coalesce(closed_date < created_date, false) AS is_data_quality_issue,
+    CASE WHEN resolution_time_hours IS NULL THEN 'unresolved'
+         WHEN resolution_time_hours <= 1 THEN '<1h'
+         WHEN resolution_time_hours <= 24 THEN '1-24h'
+         WHEN resolution_time_hours <= 168 THEN '1-7d' ELSE '>7d' END AS resolution_time_bucket,
+    status = 'Closed' AS is_closed,
+    coalesce(status <> 'Closed' AND due_date < TIMESTAMP '{as_of}', false) AS is_overdue,
+    CASE WHEN resolution_time_hours IS NOT NULL
+         THEN {Q.micros('created_date', 'closed_date')} END AS res_micros
+  FROM timed_pages
+)"""
+
+
+# DuckDB reference SQL: the Silver rows as a WITH prefix (relation
+# ``silver``, with an extra ``res_micros`` column), and the Silver table.
+SILVER_WITH_SQL = _silver_sql()
+SILVER_COLUMNS_SQL = ", ".join(S.SILVER_COLUMNS)
+SILVER_REFRESH_SQL = f"{SILVER_WITH_SQL}\nSELECT {SILVER_COLUMNS_SQL} FROM silver"
