@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow import schema as S
-from civicflow.plans import gold, silver
+from civicflow.plans import gold, serving, silver
+from civicflow.plans.serving import NO_FILTER, Filters
 from civicflow.session import apply_job_settings
 from civicflow.sources.tables import REQUEST_PAGES, read_table
 
@@ -86,3 +87,109 @@ def g10_open_backlog_aging(spark: SparkSession, root: str) -> DataFrame:
 def g11_geo_density(spark: SparkSession, root: str) -> DataFrame:
     """Per district centroid, volume, hours, closure rate and top type."""
     return gold.g11_geo_density(silver_rows(spark, root))
+
+
+# ------------------------------------------------------------- Serving
+
+def _gold(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return gold.gold_builders()[name](silver_rows(spark, root))
+
+
+def options_districts(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard district options."""
+    return serving.options_districts(_gold(spark, root, "g1_district_performance"))
+
+
+def options_complaints(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard complaint-type options: the 50 largest types."""
+    return serving.options_complaints(_gold(spark, root, "g2_complaint_distribution"))
+
+
+def options_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard date-picker bounds."""
+    return serving.options_dates(_gold(spark, root, "g4_temporal_trends"))
+
+
+def kpi(spark: SparkSession, root: str, filters: Filters = NO_FILTER) -> DataFrame:
+    """Headline tiles for the selected districts."""
+    return serving.kpi(_gold(spark, root, "g1_district_performance"), filters)
+
+
+def kpi_aging_open(spark: SparkSession, root: str) -> DataFrame:
+    """Headline tile: open requests older than a week."""
+    return serving.kpi_aging_open(_gold(spark, root, "g10_open_backlog_aging"))
+
+
+def serve_temporal(spark: SparkSession, root: str, filters: Filters = NO_FILTER) -> DataFrame:
+    """Daily trend series within a date range."""
+    return serving.serve_temporal(_gold(spark, root, "g4_temporal_trends"), filters)
+
+
+def serve_map(spark: SparkSession, root: str, filters: Filters = NO_FILTER) -> DataFrame:
+    """District map bubbles."""
+    return serving.serve_map(_gold(spark, root, "g11_geo_density"), filters)
+
+
+def serve_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """Weekday-by-hour heatmap cells."""
+    return serving.serve_heatmap(_gold(spark, root, "g7_hourly_heatmap"))
+
+
+def serve_districts(spark: SparkSession, root: str, filters: Filters = NO_FILTER) -> DataFrame:
+    """The 20 busiest districts."""
+    return serving.serve_districts(_gold(spark, root, "g1_district_performance"), filters)
+
+
+def serve_bottlenecks(spark: SparkSession, root: str, filters: Filters = NO_FILTER) -> DataFrame:
+    """The 20 districts with the highest open-to-closed ratio."""
+    return serving.serve_bottlenecks(_gold(spark, root, "g5_bottleneck_analysis"), filters)
+
+
+def serve_complaints(spark: SparkSession, root: str, filters: Filters = NO_FILTER) -> DataFrame:
+    """The 15 largest complaint types."""
+    return serving.serve_complaints(_gold(spark, root, "g2_complaint_distribution"), filters)
+
+
+def serve_hotspots(spark: SparkSession, root: str, filters: Filters = NO_FILTER) -> DataFrame:
+    """Hotspot ZIPs, first 50 by type and rank."""
+    return serving.serve_hotspots(_gold(spark, root, "g9_hotspot_zips"), filters)
+
+
+def serve_agencies(spark: SparkSession, root: str) -> DataFrame:
+    """The 15 agencies with the most requests."""
+    return serving.serve_agencies(_gold(spark, root, "g3_agency_efficiency"))
+
+
+def serve_sla(spark: SparkSession, root: str) -> DataFrame:
+    """All agencies' SLA compliance, best first."""
+    return serving.serve_sla(_gold(spark, root, "g6_sla_compliance"))
+
+
+def serve_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Backlog aging buckets, youngest first."""
+    return serving.serve_aging(_gold(spark, root, "g10_open_backlog_aging"))
+
+
+def serve_channels(spark: SparkSession, root: str, filters: Filters = NO_FILTER) -> DataFrame:
+    """Intake channel counts per district."""
+    return serving.serve_channels(_gold(spark, root, "g8_channel_mix_by_district"), filters)
+
+
+def heatmap_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """The complete 7 x 24 weekday-hour grid."""
+    return serving.heatmap_matrix(_gold(spark, root, "g7_hourly_heatmap"))
+
+
+def channel_matrix(spark: SparkSession, root: str, filters: Filters = NO_FILTER) -> DataFrame:
+    """The complete district-by-channel grid."""
+    return serving.channel_matrix(_gold(spark, root, "g8_channel_mix_by_district"), filters)
+
+
+def display_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Chart-ready labels and values for every dashboard chart."""
+    s = silver_rows(spark, root)
+    builders = gold.gold_builders()
+    tables = {n: builders[n](s) for n in ("g4_temporal_trends", "g7_hourly_heatmap",
+                                          "g9_hotspot_zips", "g3_agency_efficiency",
+                                          "g11_geo_density")}
+    return serving.display_columns(tables)
