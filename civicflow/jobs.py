@@ -8,13 +8,16 @@ write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow import schema as S
-from civicflow.plans import gold, serving, silver
+from civicflow.plans import analytics, audits, gold, ingest_audit, serving, silver
 from civicflow.plans.serving import NO_FILTER, Filters
-from civicflow.session import apply_job_settings
-from civicflow.sources.tables import REQUEST_PAGES, read_table
+from civicflow.session import apply_job_settings, run_dir
+from civicflow.sources import lake
+from civicflow.sources.tables import FETCH_ATTEMPTS, REQUEST_PAGES, read_table
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
@@ -193,3 +196,155 @@ def display_columns(spark: SparkSession, root: str) -> DataFrame:
                                           "g9_hotspot_zips", "g3_agency_efficiency",
                                           "g11_geo_density")}
     return serving.display_columns(tables)
+
+
+# ------------------------------------------------------ Refresh and audits
+
+def _attempts(spark: SparkSession, root: str) -> DataFrame:
+    apply_job_settings(spark)
+    return read_table(spark, root, FETCH_ATTEMPTS)
+
+
+def _refreshed_silver(spark: SparkSession, root: str, name: str):
+    """Run a Silver refresh of the pages under ``root`` into a new run folder;
+    return the folder, the written Silver and its manifest."""
+    folder = run_dir(spark, name)
+    silver_path = os.path.join(folder, "silver")
+    record = audits.refresh_silver(spark, _pages(spark, root), silver_path,
+                                   quarantine_path=os.path.join(folder, "quarantine"))
+    return folder, lake.read_silver(spark, silver_path), record
+
+
+def silver_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the landed pages into day-partitioned Silver (replacing it),
+    write the quarantined rows and the manifest beside it, and return the
+    written Silver."""
+    _, written, _ = _refreshed_silver(spark, root, "silver_refresh")
+    return written
+
+
+def silver_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh Silver and return its manifest as one row."""
+    _, _, record = _refreshed_silver(spark, root, "silver_manifest")
+    return audits.silver_manifest_frame(spark, record)
+
+
+def check_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh Silver, then validate the written table against the manifest
+    read back from storage."""
+    folder, written, _ = _refreshed_silver(spark, root, "check_silver")
+    manifest = lake.read_manifest(spark, os.path.join(folder, "silver"))
+    return audits.check_silver(written, manifest)
+
+
+def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The landed rows the Silver refresh drops, with the reason; written
+    beside Silver and returned as read back."""
+    folder, _, _ = _refreshed_silver(spark, root, "quarantine_rows")
+    return spark.read.parquet(os.path.join(folder, "quarantine"))
+
+
+def cutoff_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Landed records created on or after the scan's cutoff, unchanged."""
+    return silver.cutoff_filter(_pages(spark, root))
+
+
+def bronze_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Audit record of the landing: records, pages, page list, settings."""
+    return audits.bronze_manifest(_pages(spark, root))
+
+
+def check_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Reconcile landed pages with the fetch log."""
+    return audits.check_bronze(_pages(spark, root), _attempts(spark, root))
+
+
+def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store all eleven Gold tables from one Silver read, then the
+    Gold manifest; returns where each table was written and its size."""
+    folder = run_dir(spark, "gold_refresh")
+    record = audits.refresh_gold(spark, silver_rows(spark, root), os.path.join(folder, "gold"))
+    rows = [(n, t["path"], int(t["rows"]), int(t["columns"])) for n, t in record["tables"].items()]
+    return spark.createDataFrame(rows, "table_name string, path string, row_count bigint, column_count int")
+
+
+def gold_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh Gold and return its manifest: one row per table."""
+    folder = run_dir(spark, "gold_manifest")
+    gold_root = os.path.join(folder, "gold")
+    audits.refresh_gold(spark, silver_rows(spark, root), gold_root)
+    return audits.gold_manifest_frame(spark, lake.read_manifest(spark, gold_root))
+
+
+# ------------------------------------------------------- Landing audits
+
+def ingest_resume_point(spark: SparkSession, root: str) -> DataFrame:
+    """Per scan run: progress and the offset to resume from."""
+    return ingest_audit.ingest_resume_point(_attempts(spark, root))
+
+
+def retry_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and page: attempts, failures, time and last error."""
+    return ingest_audit.retry_audit(_attempts(spark, root))
+
+
+def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Keys landed more than once, with copies, versions and pages."""
+    return ingest_audit.duplicate_key_report(_pages(spark, root))
+
+
+def page_field_presence(spark: SparkSession, root: str) -> DataFrame:
+    """Per page and source field: present, blank and absent counts."""
+    return ingest_audit.page_field_presence(_pages(spark, root))
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of every raw text column."""
+    return ingest_audit.column_profile(_pages(spark, root))
+
+
+# ------------------------------------------------------------ Reports
+
+def overdue_open_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Open requests past their due time."""
+    return analytics.overdue_open_requests(silver_rows(spark, root))
+
+
+def stale_open_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Open requests without recorded action for more than 14 days."""
+    return analytics.stale_open_requests(silver_rows(spark, root))
+
+
+def weekly_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly volume, closures and mean hours."""
+    return analytics.weekly_trends(silver_rows(spark, root))
+
+
+def daily_sla_compliance(spark: SparkSession, root: str) -> DataFrame:
+    """SLA compliance per agency and creation day."""
+    return analytics.daily_sla_compliance(silver_rows(spark, root))
+
+
+def resolution_bucket_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each agency's requests per resolution bucket."""
+    return analytics.resolution_bucket_mix(silver_rows(spark, root))
+
+
+def geo_grid_density(spark: SparkSession, root: str) -> DataFrame:
+    """Request density on a 0.01-degree grid."""
+    return analytics.geo_grid_density(silver_rows(spark, root))
+
+
+def filter_aware_kpi(spark: SparkSession, root: str, filters: Filters = NO_FILTER) -> DataFrame:
+    """Headline figures from Silver under all filters at once."""
+    return analytics.filter_aware_kpi(silver_rows(spark, root), filters)
+
+
+def approx_resolution_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate resolution-hour percentiles per agency."""
+    return analytics.approx_resolution_quantiles(silver_rows(spark, root))
+
+
+def approx_daily_distinct_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct keys per creation day."""
+    return analytics.approx_daily_distinct_keys(silver_rows(spark, root))
