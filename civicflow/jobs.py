@@ -13,11 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow import schema as S
-from civicflow.plans import analytics, audits, gold, ingest_audit, serving, silver
+from civicflow.plans import analytics, audits, changes, gold, ingest_audit, serving, silver
 from civicflow.plans.serving import NO_FILTER, Filters
 from civicflow.session import apply_job_settings, run_dir
 from civicflow.sources import lake
-from civicflow.sources.tables import FETCH_ATTEMPTS, REQUEST_PAGES, read_table
+from civicflow.sources.tables import (
+    FETCH_ATTEMPTS, REQUEST_CHANGES, REQUEST_PAGES, read_table,
+)
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
@@ -348,3 +350,37 @@ def approx_resolution_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_daily_distinct_keys(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct keys per creation day."""
     return analytics.approx_daily_distinct_keys(silver_rows(spark, root))
+
+
+# ---------------------------------------------------------- Change feed
+
+def _changes(spark: SparkSession, root: str) -> DataFrame:
+    apply_job_settings(spark)
+    return read_table(spark, root, REQUEST_CHANGES)
+
+
+REQUEST_STATE_AT = "2026-05-13 12:00:00"
+
+
+def silver_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh Silver from the landed pages, merge the change feed into it in
+    place (rewriting only the affected days), and return the merged table."""
+    folder, _, _ = _refreshed_silver(spark, root, "silver_upsert")
+    path = os.path.join(folder, "silver")
+    changes.upsert_silver(spark, path, _changes(spark, root), changes.FEED_AS_OF)
+    return lake.read_silver(spark, path)
+
+
+def request_state_as_of(spark: SparkSession, root: str, at: str = REQUEST_STATE_AT) -> DataFrame:
+    """The state of every request at a chosen moment."""
+    return changes.request_state_as_of(_pages(spark, root), _changes(spark, root), at)
+
+
+def reopened_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests closed and later reopened."""
+    return changes.reopened_requests(_pages(spark, root), _changes(spark, root))
+
+
+def late_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Changes that arrived after a later-fetched change of the same key."""
+    return changes.late_changes(_changes(spark, root))

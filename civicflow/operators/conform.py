@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 
 def conform_schema(df: DataFrame, fields: Sequence[str],
-                   dtype: str = "string") -> DataFrame:
+                   dtype: str = "string", carry: Sequence[str] = ()) -> DataFrame:
     """Keep ``fields`` in order, typed ``dtype``; absent fields become null
     and extra fields are dropped.  Pages landed at different times may not
-    carry the same fields, so every reader goes through this."""
+    carry the same fields, so every reader goes through this.  ``carry``
+    columns are kept as they are, after the fields."""
     types = dict(df.dtypes)
     cols = []
     for name in fields:
@@ -22,6 +23,7 @@ def conform_schema(df: DataFrame, fields: Sequence[str],
             cols.append(F.col(name).cast(dtype).alias(name))
         else:
             cols.append(F.col(name))
+    cols.extend(F.col(c) for c in carry)
     return df.select(cols)
 
 

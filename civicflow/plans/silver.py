@@ -43,9 +43,10 @@ def clean_label(c: Column, placeholder: str = "Unknown") -> Column:
     return strip(F.coalesce(c, F.lit(placeholder)))
 
 
-def parse_fields(raw: DataFrame) -> DataFrame:
-    """The 17 source fields with their Silver types; bad values are null."""
-    df = conform_schema(raw, S.RAW_FIELDS)
+def parse_fields(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The 17 source fields with their Silver types; bad values are null.
+    ``carry`` columns are passed through unchanged after them."""
+    df = conform_schema(raw, S.RAW_FIELDS, carry=carry)
     return df.withColumns({
         **{c: parse_iso_timestamp(F.col(c)) for c in S.TIMESTAMP_FIELDS},
         "latitude": parse_decimal(F.col("latitude")),
@@ -101,12 +102,14 @@ def derive_columns(df: DataFrame, as_of: dt.datetime | str | Column) -> DataFram
     })
 
 
-def clean_requests(raw: DataFrame, as_of: dt.datetime | str | Column = S.LANDING_AS_OF) -> DataFrame:
+def clean_requests(raw: DataFrame, as_of: dt.datetime | str | Column = S.LANDING_AS_OF,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """The whole Silver transform: conform, parse, drop unidentified rows,
     clean labels, derive.  Duplicate keys are kept: a request served twice
-    is two rows."""
-    parsed = keep_identified(parse_fields(raw))
-    return derive_columns(clean_labels(parsed), as_of).select(*S.SILVER_COLUMNS)
+    is two rows.  ``carry`` columns (such as a change's feed position) are
+    kept after the Silver columns."""
+    parsed = keep_identified(parse_fields(raw, carry))
+    return derive_columns(clean_labels(parsed), as_of).select(*S.SILVER_COLUMNS, *carry)
 
 
 def require_critical_fields(raw: DataFrame) -> None:
@@ -145,14 +148,17 @@ def cutoff_filter(raw: DataFrame, cutoff: dt.datetime | str = S.CUTOFF) -> DataF
     return raw.where(created >= as_ntz(cutoff))
 
 
-def _silver_sql(source: str = "request_pages", as_of: str = "2026-05-10 00:00:00") -> str:
-    """DuckDB SQL of ``clean_requests`` over view ``source``: a ``WITH``
-    prefix ending in a ``silver`` relation."""
+def _silver_sql(source: str = "request_pages", as_of: str = "2026-05-10 00:00:00",
+                carry: tuple[str, ...] = (), prefix: str = "") -> str:
+    """DuckDB SQL of ``clean_requests`` over relation ``source``: a ``WITH``
+    prefix ending in a ``silver`` relation.  ``carry`` columns pass through;
+    ``prefix`` holds earlier CTEs (``name AS (...), ``) it may read."""
+    extra = "".join(f", {c}" for c in carry)
     def label(c, placeholder="Unknown"):
         return Q.strip(f"coalesce({c}, '{placeholder}')")
     res_hours = (f"CASE WHEN NOT coalesce(closed_date < created_date, false) THEN "
                  f"{Q.micros('created_date', 'closed_date')} / 1e6 / 3600.0 END")
-    return f"""WITH parsed_pages AS (
+    return f"""WITH {prefix}parsed_pages AS (
   SELECT unique_key,
     {Q.parse_ts('created_date')} AS created_date,
     {Q.parse_ts('closed_date')} AS closed_date,
@@ -163,7 +169,7 @@ def _silver_sql(source: str = "request_pages", as_of: str = "2026-05-10 00:00:00
     community_board, incident_zip,
     {Q.parse_decimal('latitude')} AS latitude,
     {Q.parse_decimal('longitude')} AS longitude,
-    open_data_channel_type
+    open_data_channel_type{extra}
   FROM {source}
 ), cleaned_pages AS (
   SELECT unique_key, created_date, closed_date, due_date, resolution_action_updated_date,
@@ -174,7 +180,7 @@ def _silver_sql(source: str = "request_pages", as_of: str = "2026-05-10 00:00:00
     council_district, community_board,
     nullif({Q.strip('incident_zip')}, '') AS incident_zip,
     latitude, longitude,
-    upper({label('open_data_channel_type', 'UNKNOWN')}) AS open_data_channel_type
+    upper({label('open_data_channel_type', 'UNKNOWN')}) AS open_data_channel_type{extra}
   FROM parsed_pages
   WHERE unique_key IS NOT NULL AND created_date IS NOT NULL
 ), timed_pages AS (
@@ -196,7 +202,7 @@ def _silver_sql(source: str = "request_pages", as_of: str = "2026-05-10 00:00:00
     status = 'Closed' AS is_closed,
     coalesce(status <> 'Closed' AND due_date < TIMESTAMP '{as_of}', false) AS is_overdue,
     CASE WHEN resolution_time_hours IS NOT NULL
-         THEN {Q.micros('created_date', 'closed_date')} END AS res_micros
+         THEN {Q.micros('created_date', 'closed_date')} END AS res_micros{extra}
   FROM timed_pages
 )"""
 
