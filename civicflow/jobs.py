@@ -13,12 +13,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow import schema as S
-from civicflow.plans import analytics, audits, changes, gold, ingest_audit, serving, silver
+from civicflow.plans import (
+    analytics, audits, changes, gold, ingest_audit, requests_log, serving, silver,
+)
 from civicflow.plans.serving import NO_FILTER, Filters
-from civicflow.session import apply_job_settings, run_dir
+from civicflow.session import apply_job_settings, materialize, run_dir
 from civicflow.sources import lake
 from civicflow.sources.tables import (
-    FETCH_ATTEMPTS, REQUEST_CHANGES, REQUEST_PAGES, read_table,
+    DASHBOARD_REQUESTS, FETCH_ATTEMPTS, REQUEST_CHANGES, REQUEST_PAGES, read_table,
 )
 
 
@@ -384,3 +386,39 @@ def reopened_requests(spark: SparkSession, root: str) -> DataFrame:
 def late_changes(spark: SparkSession, root: str) -> DataFrame:
     """Changes that arrived after a later-fetched change of the same key."""
     return changes.late_changes(_changes(spark, root))
+
+
+# ------------------------------------------------------ Dashboard log
+
+def _log(spark: SparkSession, root: str) -> DataFrame:
+    apply_job_settings(spark)
+    return read_table(spark, root, DASHBOARD_REQUESTS)
+
+
+def parse_filter_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Logged dashboard query strings as typed filter sets."""
+    return requests_log.parse_filter_requests(_log(spark, root))
+
+
+def batch_kpi_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Headline tiles for every valid logged KPI request."""
+    s = silver_rows(spark, root)
+    return requests_log.batch_kpi_requests(_log(spark, root), gold.g1_district_performance(s),
+                                           gold.g10_open_backlog_aging(s))
+
+
+def batch_district_requests(spark: SparkSession, root: str) -> DataFrame:
+    """District chart rows for every valid logged district request."""
+    return requests_log.batch_district_requests(
+        _log(spark, root), gold.g1_district_performance(silver_rows(spark, root)))
+
+
+def batch_serving_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Replay of the whole dashboard request log against Gold built once
+    (Silver persisted for the eleven builders, Gold tables checkpointed)."""
+    s = silver_rows(spark, root).persist()
+    try:
+        tables = {n: materialize(b(s)) for n, b in gold.gold_builders().items()}
+    finally:
+        s.unpersist()
+    return requests_log.batch_serving_requests(_log(spark, root), tables)
