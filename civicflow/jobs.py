@@ -19,8 +19,10 @@ from civicflow.plans import (
 from civicflow.plans.serving import NO_FILTER, Filters
 from civicflow.session import apply_job_settings, materialize, run_dir
 from civicflow.sources import lake
+from civicflow.streaming import state_merge, windows
 from civicflow.sources.tables import (
     DASHBOARD_REQUESTS, FETCH_ATTEMPTS, REQUEST_CHANGES, REQUEST_PAGES, read_table,
+    table_path,
 )
 
 
@@ -422,3 +424,50 @@ def batch_serving_requests(spark: SparkSession, root: str) -> DataFrame:
     finally:
         s.unpersist()
     return requests_log.batch_serving_requests(_log(spark, root), tables)
+
+
+# ------------------------------------------------------------ Streaming
+
+def _run_change_merge(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    folder = run_dir(spark, name)
+    paths = state_merge.state_paths(folder)
+    state_merge.init_state(_pages(spark, root), paths["state"], paths["counts"])
+    query = state_merge.start_change_merge(
+        spark, table_path(root, REQUEST_CHANGES), paths["state"], paths["counts"],
+        paths["checkpoint"])
+    query.awaitTermination()
+    return paths
+
+
+def changes_stream_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the change feed into the keyed request-state table seeded from
+    the landing; returns the state once every change is processed."""
+    paths = _run_change_merge(spark, root, "changes_stream_merge")
+    return state_merge.merged_state(spark, paths["state"])
+
+
+def stream_open_backlog_by_agency(spark: SparkSession, root: str) -> DataFrame:
+    """Live open and overdue counts per agency, maintained while the change
+    feed streams into the request state."""
+    paths = _run_change_merge(spark, root, "stream_open_backlog_by_agency")
+    return state_merge.open_backlog(spark, paths["counts"])
+
+
+def stream_hourly_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly change and closure counts from the change feed as a stream."""
+    folder = run_dir(spark, "stream_hourly_changes")
+    result = os.path.join(folder, "hourly")
+    query = windows.start_hourly_changes(spark, table_path(root, REQUEST_CHANGES), result,
+                                         os.path.join(folder, "checkpoint"))
+    query.awaitTermination()
+    return windows.hourly_changes(spark, result)
+
+
+def stream_daily_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Daily intake per agency as landed page files stream in."""
+    folder = run_dir(spark, "stream_daily_intake")
+    result = os.path.join(folder, "intake")
+    query = windows.start_daily_intake(spark, table_path(root, REQUEST_PAGES), result,
+                                       os.path.join(folder, "checkpoint"))
+    query.awaitTermination()
+    return windows.daily_intake(spark, result)
