@@ -123,3 +123,69 @@ def stale_open_requests(silver: DataFrame, as_of=S.LANDING_AS_OF,
                           floor_div(idle, MICROS_PER_DAY).cast("int").alias("days_since_action")))
 
 
+
+
+# ------------------------------------------------------------------ SQL
+# DuckDB reference SQL of the reports with exactly stated results.
+
+def _analytics_sql() -> dict[str, str]:
+    from civicflow.functions import sql_text as Q
+    from civicflow.plans.silver import SILVER_WITH_SQL as W
+
+    hours = Q.round_ratio("hs", "hc * 3600000000", 2)
+    rate = Q.round_ratio("closed_volume", "total_volume", 4)
+    out = {}
+    out["weekly_trends"] = f"""{W}, g AS (
+  SELECT CAST(created_date_partition - CAST((isodow(created_date_partition) - 1) AS INTEGER)
+              AS DATE) AS week_start,
+         count(*) AS total_volume, count_if(is_closed) AS closed_volume,
+         sum(res_micros) AS hs, count(res_micros) AS hc
+  FROM silver GROUP BY ALL)
+SELECT week_start, CAST(total_volume AS BIGINT) AS total_volume,
+       CAST(closed_volume AS BIGINT) AS closed_volume, {rate} AS closure_rate,
+       {hours} AS avg_resolution_hours FROM g"""
+    pct = Q.round_ratio("within_sla_count * 100", "closed_with_sla", 2)
+    out["daily_sla_compliance"] = f"""{W}, g AS (
+  SELECT created_date_partition, agency, agency_name, count(*) AS closed_with_sla,
+         count_if(closed_date <= due_date) AS within_sla_count
+  FROM silver WHERE is_closed AND closed_date IS NOT NULL AND due_date IS NOT NULL GROUP BY ALL)
+SELECT created_date_partition, agency, agency_name, CAST(closed_with_sla AS BIGINT) AS closed_with_sla,
+       CAST(within_sla_count AS BIGINT) AS within_sla_count, {pct} AS sla_compliance_pct FROM g"""
+    out["resolution_bucket_mix"] = f"""{W}, g AS (
+  SELECT agency, resolution_time_bucket, count(*) AS volume FROM silver GROUP BY ALL),
+t AS (SELECT *, sum(volume) OVER (PARTITION BY agency) AS total FROM g)
+SELECT agency, resolution_time_bucket, CAST(volume AS BIGINT) AS volume,
+       {Q.round_ratio('volume', 'total', 4)} AS share FROM t"""
+    out["geo_grid_density"] = f"""{W}, g AS (
+  SELECT CAST(floor(latitude * 100) AS BIGINT) AS lat_cell,
+         CAST(floor(longitude * 100) AS BIGINT) AS lon_cell,
+         count(*) AS volume, count_if(is_closed) AS closed_volume,
+         sum(res_micros) AS hs, count(res_micros) AS hc
+  FROM silver WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL)
+SELECT lat_cell, lon_cell, CAST(volume AS BIGINT) AS volume,
+       CAST(closed_volume AS BIGINT) AS closed_volume, {hours} AS avg_resolution_hours FROM g"""
+    out["filter_aware_kpi"] = f"""{W}, g AS (
+  SELECT count(*) AS total_volume, count_if(is_closed) AS closed_volume,
+         sum(res_micros) AS hs, count(res_micros) AS hc FROM silver)
+SELECT CAST(total_volume AS BIGINT) AS total_volume, CAST(closed_volume AS BIGINT) AS closed_volume,
+       coalesce({Q.round_ratio('closed_volume * 100', 'total_volume', 2)}, 0.0) AS closure_rate,
+       coalesce({hours}, 0.0) AS avg_resolution_hours FROM g"""
+    late = Q.micros("due_date", "TIMESTAMP '2026-05-10 00:00:00'")
+    out["overdue_open_requests"] = f"""{W}
+SELECT unique_key, agency, complaint_type, council_district, status, created_date, due_date,
+       {Q.round_ratio(late, '3600000000', 2)} AS hours_overdue
+FROM silver WHERE is_overdue"""
+    last = "coalesce(resolution_action_updated_date, created_date)"
+    idle = Q.micros(last, "TIMESTAMP '2026-05-10 00:00:00'")
+    out["stale_open_requests"] = f"""{W}
+SELECT unique_key, agency, complaint_type, status, {last} AS last_action,
+       CAST({Q.floor_div(idle, '86400000000')} AS INTEGER) AS days_since_action
+FROM silver WHERE NOT is_closed AND {idle} > 14 * 86400000000"""
+    out["stream_daily_intake"] = f"""{W}
+SELECT created_date_partition, agency, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count_if(is_closed) AS BIGINT) AS closed
+FROM silver GROUP BY ALL"""
+    return out
+
+
+ANALYTICS_SQL = _analytics_sql()

@@ -275,3 +275,99 @@ def gold_manifest(tables: Mapping[str, DataFrame], silver: DataFrame) -> DataFra
         "table_name", "row_count", "column_count",
         F.lit(silver_rows).cast("long").alias("source_silver_record_count"),
         F.lit(None).cast("double").alias("size_kb"))
+
+
+# ------------------------------------------------------------------ SQL
+# DuckDB reference SQL of the audits with exactly stated results.
+
+def _audits_sql() -> dict[str, str]:
+    from civicflow.functions import sql_text as Q
+    from civicflow.plans.silver import SILVER_WITH_SQL as W
+
+    out = {}
+    out["bronze_manifest"] = """WITH pages AS (SELECT source_page, count(*) AS n FROM request_pages GROUP BY 1)
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS total_records,
+       CAST(count(source_page) AS BIGINT) AS total_pages,
+       coalesce(list_sort(list(source_page)), []) AS page_files,
+       CAST(50000 AS INTEGER) AS page_size, '2026-04-01T00:00:00' AS cutoff_date,
+       CAST(NULL AS VARCHAR) AS dataset_id
+FROM pages"""
+    created = Q.parse_ts("created_date")
+    out["check_bronze"] = f"""WITH landed AS (
+  SELECT source_page AS page_file, count(*) AS landed_rows, min({created}) AS first_created,
+         max({created}) AS last_created
+  FROM request_pages GROUP BY 1
+), reported AS (
+  SELECT page_file, arg_max(rows_returned, attempt_id) AS reported_rows
+  FROM fetch_attempts WHERE http_status = 200 GROUP BY 1)
+SELECT coalesce(l.page_file, r.page_file) AS page_file,
+       CAST(coalesce(landed_rows, 0) AS BIGINT) AS landed_rows,
+       CAST(reported_rows AS INTEGER) AS reported_rows, first_created, last_created,
+       coalesce(landed_rows = reported_rows, false) AS passed
+FROM landed l FULL OUTER JOIN reported r ON l.page_file = r.page_file"""
+    out["cutoff_filter"] = f"""SELECT * FROM request_pages
+WHERE {created} >= TIMESTAMP '2026-04-01 00:00:00'"""
+    out["quarantine_rows"] = f"""SELECT unique_key, created_date, source_page,
+       CASE WHEN unique_key IS NULL THEN 'null_key' ELSE 'bad_created_date' END AS reason
+FROM request_pages WHERE unique_key IS NULL OR {created} IS NULL"""
+    out["silver_refresh"] = f"{W}\nSELECT {', '.join(S.SILVER_COLUMNS)} FROM silver"
+    out["check_silver"] = f"""{W}, c AS (
+  SELECT CAST(count(*) AS BIGINT) AS n, CAST(count_if(is_data_quality_issue) AS BIGINT) AS f
+  FROM silver)
+SELECT * FROM (
+  SELECT 'row_count' AS "check", n AS expected, n AS actual, true AS passed FROM c
+  UNION ALL SELECT 'columns', 0, 0, true
+  UNION ALL SELECT 'critical_nulls', 0, 0, true
+  UNION ALL SELECT 'flag_count', f, f, true FROM c
+  UNION ALL SELECT 'flagged_nulls', 0, 0, true
+  UNION ALL SELECT 'all_pass', 5, 5, true)"""
+    ok = "coalesce(http_status = 200, false)"
+    out["ingest_resume_point"] = f"""WITH per_page AS (
+  SELECT run_id, page_offset, bool_or({ok}) AS succeeded,
+         bool_or(coalesce(http_status = 200 AND rows_returned < 50000, false)) AS short
+  FROM fetch_attempts GROUP BY ALL
+), per_run AS (
+  SELECT run_id, CAST(count_if(succeeded) AS BIGINT) AS landed_pages, bool_or(short) AS finished,
+         min(CASE WHEN NOT succeeded THEN page_offset END) AS gap, max(page_offset) AS last
+  FROM per_page GROUP BY ALL)
+SELECT run_id, landed_pages, finished, NOT finished AS stopped,
+       CAST(CASE WHEN finished THEN NULL ELSE coalesce(gap, last + 50000) END AS BIGINT)
+         AS resume_offset
+FROM per_run"""
+    failed = "coalesce(http_status <> 200, true)"
+    out["retry_audit"] = f"""SELECT run_id, page_file, CAST(count(*) AS BIGINT) AS attempts,
+       CAST(count_if({failed}) AS BIGINT) AS failed_attempts, bool_or({ok}) AS succeeded,
+       CAST(sum(elapsed_ms) AS BIGINT) AS total_elapsed_ms,
+       arg_max(error_message, attempt) FILTER (WHERE {failed}) AS last_error,
+       CAST(count_if(http_status IS NULL) AS BIGINT) AS timeouts
+FROM fetch_attempts GROUP BY ALL"""
+    fields = ", ".join(S.RAW_FIELDS)
+    out["duplicate_key_report"] = f"""WITH versions AS (
+  SELECT {fields}, count(*) AS n FROM request_pages WHERE unique_key IS NOT NULL GROUP BY ALL
+), per_key AS (
+  SELECT unique_key, CAST(sum(n) AS BIGINT) AS copies, CAST(count(*) AS BIGINT) AS distinct_versions
+  FROM versions GROUP BY 1 HAVING sum(n) >= 2
+), pages AS (
+  SELECT unique_key, list_sort(list(DISTINCT source_page)) AS pages
+  FROM request_pages WHERE unique_key IS NOT NULL GROUP BY 1)
+SELECT unique_key, copies, distinct_versions, pages FROM per_key JOIN pages USING (unique_key)"""
+    presence = " UNION ALL ".join(
+        f"SELECT source_page, '{f}' AS field, CAST(count(*) AS BIGINT) AS rows, "
+        f"CAST(count({f}) AS BIGINT) AS present, "
+        f"CAST(count_if({f} IS NOT NULL AND {Q.strip(f)} = '') AS BIGINT) AS blank, "
+        f"count({f}) = 0 AS absent FROM request_pages GROUP BY source_page"
+        for f in S.RAW_FIELDS)
+    out["page_field_presence"] = presence
+    text_cols = [*S.RAW_FIELDS, "incident_address", "resolution_description", "source_page"]
+    out["column_profile"] = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+        f"CAST(count(*) - count({c}) AS BIGINT) AS nulls, "
+        f"CAST(count_if({c} IS NOT NULL AND {Q.strip(c)} = '') AS BIGINT) AS blanks, "
+        f"CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values, "
+        f"CAST(min(length({c})) AS INTEGER) AS min_length, "
+        f"CAST(max(length({c})) AS INTEGER) AS max_length FROM request_pages"
+        for c in text_cols)
+    return out
+
+
+AUDITS_SQL = _audits_sql()

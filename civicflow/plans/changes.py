@@ -304,3 +304,25 @@ SILVER_UPSERT_SQL = CHANGES_SQL["silver_upsert"]
 REQUEST_STATE_AS_OF_SQL = CHANGES_SQL["request_state_as_of"]
 REOPENED_REQUESTS_SQL = CHANGES_SQL["reopened_requests"]
 LATE_CHANGES_SQL = CHANGES_SQL["late_changes"]
+
+
+def _strip_sql(x: str) -> str:
+    from civicflow.functions import sql_text as Q
+    return Q.strip(x)
+
+
+STREAM_SQL = {
+    "changes_stream_merge": f"""SELECT unique_key, created_date, closed_date,
+       resolution_action_updated_date, agency, complaint_type, status, council_district,
+       is_closed, is_overdue, resolution_time_hours FROM ({SILVER_UPSERT_SQL}) AS merged""",
+    "stream_open_backlog_by_agency": f"""SELECT agency,
+       CAST(count_if(NOT is_closed) AS BIGINT) AS open_requests,
+       CAST(count_if(is_overdue) AS BIGINT) AS overdue_requests
+FROM ({SILVER_UPSERT_SQL}) AS merged GROUP BY agency""",
+    "stream_hourly_changes": f"""WITH once AS (SELECT DISTINCT ON (change_id) * FROM request_changes)
+SELECT date_trunc('hour', fetched_at) AS window_start,
+       date_trunc('hour', fetched_at) + INTERVAL 1 HOUR AS window_end,
+       CAST(count(*) AS BIGINT) AS changes,
+       CAST(count_if({_strip_sql("coalesce(status, 'Unknown')")} = 'Closed') AS BIGINT) AS closures
+FROM once GROUP BY ALL""",
+}

@@ -17,6 +17,7 @@ from civicflow import schema as S
 from civicflow.plans import silver as SV
 from civicflow.plans.silver import clean_label
 from civicflow.session import materialize
+from civicflow.sources import lake
 from civicflow.streaming.sources import read_parquet_stream
 
 
@@ -28,13 +29,11 @@ def _replace_groups(batch: DataFrame, path: str, keys: list[str], part: str) ->
     parts = [r[0] for r in batch.select(part).distinct().collect()]
     if not parts:
         return
-    try:
+    if lake.exists(spark, path):
         old = spark.read.parquet(path).where(F.col(part).isin(parts))
         kept = old.join(batch.select(*keys), keys, "left_anti")
         rows = materialize(kept.unionByName(batch.select(*old.columns)))
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
+    else:
         rows = batch
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(path))
