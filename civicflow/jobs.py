@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicflow import schema as S
 from civicflow.plans import (
-    analytics, audits, changes, gold, ingest_audit, requests_log, serving, silver,
+    analytics, audits, changes, gold, ingest_audit, pipeline, requests_log, serving, silver,
 )
 from civicflow.plans.serving import NO_FILTER, Filters
 from civicflow.session import apply_job_settings, materialize, run_dir
@@ -471,3 +471,68 @@ def stream_daily_intake(spark: SparkSession, root: str) -> DataFrame:
                                        os.path.join(folder, "checkpoint"))
     query.awaitTermination()
     return windows.daily_intake(spark, result)
+
+
+# ----------------------------------------------------- Pipeline and serving
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Land the pages as Bronze, build Silver, build Gold and publish, each
+    stage replacing its output with a manifest; one row per stage."""
+    folder = run_dir(spark, "full_refresh")
+    stages = pipeline.full_refresh(spark, _pages(spark, root), folder)
+    return spark.createDataFrame([(s["stage"], s["path"], int(s["rows"])) for s in stages],
+                                 "stage string, path string, rows bigint")
+
+
+def _published(spark: SparkSession, root: str, name: str):
+    folder = run_dir(spark, name)
+    gold_root = os.path.join(folder, "gold")
+    record = audits.refresh_gold(spark, silver_rows(spark, root), gold_root)
+    tables = {n: spark.read.parquet(t["path"]) for n, t in record["tables"].items()}
+    target = os.path.join(folder, "serving")
+    return record, target, pipeline.publish(spark, tables, target)
+
+
+def publish_serving_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every Gold table to the serving store, sorted on its lookup
+    columns; one row per published table."""
+    _, _, record = _published(spark, root, "publish_serving_tables")
+    return spark.createDataFrame(
+        [(n, t["rows"], t["columns"], ",".join(S.LOOKUP_KEYS[n])) for n, t in record["tables"].items()],
+        "table_name string, row_count bigint, column_count int, lookup_columns string")
+
+
+def publish_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Audit record of publishing, read back from beside the published
+    tables: target, rows and columns per table, lookup column count."""
+    _, target, _ = _published(spark, root, "publish_manifest")
+    m = lake.read_manifest(spark, target)
+    return spark.createDataFrame(
+        [(m["database"], n, int(t["rows"]), int(t["columns"]), int(m["index_count"]))
+         for n, t in m["tables"].items()],
+        "database string, table_name string, row_count bigint, column_count int, index_count int")
+
+
+def check_published(spark: SparkSession, root: str) -> DataFrame:
+    """Verify every Gold table can be counted where it was published, and
+    list the five largest complaint types as served."""
+    gold_record, target, _ = _published(spark, root, "check_published")
+    expected = {n: t["rows"] for n, t in gold_record["tables"].items()}
+    return audits.check_published(spark, target, expected_rows=expected)
+
+
+def incremental_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Build Silver and Gold from the landing, merge the change feed into
+    Silver, then refresh Gold by recomputing only the groups the changed
+    rows touch; one row per table with the groups recomputed."""
+    folder, _, _ = _refreshed_silver(spark, root, "incremental_gold_refresh")
+    silver_path = os.path.join(folder, "silver")
+    gold_root = os.path.join(folder, "gold")
+    audits.refresh_gold(spark, lake.read_silver(spark, silver_path), gold_root, changes.FEED_AS_OF)
+    delta = os.path.join(folder, "delta")
+    changes.upsert_silver(spark, silver_path, _changes(spark, root), changes.FEED_AS_OF,
+                          delta_path=delta)
+    return pipeline.incremental_gold_refresh(
+        spark, gold_root, lake.read_silver(spark, silver_path),
+        spark.read.parquet(os.path.join(delta, "before")),
+        spark.read.parquet(os.path.join(delta, "after")), changes.FEED_AS_OF)

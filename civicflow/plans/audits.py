@@ -371,3 +371,28 @@ SELECT unique_key, copies, distinct_versions, pages FROM per_key JOIN pages USIN
 
 
 AUDITS_SQL = _audits_sql()
+
+
+def check_published(spark: SparkSession, target: str, names=S.GOLD_TABLES,
+                    expected_rows: Mapping[str, int] | None = None, top: int = 5) -> DataFrame:
+    """Verify each expected table can be read and counted in the serving
+    store (and matches the Gold manifest's count when given), then list the
+    largest complaint types as served."""
+    rows = []
+    for name in names:
+        path = target if target.startswith("jdbc:") else os.path.join(target, name)
+        try:
+            df = spark.read.jdbc(target, name) if target.startswith("jdbc:") else spark.read.parquet(path)
+            n = df.count()
+            ok = expected_rows is None or int(expected_rows.get(name, n)) == n
+        except Exception:
+            n, ok = None, False
+        rows.append(("table_count", name, n, ok))
+    result = spark.createDataFrame(rows, "check string, detail string, value bigint, passed boolean")
+    g2_path = os.path.join(target, "g2_complaint_distribution")
+    g2 = (spark.read.jdbc(target, "g2_complaint_distribution") if target.startswith("jdbc:")
+          else spark.read.parquet(g2_path))
+    tops = (g2.orderBy(F.desc("citywide_volume"), F.asc("complaint_type")).limit(top)
+              .select(F.lit("top_complaint").alias("check"), F.col("complaint_type").alias("detail"),
+                      F.col("citywide_volume").alias("value"), F.lit(True).alias("passed")))
+    return result.unionByName(tops)

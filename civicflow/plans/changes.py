@@ -124,7 +124,8 @@ def _read_upsert_manifest(spark: SparkSession, silver_path: str) -> dict:
 
 
 def upsert_silver(spark: SparkSession, silver_path: str, changes: DataFrame,
-                  as_of=FEED_AS_OF, previous_as_of=S.LANDING_AS_OF) -> dict:
+                  as_of=FEED_AS_OF, previous_as_of=S.LANDING_AS_OF,
+                  delta_path: str | None = None) -> dict:
     """Merge ``changes`` into the Silver table at ``silver_path`` in place.
 
     Only changes past the recorded feed position are read.  Affected keys
@@ -134,7 +135,10 @@ def upsert_silver(spark: SparkSession, silver_path: str, changes: DataFrame,
     the clock moved from the previous ``as_of``.  The rows to write are
     checkpointed first, since a write must not read the folder it replaces.
     The feed position is recorded after the data, so a rerun after a
-    failure repeats the merge, which is idempotent.  Returns the record.
+    failure repeats the merge, which is idempotent.  With ``delta_path``,
+    the old and new content of the rewritten days are kept there
+    (``before``, ``after``) for incremental downstream refreshes.  Returns
+    the record.
     """
     meta = _read_upsert_manifest(spark, silver_path)
     position = meta.get("max_change_id")
@@ -156,11 +160,26 @@ def upsert_silver(spark: SparkSession, silver_path: str, changes: DataFrame,
                              & (F.col("due_date") < as_ntz(hi_t))).select(day)
     days = (old.select(day).unionByName(merged.select(day)).unionByName(clock_days)
                .distinct())
-    kept = (state.join(days, day, "left_semi").join(keys, key, "left_anti"))
+    day_list = [r[0] for r in days.collect()]
+    kept = state.where(F.col(day).isin(day_list)).join(keys, key, "left_anti")
     kept = SV.derive_columns(kept, as_of).select(*S.SILVER_COLUMNS, *LINEAGE)
     rows = materialize(kept.unionByName(merged))
-    rewritten = rows.select(day).distinct().count()
-    lake.write_silver(rows, silver_path, dynamic=True)
+    present = {r[0] for r in rows.select(day).distinct().collect()}
+    emptied = set(day_list) - present
+    if delta_path:
+        before = state.where(F.col(day).isin(day_list)).select(*S.SILVER_COLUMNS)
+        before.write.mode("overwrite").parquet(os.path.join(delta_path, "before"))
+        rows.select(*S.SILVER_COLUMNS).write.mode("overwrite").parquet(
+            os.path.join(delta_path, "after"))
+    if emptied:
+        # A day that loses every row cannot be replaced by a dynamic
+        # overwrite (it has no output partition), so rewrite the table.
+        rest = state.where(~F.col(day).isin(day_list))
+        rest = SV.derive_columns(rest, as_of).select(*S.SILVER_COLUMNS, *LINEAGE)
+        lake.write_silver(materialize(rest.unionByName(rows)), silver_path)
+    else:
+        lake.write_silver(rows, silver_path, dynamic=True)
+    rewritten = len(day_list)
     record = {
         "max_change_id": int(top) if top is not None else position,
         "as_of": str(as_of),

@@ -60,3 +60,33 @@ def apply_job_settings(spark: SparkSession) -> None:
     ):
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str) -> None:
+    """Make the Python package at ``package_dir`` importable on executors
+    (``addPyFile`` of a zip built once per session).  Python data sources
+    and transports named by module path run there, not on the driver."""
+    import zipfile
+
+    key = (id(spark.sparkContext), os.path.abspath(package_dir))
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(os.path.abspath(package_dir))
+    out = os.path.join(tempfile.mkdtemp(prefix="civicflow-py-"), f"{name}.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for fname in files:
+                if fname.endswith(".py"):
+                    full = os.path.join(folder, fname)
+                    arc = os.path.join(name, os.path.relpath(full, package_dir))
+                    zf.write(full, arc)
+    spark.sparkContext.addPyFile(out)
+    _SHIPPED.add(key)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Ship this library to the executors' Python workers."""
+    ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
