@@ -229,7 +229,7 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, gold_root: str,
         tables = {}
         for name, build in G.gold_builders(as_of, boards, median_method).items():
             path = os.path.join(gold_root, name)
-            lake.write_sorted(build(cached), path, G.GOLD_ORDER[name])
+            lake.write_sorted(build(cached), path, G.gold_order(name))
             written = spark.read.parquet(path)
             tables[name] = {
                 "rows": written.count(),

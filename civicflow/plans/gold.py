@@ -24,7 +24,8 @@ from civicflow.functions.timecalc import MICROS_PER_HOUR, as_ntz
 from civicflow.operators import top_k_with_ties, top_value_per_group
 from civicflow.operators.quantiles import exact_median
 
-district = F.col("council_district")
+def _district() -> Column:
+    return F.col("council_district")
 
 
 def resolution_micros() -> Column:
@@ -74,7 +75,7 @@ def primary_board(silver: DataFrame) -> DataFrame:
     """Most frequent non-null community board per non-null district; ties go
     to the smallest board in binary order.  Districts whose boards are all
     null are absent."""
-    pairs = (silver.where(district.isNotNull() & F.col("community_board").isNotNull())
+    pairs = (silver.where(_district().isNotNull() & F.col("community_board").isNotNull())
                    .groupBy("council_district", "community_board").count())
     return top_value_per_group(pairs, ["council_district"], "community_board",
                                "count", "primary_community_board")
@@ -89,7 +90,7 @@ def g1_district_performance(silver: DataFrame, boards: DataFrame | None = None,
     """Volume, closed count, and mean and median resolution hours per
     non-null district (whatever the status), with its primary board."""
     boards = primary_board(silver) if boards is None else boards
-    rows = silver.where(district.isNotNull())
+    rows = silver.where(_district().isNotNull())
     agg = rows.groupBy("council_district").agg(
         F.count(F.lit(1)).alias("total_volume"),
         F.count_if(F.col("is_closed")).alias("closed_volume"),
@@ -105,7 +106,7 @@ def g2_complaint_distribution(silver: DataFrame) -> DataFrame:
     type has a district."""
     pairs = silver.groupBy("complaint_type", "council_district").count()
     totals = pairs.groupBy("complaint_type").agg(F.sum("count").alias("citywide_volume"))
-    top = top_value_per_group(pairs.where(district.isNotNull()), ["complaint_type"],
+    top = top_value_per_group(pairs.where(_district().isNotNull()), ["complaint_type"],
                               "council_district", "count", "top_district",
                               "top_district_volume")
     return (totals.join(top, "complaint_type", "left")
@@ -147,7 +148,7 @@ def g5_bottleneck_analysis(silver: DataFrame, boards: DataFrame | None = None) -
     the flag compares the rounded district ratio with the unrounded
     citywide one and is false when the citywide ratio is undefined."""
     boards = primary_board(silver) if boards is None else boards
-    agg = silver.where(district.isNotNull()).groupBy("council_district").agg(
+    agg = silver.where(_district().isNotNull()).groupBy("council_district").agg(
         F.count_if(~F.col("is_closed")).alias("open_volume"),
         F.count_if(F.col("is_closed")).alias("closed_volume"))
     # The aggregate has one row per district, so the citywide totals are a
@@ -199,7 +200,7 @@ def g7_hourly_heatmap(silver: DataFrame) -> DataFrame:
 def g8_channel_mix_by_district(silver: DataFrame, boards: DataFrame | None = None) -> DataFrame:
     """Request counts per non-null district and cleaned intake channel."""
     boards = primary_board(silver) if boards is None else boards
-    agg = (silver.where(district.isNotNull())
+    agg = (silver.where(_district().isNotNull())
                  .groupBy("council_district", "open_data_channel_type")
                  .agg(F.count(F.lit(1)).alias("volume")))
     return _label_with_board(agg, boards).select(*S.GOLD_COLUMNS["g8_channel_mix_by_district"])
@@ -234,7 +235,7 @@ def g11_geo_density(silver: DataFrame, boards: DataFrame | None = None) -> DataF
     located rows (district and both coordinates), plus the most frequent
     complaint type over all the district's rows and its primary board."""
     boards = primary_board(silver) if boards is None else boards
-    rows = silver.where(district.isNotNull())
+    rows = silver.where(_district().isNotNull())
     located = rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     agg = located.groupBy("council_district").agg(
         F.count(F.lit(1)).alias("total_volume"),
@@ -271,23 +272,28 @@ def gold_builders(as_of: dt.datetime | str = S.LANDING_AS_OF,
     }
 
 
-# Stored sort order of each Gold table.
-GOLD_ORDER = {
-    "g1_district_performance": [F.desc("total_volume"), F.asc("council_district")],
-    "g2_complaint_distribution": [F.desc("citywide_volume"), F.asc("complaint_type")],
-    "g3_agency_efficiency": [F.desc("total_volume"), F.asc("agency"), F.asc("agency_name")],
-    "g4_temporal_trends": [F.asc("created_date_partition")],
-    "g5_bottleneck_analysis": [F.desc("open_to_closed_ratio"), F.asc("council_district")],
-    "g6_sla_compliance": [F.desc("sla_compliance_pct"), F.asc("agency"), F.asc("agency_name")],
-    "g7_hourly_heatmap": [F.asc("created_day_of_week"), F.asc("created_hour")],
-    "g8_channel_mix_by_district": [F.asc("council_district"), F.desc("volume"),
-                                   F.asc("open_data_channel_type")],
-    "g9_hotspot_zips": [F.asc("complaint_type"), F.asc("rank"), F.asc("incident_zip")],
-    "g10_open_backlog_aging": [F.asc("age_bucket")],
-    "g11_geo_density": [F.desc("total_volume"), F.asc("council_district")],
+# Stored sort order of each Gold table: (column, descending).
+GOLD_ORDER_SPEC = {
+    "g1_district_performance": [("total_volume", True), ("council_district", False)],
+    "g2_complaint_distribution": [("citywide_volume", True), ("complaint_type", False)],
+    "g3_agency_efficiency": [("total_volume", True), ("agency", False), ("agency_name", False)],
+    "g4_temporal_trends": [("created_date_partition", False)],
+    "g5_bottleneck_analysis": [("open_to_closed_ratio", True), ("council_district", False)],
+    "g6_sla_compliance": [("sla_compliance_pct", True), ("agency", False), ("agency_name", False)],
+    "g7_hourly_heatmap": [("created_day_of_week", False), ("created_hour", False)],
+    "g8_channel_mix_by_district": [("council_district", False), ("volume", True),
+                                   ("open_data_channel_type", False)],
+    "g9_hotspot_zips": [("complaint_type", False), ("rank", False), ("incident_zip", False)],
+    "g10_open_backlog_aging": [("age_bucket", False)],
+    "g11_geo_density": [("total_volume", True), ("council_district", False)],
 }
 
 
+def gold_order(name: str) -> list[Column]:
+    """Sort columns of a Gold table's stored order."""
+    return [F.desc(c) if desc else F.asc(c) for c, desc in GOLD_ORDER_SPEC[name]]
+
+
 # ------------------------------------------------------------------ SQL
 # DuckDB reference SQL for each builder, over the ``request_pages`` view.
 

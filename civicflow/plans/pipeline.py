@@ -126,7 +126,7 @@ def incremental_gold_refresh(spark: SparkSession, gold_root: str, silver: DataFr
             table = build(silver)
             groups = None
         table = materialize(table)
-        lake.write_sorted(table, path, gold.GOLD_ORDER[name])
+        lake.write_sorted(table, path, gold.gold_order(name))
         report.append((name, groups, table.count()))
     return spark.createDataFrame(report, "table_name string, groups_recomputed bigint, "
                                          "row_count bigint")

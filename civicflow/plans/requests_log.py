@@ -144,55 +144,59 @@ def batch_district_requests(log: DataFrame, g1: DataFrame, limit: int = 20) -> D
 
 # ------------------------------------------------------ Whole-log replay
 
-# Endpoint -> (Gold table, filter it honours, columns, order, row limit).
+# Endpoint -> (Gold table, filter it honours, columns, order as
+# (column, descending), row limit).
 ENDPOINTS = {
     "/api/g11_map": ("g11_geo_density", "district",
                      ["council_district", "primary_community_board", "avg_latitude",
                       "avg_longitude", "total_volume", "avg_resolution_hours",
                       "closure_rate", "top_complaint_type"],
-                     [F.desc("total_volume"), F.asc("council_district")], None),
+                     [("total_volume", True), ("council_district", False)], None),
     "/api/g1_districts": ("g1_district_performance", "district",
                           ["council_district", "primary_community_board", "total_volume",
                            "closed_volume", "avg_resolution_hours", "median_resolution_hours"],
-                          [F.desc("total_volume"), F.asc("council_district")], 20),
+                          [("total_volume", True), ("council_district", False)], 20),
     "/api/g5_bottleneck": ("g5_bottleneck_analysis", "district",
                            ["council_district", "primary_community_board", "open_volume",
                             "closed_volume", "open_to_closed_ratio", "citywide_ratio",
                             "exceeds_citywide"],
-                           [F.desc("open_to_closed_ratio"), F.asc("council_district")], 20),
+                           [("open_to_closed_ratio", True), ("council_district", False)], 20),
     "/api/g8_channels": ("g8_channel_mix_by_district", "district",
                          ["council_district", "primary_community_board",
                           "open_data_channel_type", "volume"],
-                         [F.asc("council_district"), F.desc("volume"),
-                          F.asc("open_data_channel_type")], None),
+                         [("council_district", False), ("volume", True),
+                          ("open_data_channel_type", False)], None),
     "/api/g2_complaints": ("g2_complaint_distribution", "type",
                            ["complaint_type", "citywide_volume", "top_district",
                             "top_district_volume"],
-                           [F.desc("citywide_volume"), F.asc("complaint_type")], 15),
+                           [("citywide_volume", True), ("complaint_type", False)], 15),
     "/api/g9_hotspots": ("g9_hotspot_zips", "type",
                          ["complaint_type", "incident_zip", "volume", "rank"],
-                         [F.asc("complaint_type"), F.asc("rank"), F.asc("incident_zip")], 50),
+                         [("complaint_type", False), ("rank", False), ("incident_zip", False)], 50),
     "/api/g4_temporal": ("g4_temporal_trends", "date",
                          ["created_date_partition", "total_volume", "closed_volume",
                           "closure_rate", "avg_resolution_hours", "day_of_week"],
-                         [F.asc("created_date_partition")], None),
+                         [("created_date_partition", False)], None),
     "/api/g7_heatmap": ("g7_hourly_heatmap", None,
                         ["created_day_of_week", "created_hour", "volume"],
-                        [F.asc("created_day_of_week"), F.asc("created_hour")], None),
+                        [("created_day_of_week", False), ("created_hour", False)], None),
     "/api/g3_agencies": ("g3_agency_efficiency", None,
                          ["agency", "agency_name", "total_volume", "closed_volume",
                           "closure_rate", "avg_resolution_hours", "median_resolution_hours"],
-                         [F.desc("total_volume"), F.asc("agency"), F.asc("agency_name")], 15),
+                         [("total_volume", True), ("agency", False), ("agency_name", False)], 15),
     "/api/g6_sla": ("g6_sla_compliance", None,
                     list(S.GOLD_COLUMNS["g6_sla_compliance"]),
-                    [F.desc("sla_compliance_pct"), F.asc("agency"), F.asc("agency_name")], None),
+                    [("sla_compliance_pct", True), ("agency", False), ("agency_name", False)], None),
     "/api/g10_aging": ("g10_open_backlog_aging", None, ["age_bucket", "volume"],
-                       [serving.age_position(), F.asc("age_bucket")], None),
+                       [("_age_position", False), ("age_bucket", False)], None),
 }
 REPLAY_SCHEMA = "request_id bigint, endpoint string, position int, payload string"
 
 
 def _ranked(rows: DataFrame, part: list[str], order, limit) -> DataFrame:
+    if "age_bucket" in rows.columns:
+        rows = rows.withColumn("_age_position", serving.age_position())
+    order = [F.desc(c) if desc else F.asc(c) for c, desc in order]
     w = Window.partitionBy(*part).orderBy(*order) if part else Window.orderBy(*order)
     out = rows.withColumn("position", F.row_number().over(w).cast("int"))
     return out.where(F.col("position") <= limit) if limit else out
