@@ -8,7 +8,10 @@ write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import json
 import os
+import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,11 +22,11 @@ from civicflow.plans import (
 from civicflow.plans.serving import NO_FILTER, Filters
 from civicflow.session import apply_job_settings, materialize, run_dir
 from civicflow.sources import lake
-from civicflow.streaming import state_merge, windows
 from civicflow.sources.tables import (
-    DASHBOARD_REQUESTS, FETCH_ATTEMPTS, REQUEST_CHANGES, REQUEST_PAGES, read_table,
+    DASHBOARD_REQUESTS, FETCH_ATTEMPTS, REQUEST_CHANGES, REQUEST_PAGES, lake_dir, read_table,
     table_path,
 )
+from civicflow.streaming import state_merge, windows
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
@@ -31,8 +34,42 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, REQUEST_PAGES)
 
 
+_SILVER_LOCK = threading.Lock()
+_POINTER = "_current.json"
+
+
 def silver_rows(spark: SparkSession, root: str, as_of=S.LANDING_AS_OF) -> DataFrame:
-    """Silver over the landed pages under ``root``, as a lazy plan."""
+    """Silver over the landed pages under ``root``, read from the stored
+    Silver table built from exactly those pages.
+
+    Gold and report jobs read Silver the way the pipeline does: from the
+    day-partitioned Parquet table, pruned to the columns and days they use,
+    instead of cleaning Bronze again for every query.  The table is built
+    on first use, and again whenever the input files change (their size,
+    count and modification time are recorded in the manifest).  Each build
+    writes a new folder and then a pointer to it, so a concurrent build
+    never overwrites a table being read.
+    """
+    apply_job_settings(spark)
+    source = table_path(root, REQUEST_PAGES)
+    tag = str(as_of).replace(" ", "T").replace(":", "")
+    base = os.path.join(lake_dir(spark, root), f"silver-{tag}")
+    pointer = os.path.join(base, _POINTER)
+    with _SILVER_LOCK:
+        stamp = lake.fingerprint(spark, source)
+        current = json.loads(lake.read_text(spark, pointer)) if lake.exists(spark, pointer) else {}
+        if current.get("source_fingerprint") != stamp:
+            folder = os.path.join(base, uuid.uuid4().hex[:12])
+            audits.refresh_silver(spark, _pages(spark, root), folder, as_of,
+                                  extra={"source_fingerprint": stamp})
+            current = {"source_fingerprint": stamp, "path": folder}
+            lake.write_text(spark, pointer, json.dumps(current))
+    return lake.read_silver(spark, current["path"])
+
+
+def silver_plan(spark: SparkSession, root: str, as_of=S.LANDING_AS_OF) -> DataFrame:
+    """Silver over the landed pages under ``root`` as a lazy plan from the
+    raw pages, with nothing stored."""
     return silver.clean_requests(_pages(spark, root), as_of)
 
 
@@ -366,11 +403,19 @@ def _changes(spark: SparkSession, root: str) -> DataFrame:
 REQUEST_STATE_AT = "2026-05-13 12:00:00"
 
 
-def silver_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh Silver from the landed pages, merge the change feed into it in
-    place (rewriting only the affected days), and return the merged table."""
-    folder, _, _ = _refreshed_silver(spark, root, "silver_upsert")
+def _silver_copy(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """A new run folder holding a copy of the stored Silver for ``root``, to
+    be changed in place."""
+    folder = run_dir(spark, name)
     path = os.path.join(folder, "silver")
+    lake.write_silver(silver_rows(spark, root), path)
+    return folder, path
+
+
+def silver_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the change feed into a copy of Silver in place (rewriting only
+    the affected days) and return the merged table."""
+    _, path = _silver_copy(spark, root, "silver_upsert")
     changes.upsert_silver(spark, path, _changes(spark, root), changes.FEED_AS_OF)
     return lake.read_silver(spark, path)
 
@@ -431,7 +476,7 @@ def batch_serving_requests(spark: SparkSession, root: str) -> DataFrame:
 def _run_change_merge(spark: SparkSession, root: str, name: str) -> dict[str, str]:
     folder = run_dir(spark, name)
     paths = state_merge.state_paths(folder)
-    state_merge.init_state(_pages(spark, root), paths["state"], paths["counts"])
+    state_merge.init_state_from_silver(silver_rows(spark, root), paths["state"], paths["counts"])
     query = state_merge.start_change_merge(
         spark, table_path(root, REQUEST_CHANGES), paths["state"], paths["counts"],
         paths["checkpoint"])
@@ -525,8 +570,7 @@ def incremental_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Build Silver and Gold from the landing, merge the change feed into
     Silver, then refresh Gold by recomputing only the groups the changed
     rows touch; one row per table with the groups recomputed."""
-    folder, _, _ = _refreshed_silver(spark, root, "incremental_gold_refresh")
-    silver_path = os.path.join(folder, "silver")
+    folder, silver_path = _silver_copy(spark, root, "incremental_gold_refresh")
     gold_root = os.path.join(folder, "gold")
     audits.refresh_gold(spark, lake.read_silver(spark, silver_path), gold_root, changes.FEED_AS_OF)
     delta = os.path.join(folder, "delta")

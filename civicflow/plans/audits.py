@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 from functools import reduce
 
@@ -131,7 +132,8 @@ def silver_counts(raw: DataFrame, as_of=S.LANDING_AS_OF) -> DataFrame:
 
 
 def refresh_silver(spark: SparkSession, raw: DataFrame, silver_path: str,
-                   as_of=S.LANDING_AS_OF, quarantine_path: str | None = None) -> dict:
+                   as_of=S.LANDING_AS_OF, quarantine_path: str | None = None,
+                   extra: Mapping | None = None) -> dict:
     """Clean ``raw`` into Silver at ``silver_path``, replacing it, then write
     the manifest beside it.  Counts are observed during the write, so the
     raw rows are read once; the rows dropped can be written beside Silver.
@@ -167,6 +169,7 @@ def refresh_silver(spark: SparkSession, raw: DataFrame, silver_path: str,
         "as_of": _as_of_text(as_of),
         "total_size_mb": round(lake.size_bytes(spark, silver_path) / 1e6, 2),
         "run_timestamp_utc": dt.datetime.now(dt.timezone.utc).isoformat(),
+        **(extra or {}),
     }
     lake.write_manifest(spark, silver_path, record)
     return record
@@ -214,29 +217,40 @@ def check_silver(silver: DataFrame, manifest: Mapping) -> DataFrame:
 # ----------------------------------------------------------------- Gold
 
 def refresh_gold(spark: SparkSession, silver: DataFrame, gold_root: str,
-                 as_of=S.LANDING_AS_OF, median_method: str = "aggregate") -> dict:
+                 as_of=S.LANDING_AS_OF, median_method: str = "aggregate",
+                 parallel: int = 11) -> dict:
     """Build all eleven Gold tables from one Silver read and replace each
     stored table (files sorted on the table's stored order), then write the
     Gold manifest after all of them.
 
     Silver is persisted once and the primary-board helper is computed once
-    and shared by the four tables that use it.
+    and shared by the four tables that use it.  The eleven writes are
+    independent jobs, submitted together so the scheduler runs them side by
+    side; row counts are observed during each write.
     """
     cached = silver.persist()
     boards = G.primary_board(cached).cache()
+
+    def build_one(item):
+        name, build = item
+        path = os.path.join(gold_root, name)
+        seen = Observation(f"gold_{name}")
+        table = build(cached)
+        lake.write_sorted(table.observe(seen, F.count(F.lit(1)).alias("rows")), path,
+                          G.gold_order(name))
+        return name, {
+            "rows": int(seen.get.get("rows", 0)),
+            "columns": len(table.columns),
+            "size_kb": round(lake.size_bytes(spark, path) / 1024, 2),
+            "path": path,
+        }
+
     try:
         silver_rows = cached.count()
-        tables = {}
-        for name, build in G.gold_builders(as_of, boards, median_method).items():
-            path = os.path.join(gold_root, name)
-            lake.write_sorted(build(cached), path, G.gold_order(name))
-            written = spark.read.parquet(path)
-            tables[name] = {
-                "rows": written.count(),
-                "columns": len(written.columns),
-                "size_kb": round(lake.size_bytes(spark, path) / 1024, 2),
-                "path": path,
-            }
+        boards.count()
+        builders = list(G.gold_builders(as_of, boards, median_method).items())
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            tables = dict(pool.map(build_one, builders))
     finally:
         boards.unpersist()
         cached.unpersist()
@@ -246,7 +260,7 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, gold_root: str,
         "source_layer": "silver",
         "source_silver_record_count": silver_rows,
         "table_count": len(tables),
-        "tables": tables,
+        "tables": {name: tables[name] for name in S.GOLD_TABLES if name in tables},
         "as_of": _as_of_text(as_of),
         "run_timestamp_utc": dt.datetime.now(dt.timezone.utc).isoformat(),
     }

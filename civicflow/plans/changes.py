@@ -66,6 +66,14 @@ def change_versions(changes: DataFrame) -> DataFrame:
         F.col("change_id").cast("long").alias("_version_change_id"))
 
 
+def as_page_versions(silver: DataFrame) -> DataFrame:
+    """Silver rows (cleaned landed rows) as versions from the landing."""
+    return silver.select(
+        *S.SILVER_COLUMNS, F.lit(FROM_PAGE).alias("_version_source"),
+        F.lit(None).cast("timestamp_ntz").alias("_version_fetched_at"),
+        F.lit(None).cast("long").alias("_version_change_id"))
+
+
 def clean_versions(raw_versions: DataFrame, as_of) -> DataFrame:
     """Versions cleaned and filtered by the Silver rules, lineage kept."""
     return SV.clean_requests(raw_versions, as_of, carry=LINEAGE)
@@ -144,18 +152,21 @@ def upsert_silver(spark: SparkSession, silver_path: str, changes: DataFrame,
     position = meta.get("max_change_id")
     previous_as_of = meta.get("as_of", previous_as_of)
     fresh = changes if position is None else changes.where(F.col("change_id") > position)
-    fresh_versions = clean_versions(change_versions(fresh), as_of)
     top = fresh.agg(F.max("change_id")).first()[0]
-
-    state = read_state(spark, silver_path)
     key, day = "unique_key", S.PARTITION_COLUMN
-    held_twice = state.groupBy(key).count().where(F.col("count") > 1).select(key)
-    keys = fresh_versions.select(key).unionByName(held_twice).distinct()
-    old = state.join(keys, key, "left_semi")
-    merged = newest_per_key(old.unionByName(fresh_versions), as_of)
-
+    state = read_state(spark, silver_path)
     t0, t1 = _moment(previous_as_of), _moment(as_of)
     lo_t, hi_t = min(t0, t1), max(t0, t1)
+
+    # Small pieces, each computed once: the new versions, the keys they and
+    # any duplicated key touch, and those keys' current rows.
+    fresh_versions = materialize(clean_versions(change_versions(fresh), as_of))
+    held_twice = state.groupBy(key).count().where(F.col("count") > 1).select(key)
+    keys = materialize(fresh_versions.select(key).unionByName(held_twice).distinct())
+    if top is None and keys.isEmpty() and t0 == t1:
+        return {**meta, "days_rewritten": 0}
+    old = materialize(state.join(keys, key, "left_semi"))
+    merged = materialize(newest_per_key(old.unionByName(fresh_versions), as_of))
     clock_days = state.where(~F.col("is_closed") & (F.col("due_date") >= as_ntz(lo_t))
                              & (F.col("due_date") < as_ntz(hi_t))).select(day)
     days = (old.select(day).unionByName(merged.select(day)).unionByName(clock_days)

@@ -62,6 +62,14 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Size, file count and modification time of ``path``: changes when the
+    data under it is replaced."""
+    p, fs = _fs(spark, path)
+    summary = fs.getContentSummary(p)
+    return f"{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}"
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of the ``column=value`` folders directly under ``path``."""
     p, fs = _fs(spark, path)

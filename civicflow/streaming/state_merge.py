@@ -53,6 +53,17 @@ def init_state(pages: DataFrame, state_path: str, counts_path: str,
                as_of=C.FEED_AS_OF, buckets: int = 64) -> None:
     """Seed the state table with the newest landed version of every key."""
     versions = C.clean_versions(C.page_versions(pages), as_of)
+    _seed(versions, state_path, counts_path, as_of, buckets)
+
+
+def init_state_from_silver(silver: DataFrame, state_path: str, counts_path: str,
+                           as_of=C.FEED_AS_OF, buckets: int = 64) -> None:
+    """Seed the state table from a Silver table, whose rows are the cleaned
+    landed versions, without cleaning the pages again."""
+    _seed(C.as_page_versions(silver), state_path, counts_path, as_of, buckets)
+
+
+def _seed(versions: DataFrame, state_path: str, counts_path: str, as_of, buckets: int) -> None:
     state = C.newest_per_key(versions, as_of).withColumn(BUCKET, key_bucket(buckets))
     state = materialize(state)
     _write_buckets(state, state_path)
