@@ -9,7 +9,7 @@ from civicflow.functions.parse import (
 from civicflow.functions.timecalc import (
     micros_between, hours_between, floor_div, whole_days_between,
 )
-from civicflow.functions.rounding import round_ratio, round_ratio_scaled, round_half_even
+from civicflow.functions.rounding import exact_mean, round_ratio, round_ratio_scaled, round_half_even
 from civicflow.functions.bins import right_closed_bins
 
 __all__ = [
@@ -17,5 +17,5 @@ __all__ = [
     "parse_iso_timestamp", "parse_decimal", "parse_integral",
     "ISO_TIMESTAMP_PATTERN",
     "micros_between", "hours_between", "floor_div", "whole_days_between",
-    "round_ratio", "round_ratio_scaled", "round_half_even", "right_closed_bins",
+    "exact_mean", "round_ratio", "round_ratio_scaled", "round_half_even", "right_closed_bins",
 ]

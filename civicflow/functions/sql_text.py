@@ -42,14 +42,21 @@ def floor_div(n: str, d: str) -> str:
 
 
 def round_scaled(num: str, den: str, places: int) -> str:
-    """num/den * 10^places rounded half to even, for num >= 0, den > 0."""
+    """num/den * 10^places rounded half to even, for den > 0."""
     n = f"(CAST({num} AS HUGEINT) * {10 ** places})"
     d = f"NULLIF(CAST({den} AS HUGEINT), 0)"
-    q = f"({n} // {d})"
-    r = f"({n} % {d})"
+    r = f"((({n} % {d}) + {d}) % {d})"
+    q = f"(({n} - {r}) // {d})"
     return (f"(CASE WHEN 2 * {r} > {d} THEN {q} + 1 WHEN 2 * {r} < {d} THEN {q} "
             f"ELSE {q} + ({q} % 2) END)")
 
 
 def round_ratio(num: str, den: str, places: int) -> str:
     return f"(CAST({round_scaled(num, den, places)} AS DOUBLE) / {float(10 ** places)})"
+
+
+def exact_mean(x: str, places: int = 12) -> str:
+    """Mean of double ``x`` over values rounded to ``places`` decimals,
+    rounded half to even at ``places``; the same as the Spark operator."""
+    scaled = f"CAST(round_even({x} * {float(10 ** places)}, 0) AS HUGEINT)"
+    return f"(CAST({round_scaled(f'sum({scaled})', f'count({x})', 0)} AS DOUBLE) / {float(10 ** places)})"

@@ -236,8 +236,8 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, gold_root: str,
         path = os.path.join(gold_root, name)
         seen = Observation(f"gold_{name}")
         table = build(cached)
-        lake.write_sorted(table.observe(seen, F.count(F.lit(1)).alias("rows")), path,
-                          G.gold_order(name))
+        lake.write_sorted(table, path, G.gold_order(name), seen,
+                          [F.count(F.lit(1)).alias("rows")])
         return name, {
             "rows": int(seen.get.get("rows", 0)),
             "columns": len(table.columns),

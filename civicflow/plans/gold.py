@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from civicflow import schema as S
 from civicflow.functions import (
-    micros_between, right_closed_bins, round_ratio, round_ratio_scaled,
+    exact_mean, micros_between, right_closed_bins, round_ratio, round_ratio_scaled,
     whole_days_between,
 )
 from civicflow.functions.timecalc import MICROS_PER_HOUR, as_ntz
@@ -233,14 +233,15 @@ def g10_open_backlog_aging(silver: DataFrame,
 def g11_geo_density(silver: DataFrame, boards: DataFrame | None = None) -> DataFrame:
     """Per district: centroid, volume, mean hours and closure rate of the
     located rows (district and both coordinates), plus the most frequent
-    complaint type over all the district's rows and its primary board."""
+    complaint type over all the district's rows and its primary board.
+    The centroid is an order-independent mean, exact to 1e-12 degrees."""
     boards = primary_board(silver) if boards is None else boards
     rows = silver.where(_district().isNotNull())
     located = rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     agg = located.groupBy("council_district").agg(
         F.count(F.lit(1)).alias("total_volume"),
-        F.avg("latitude").alias("avg_latitude"),
-        F.avg("longitude").alias("avg_longitude"),
+        exact_mean(F.col("latitude")).alias("avg_latitude"),
+        exact_mean(F.col("longitude")).alias("avg_longitude"),
         *hours_sum_aggs(),
         F.count_if(F.col("is_closed")).alias("closed_volume"))
     agg = agg.withColumns({"avg_resolution_hours": mean_hours(),
@@ -400,8 +401,8 @@ SELECT CASE WHEN age <= -1 THEN 'nan' WHEN age <= 1 THEN '<1d' WHEN age <= 7 THE
        AS age_bucket, CAST(count(*) AS BIGINT) AS volume
 FROM a GROUP BY ALL"""
     out["g11_geo_density"] = f"""{W}{boards}, g AS (
-  SELECT council_district, count(*) AS total_volume, avg(latitude) AS avg_latitude,
-         avg(longitude) AS avg_longitude, sum(res_micros) AS hs, count(res_micros) AS hc,
+  SELECT council_district, count(*) AS total_volume, {Q.exact_mean('latitude')} AS avg_latitude,
+         {Q.exact_mean('longitude')} AS avg_longitude, sum(res_micros) AS hs, count(res_micros) AS hc,
          count_if(is_closed) AS closed_volume
   FROM silver WHERE council_district IS NOT NULL AND latitude IS NOT NULL
                 AND longitude IS NOT NULL GROUP BY ALL

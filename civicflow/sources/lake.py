@@ -121,10 +121,15 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(S.SILVER_SCHEMA).parquet(path).select(*S.SILVER_COLUMNS)
 
 
-def write_sorted(df: DataFrame, path: str, order) -> None:
+def write_sorted(df: DataFrame, path: str, order, observation=None, metrics=()) -> None:
     """Replace a small table with files sorted on its lookup columns, so
-    Parquet min/max statistics let filtered reads skip row groups."""
-    df.orderBy(*order).write.mode("overwrite").parquet(path)
+    Parquet min/max statistics let filtered reads skip row groups.  An
+    ``observation`` of ``metrics`` sits above the sort, so the range
+    sampling pass does not count rows twice."""
+    out = df.orderBy(*order)
+    if observation is not None:
+        out = out.observe(observation, *metrics)
+    out.write.mode("overwrite").parquet(path)
 
 
 def write_quarantine(df: DataFrame, path: str) -> None:
