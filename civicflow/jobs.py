@@ -20,11 +20,12 @@ from civicflow.plans import (
     analytics, audits, changes, gold, ingest_audit, pipeline, requests_log, serving, silver,
 )
 from civicflow.plans.serving import NO_FILTER, Filters
+from civicflow.operators.quantiles import median_method_for
 from civicflow.session import apply_job_settings, materialize, run_dir
 from civicflow.sources import lake
 from civicflow.sources.tables import (
     DASHBOARD_REQUESTS, FETCH_ATTEMPTS, REQUEST_CHANGES, REQUEST_PAGES, lake_dir, read_table,
-    table_path,
+    spread_small_input, table_path,
 )
 from civicflow.streaming import state_merge, windows
 
@@ -34,8 +35,14 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, REQUEST_PAGES)
 
 
+def _pages_spread(spark: SparkSession, root: str) -> DataFrame:
+    """The landed pages for jobs that clean every row."""
+    return spread_small_input(_pages(spark, root), table_path(root, REQUEST_PAGES))
+
+
 _SILVER_LOCK = threading.Lock()
 _POINTER = "_current.json"
+_SILVER_ROWS: dict = {}
 
 
 def silver_rows(spark: SparkSession, root: str, as_of=S.LANDING_AS_OF) -> DataFrame:
@@ -60,10 +67,13 @@ def silver_rows(spark: SparkSession, root: str, as_of=S.LANDING_AS_OF) -> DataFr
         current = json.loads(lake.read_text(spark, pointer)) if lake.exists(spark, pointer) else {}
         if current.get("source_fingerprint") != stamp:
             folder = os.path.join(base, uuid.uuid4().hex[:12])
-            audits.refresh_silver(spark, _pages(spark, root), folder, as_of,
+            audits.refresh_silver(spark, _pages_spread(spark, root), folder, as_of,
                                   extra={"source_fingerprint": stamp})
-            current = {"source_fingerprint": stamp, "path": folder}
+            record = audits.read_silver_manifest(spark, folder)
+            current = {"source_fingerprint": stamp, "path": folder,
+                       "rows": record["output_record_count"]}
             lake.write_text(spark, pointer, json.dumps(current))
+        _SILVER_ROWS[(id(spark), root)] = current.get("rows")
     return lake.read_silver(spark, current["path"])
 
 
@@ -80,9 +90,17 @@ def primary_board(spark: SparkSession, root: str) -> DataFrame:
     return gold.primary_board(silver_rows(spark, root))
 
 
+def _median_method(spark: SparkSession, root: str) -> str:
+    """Median method for the stored Silver of ``root``, by its row count as
+    recorded in its manifest (no extra pass over the data)."""
+    silver_rows(spark, root)
+    return median_method_for(_SILVER_ROWS.get((id(spark), root)))
+
+
 def g1_district_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per district: volume, closed count, mean and median hours, board."""
-    return gold.g1_district_performance(silver_rows(spark, root))
+    method = _median_method(spark, root)
+    return gold.g1_district_performance(silver_rows(spark, root), median_method=method)
 
 
 def g2_complaint_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +110,8 @@ def g2_complaint_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def g3_agency_efficiency(spark: SparkSession, root: str) -> DataFrame:
     """Per agency and name: volume, hours and closure rate."""
-    return gold.g3_agency_efficiency(silver_rows(spark, root))
+    method = _median_method(spark, root)
+    return gold.g3_agency_efficiency(silver_rows(spark, root), median_method=method)
 
 
 def g4_temporal_trends(spark: SparkSession, root: str) -> DataFrame:
@@ -253,7 +272,7 @@ def _refreshed_silver(spark: SparkSession, root: str, name: str):
     return the folder, the written Silver and its manifest."""
     folder = run_dir(spark, name)
     silver_path = os.path.join(folder, "silver")
-    record = audits.refresh_silver(spark, _pages(spark, root), silver_path,
+    record = audits.refresh_silver(spark, _pages_spread(spark, root), silver_path,
                                    quarantine_path=os.path.join(folder, "quarantine"))
     return folder, lake.read_silver(spark, silver_path), record
 

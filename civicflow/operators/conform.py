@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,3 +32,9 @@ def missing_fields(df: DataFrame, fields: Sequence[str]) -> list[str]:
     """Names in ``fields`` that ``df`` lacks."""
     present = set(df.columns)
     return [f for f in fields if f not in present]
+
+
+def union_pages(frames: Iterable[DataFrame]) -> DataFrame:
+    """Union pages by column name; a column absent from a page is null
+    there, and duplicate rows stay."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

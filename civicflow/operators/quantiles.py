@@ -98,6 +98,16 @@ def _radix_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
         stats.unpersist()
 
 
+# Above this many input rows the Gold medians switch to the radix method.
+RADIX_ABOVE_ROWS = 50_000_000
+
+
+def median_method_for(rows: int | None) -> str:
+    """``radix`` for inputs large enough that one group's distinct values
+    may not fit in a task's memory, else ``aggregate``."""
+    return "radix" if rows is not None and rows > RADIX_ABOVE_ROWS else "aggregate"
+
+
 def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
                  out_col: str = "median_x2", method: str = "aggregate") -> DataFrame:
     """Per group, twice the exact median of the non-null integer ``value_col``

@@ -11,6 +11,7 @@ order), so a limit always keeps the same rows.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -338,3 +339,81 @@ FROM ds CROSS JOIN chs LEFT JOIN c ON c.council_district = ds.council_district
 
 
 SERVING_SQL = _serving_sql()
+
+
+# ---------------------------------------------------- Parameterised SQL
+# The serving queries as Spark SQL over views named after the Gold tables,
+# with named parameters, for callers that serve SQL text.  An empty list or
+# a null date means no filter.
+
+_IN_DISTRICTS = "(NOT :by_district OR array_contains(:districts, council_district))"
+_IN_TYPES = "(NOT :by_type OR array_contains(:complaint_types, complaint_type))"
+
+SERVING_QUERIES = {
+    "options_districts": "SELECT DISTINCT council_district FROM g1_district_performance "
+                         "ORDER BY council_district",
+    "options_complaints": "SELECT complaint_type FROM g2_complaint_distribution "
+                          "ORDER BY citywide_volume DESC, complaint_type LIMIT 50",
+    "options_dates": "SELECT min(created_date_partition) AS date_min, "
+                     "max(created_date_partition) AS date_max FROM g4_temporal_trends",
+    "kpi": f"""SELECT CAST(coalesce(sum(total_volume), 0) AS BIGINT) AS total_volume,
+       sum(closed_volume) AS closed_volume,
+       avg(avg_resolution_hours) AS mean_of_district_hours
+FROM g1_district_performance WHERE {_IN_DISTRICTS}""",
+    "serve_temporal": """SELECT created_date_partition, total_volume, closed_volume, closure_rate,
+       avg_resolution_hours, day_of_week FROM g4_temporal_trends
+WHERE (:date_from IS NULL OR created_date_partition >= :date_from)
+  AND (:date_to IS NULL OR created_date_partition <= :date_to)
+ORDER BY created_date_partition""",
+    "serve_map": f"""SELECT council_district, primary_community_board, avg_latitude, avg_longitude,
+       total_volume, avg_resolution_hours, closure_rate, top_complaint_type
+FROM g11_geo_density WHERE {_IN_DISTRICTS}
+ORDER BY total_volume DESC, council_district""",
+    "serve_heatmap": """SELECT created_day_of_week, created_hour, volume FROM g7_hourly_heatmap
+ORDER BY created_day_of_week, created_hour""",
+    "serve_districts": f"""SELECT council_district, primary_community_board, total_volume, closed_volume,
+       avg_resolution_hours, median_resolution_hours FROM g1_district_performance
+WHERE {_IN_DISTRICTS} ORDER BY total_volume DESC, council_district LIMIT 20""",
+    "serve_bottlenecks": f"""SELECT council_district, primary_community_board, open_volume, closed_volume,
+       open_to_closed_ratio, citywide_ratio, exceeds_citywide FROM g5_bottleneck_analysis
+WHERE {_IN_DISTRICTS} ORDER BY open_to_closed_ratio DESC, council_district LIMIT 20""",
+    "serve_complaints": f"""SELECT complaint_type, citywide_volume, top_district, top_district_volume
+FROM g2_complaint_distribution WHERE {_IN_TYPES}
+ORDER BY citywide_volume DESC, complaint_type LIMIT 15""",
+    "serve_hotspots": f"""SELECT complaint_type, incident_zip, volume, rank FROM g9_hotspot_zips
+WHERE {_IN_TYPES} ORDER BY complaint_type, rank, incident_zip LIMIT 50""",
+    "serve_agencies": """SELECT agency, agency_name, total_volume, closed_volume, closure_rate,
+       avg_resolution_hours, median_resolution_hours FROM g3_agency_efficiency
+ORDER BY total_volume DESC, agency, agency_name LIMIT 15""",
+    "serve_sla": """SELECT agency, agency_name, closed_with_sla, within_sla_count, sla_compliance_pct
+FROM g6_sla_compliance ORDER BY sla_compliance_pct DESC, agency, agency_name""",
+    "serve_aging": """SELECT age_bucket, volume FROM g10_open_backlog_aging
+ORDER BY CASE age_bucket WHEN '<1d' THEN 0 WHEN '1-7d' THEN 1 WHEN '7-30d' THEN 2
+              WHEN '30-90d' THEN 3 WHEN '>90d' THEN 4 ELSE 5 END, age_bucket""",
+    "serve_channels": f"""SELECT council_district, primary_community_board, open_data_channel_type, volume
+FROM g8_channel_mix_by_district WHERE {_IN_DISTRICTS}
+ORDER BY council_district, volume DESC, open_data_channel_type""",
+}
+
+
+def sql_args(filters: Filters = NO_FILTER) -> dict:
+    """Named parameters of the serving SQL for a filter set.  A list filter
+    that is off gets a one-element placeholder list, since an empty typed
+    list cannot be bound as a parameter."""
+    return {
+        "by_district": F.lit(bool(filters.districts)),
+        "districts": F.array(*[F.lit(d) for d in (filters.districts or (0,))]),
+        "by_type": F.lit(bool(filters.complaint_types)),
+        "complaint_types": F.array(*[F.lit(t) for t in (filters.complaint_types or ("",))]),
+        "date_from": F.lit(filters.date_from),
+        "date_to": F.lit(filters.date_to),
+    }
+
+
+def serving_sql(spark: SparkSession, name: str, filters: Filters = NO_FILTER) -> DataFrame:
+    """Run serving query ``name`` as parameterised SQL over the Gold views
+    (see ``sources.serving_store.register_views``).  Parameters the text
+    does not use are left out."""
+    text = SERVING_QUERIES[name]
+    args = {k: v for k, v in sql_args(filters).items() if re.search(rf":{k}\b", text)}
+    return spark.sql(text, args=args)

@@ -51,9 +51,23 @@ def land_pages(spark: SparkSession, scanned: DataFrame, bronze_path: str, *,
     return record
 
 
-def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
+class NoPagesLanded(FileNotFoundError):
+    """Raised when a Bronze folder holds no landed page."""
+
+
+def read_bronze(spark: SparkSession, bronze_path: str, array_pages: bool = False) -> DataFrame:
     """Landed records with every field as text (no type inference), the
-    nested point as a struct, and the page each came from."""
+    nested point as a struct, and the page each came from.
+
+    Pages are JSON Lines in one folder per page, as ``land_pages`` writes
+    them; ``array_pages`` reads files that each hold one JSON array, the
+    page name then being the file name.  Fails when no page is there.
+    """
+    if not lake.exists(spark, bronze_path) or lake.size_bytes(spark, bronze_path) == 0:
+        raise NoPagesLanded(f"no landed pages under {bronze_path}")
+    if array_pages:
+        raw = spark.read.schema(S.RAW_SCHEMA).option("multiLine", True).json(bronze_path)
+        return raw.withColumn(PAGE_COLUMN, F.col("_metadata.file_name"))
     schema = T.StructType([*S.RAW_SCHEMA.fields, T.StructField(PAGE_COLUMN, T.StringType())])
     return spark.read.schema(schema).json(bronze_path)
 
