@@ -402,6 +402,17 @@ def filter_aware_kpi(spark: SparkSession, root: str, filters: Filters = NO_FILTE
     return analytics.filter_aware_kpi(silver_rows(spark, root), filters)
 
 
+def borough_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per borough: volume, closures, closure rate, mean and median hours."""
+    method = _median_method(spark, root)
+    return analytics.borough_performance(silver_rows(spark, root), method)
+
+
+def channel_resolution_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Resolution-bucket shares per intake channel."""
+    return analytics.channel_resolution_mix(silver_rows(spark, root))
+
+
 def approx_resolution_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate resolution-hour percentiles per agency."""
     return analytics.approx_resolution_quantiles(silver_rows(spark, root))

@@ -102,6 +102,31 @@ def approx_daily_distinct_keys(silver: DataFrame, rsd: float = 0.01) -> DataFram
                       (F.lit(1.0) - est / F.col("rows")).alias("duplicate_share_est"))
 
 
+def borough_performance(silver: DataFrame, median_method: str = "aggregate") -> DataFrame:
+    """Per cleaned borough ('UNSPECIFIED' included): volume, closed count,
+    closure rate, and mean and median resolution hours."""
+    from civicflow.plans.gold import _median_agg, _with_median_hours
+    agg = silver.groupBy("borough").agg(
+        F.count(F.lit(1)).alias("total_volume"),
+        F.count_if(F.col("is_closed")).alias("closed_volume"),
+        *hours_sum_aggs(), *_median_agg(median_method))
+    agg = _with_median_hours(agg, silver, ["borough"], median_method)
+    return agg.select("borough", F.col("total_volume").cast("long"),
+                      F.col("closed_volume").cast("long"), closure_rate().alias("closure_rate"),
+                      mean_hours().alias("avg_resolution_hours"), "median_resolution_hours")
+
+
+def channel_resolution_mix(silver: DataFrame) -> DataFrame:
+    """Per cleaned intake channel and resolution bucket: volume and its
+    share of the channel's requests, to compare how fast channels resolve."""
+    agg = silver.groupBy("open_data_channel_type", "resolution_time_bucket").agg(
+        F.count(F.lit(1)).alias("volume"))
+    total = F.sum("volume").over(Window.partitionBy("open_data_channel_type"))
+    return agg.select("open_data_channel_type", "resolution_time_bucket",
+                      F.col("volume").cast("long"),
+                      round_ratio(F.col("volume"), total, 4).alias("share"))
+
+
 def overdue_open_requests(silver: DataFrame, as_of=S.LANDING_AS_OF) -> DataFrame:
     """Open requests past their due time, with hours overdue at ``as_of``."""
     late = micros_between(F.col("due_date"), as_ntz(as_of))
@@ -181,6 +206,21 @@ FROM silver WHERE is_overdue"""
 SELECT unique_key, agency, complaint_type, status, {last} AS last_action,
        CAST({Q.floor_div(idle, '86400000000')} AS INTEGER) AS days_since_action
 FROM silver WHERE NOT is_closed AND {idle} > 14 * 86400000000"""
+    median = Q.round_ratio("mx2", "7200000000", 2)
+    out["borough_performance"] = f"""{W}, g AS (
+  SELECT borough, count(*) AS total_volume, count_if(is_closed) AS closed_volume,
+         sum(res_micros) AS hs, count(res_micros) AS hc,
+         CAST(median(res_micros) * 2 AS HUGEINT) AS mx2
+  FROM silver GROUP BY ALL)
+SELECT borough, CAST(total_volume AS BIGINT) AS total_volume,
+       CAST(closed_volume AS BIGINT) AS closed_volume, {rate} AS closure_rate,
+       {hours} AS avg_resolution_hours, {median} AS median_resolution_hours FROM g"""
+    out["channel_resolution_mix"] = f"""{W}, g AS (
+  SELECT open_data_channel_type, resolution_time_bucket, count(*) AS volume
+  FROM silver GROUP BY ALL),
+t AS (SELECT *, sum(volume) OVER (PARTITION BY open_data_channel_type) AS total FROM g)
+SELECT open_data_channel_type, resolution_time_bucket, CAST(volume AS BIGINT) AS volume,
+       {Q.round_ratio('volume', 'total', 4)} AS share FROM t"""
     out["stream_daily_intake"] = f"""{W}
 SELECT created_date_partition, agency, CAST(count(*) AS BIGINT) AS requests,
        CAST(count_if(is_closed) AS BIGINT) AS closed
