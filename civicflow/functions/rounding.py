@@ -22,23 +22,19 @@ def round_ratio_scaled(num, den, places: int, wide: bool = False) -> Column:
 
 
 def _rounded(num, den, places: int, wide: bool) -> Column:
-    scale = 10 ** places
-    n = _col(num)
-    d = _col(den)
-    if wide:
-        n = n.cast("decimal(38,0)")
-        d = d.cast("decimal(38,0)")
-    else:
-        n = n.cast("long")
-        d = d.cast("long")
-    n = n * F.lit(scale)
-    d = F.when(d > 0, d)
-    rem = F.pmod(n, d)
-    base = ((n - rem) / d).cast("long")
-    twice = rem * F.lit(2)
-    return (F.when(twice > d, base + 1)
-             .when(twice < d, base)
-             .otherwise(base + F.pmod(base, F.lit(2))))
+    # Half to even on |n| / d, sign put back after (the rule is symmetric):
+    # q = floor((2|n| + d) / 2d) rounds half up, and an exact tie (2|n| + d
+    # divisible by 2d) with an odd q steps back to the even neighbour.
+    # Each input appears only a few times, which keeps plans small.
+    kind = "decimal(38,0)" if wide else "long"
+    n = _col(num).cast(kind) * F.lit(10 ** places)
+    d = F.when(_col(den).cast(kind) > 0, _col(den).cast(kind))
+    a = F.abs(n)
+    t = a * F.lit(2) + d
+    dd = d * F.lit(2)
+    q = F.call_function("div", t, dd)
+    k = q - F.when((t % dd == 0) & (q % 2 == 1), F.lit(1)).otherwise(F.lit(0))
+    return F.when(n < 0, -k).otherwise(k)
 
 
 def round_ratio(num, den, places: int, wide: bool = False) -> Column:
