@@ -25,11 +25,15 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource, DataSourceReader, GreaterThan, GreaterThanOrEqual, InputPartition, LessThan,
+    LessThanOrEqual,
+)
 
 RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
 ORDER = "created_date, unique_key"
-SCAN_SCHEMA = "slice_index int, slice_start string, page_index int, page_offset bigint, record string"
+SCAN_SCHEMA = ("slice_index int, slice_start string, page_index int, page_offset bigint, "
+               "created_date string, record string")
 
 
 class SourceError(RuntimeError):
@@ -94,13 +98,43 @@ class SlicePartition(InputPartition):
 class PagedRequestReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
+        self.start = dt.datetime.fromisoformat(self.options.get("cutoff", "2026-04-01T00:00:00"))
+        self.end = dt.datetime.fromisoformat(self.options["end"])
+
+    def pushFilters(self, filters):
+        """Narrow the scan window with bounds on ``created_date``, so the
+        source filters (``$where``) instead of Spark.  ``>=`` and ``<`` are
+        exactly the window's own bounds and are taken over; ``>`` and
+        ``<=`` narrow it too but stay for Spark to apply."""
+        for f in filters:
+            bound = None
+            value = getattr(f, "value", None)
+            if getattr(f, "attribute", None) == ("created_date",) and isinstance(value, str):
+                try:
+                    bound = dt.datetime.fromisoformat(value.replace(" ", "T"))
+                except ValueError:
+                    bound = None
+            if bound is None:
+                yield f
+            elif isinstance(f, (GreaterThanOrEqual, GreaterThan)):
+                self.start = max(self.start, bound)
+                if isinstance(f, GreaterThan):
+                    yield f
+            elif isinstance(f, (LessThan, LessThanOrEqual)):
+                if isinstance(f, LessThan):
+                    self.end = min(self.end, bound)
+                else:
+                    self.end = min(self.end, bound + dt.timedelta(microseconds=1))
+                    yield f
+            else:
+                yield f
 
     def partitions(self):
-        o = self.options
-        start = dt.datetime.fromisoformat(o.get("cutoff", "2026-04-01T00:00:00"))
-        end = dt.datetime.fromisoformat(o["end"])
+        if self.end <= self.start:
+            return [SlicePartition(0, self.start.isoformat(), self.start.isoformat())]
+        slices = int(self.options.get("slices", "1"))
         return [SlicePartition(i, a, b)
-                for i, (a, b) in enumerate(time_slices(start, end, int(o.get("slices", "1"))))]
+                for i, (a, b) in enumerate(time_slices(self.start, self.end, slices))]
 
     def read(self, partition: SlicePartition) -> Iterator[tuple]:
         o = self.options
@@ -110,6 +144,8 @@ class PagedRequestReader(DataSourceReader):
         token = os.environ.get(o.get("token_env", "APP_TOKEN"))
         if token:
             headers["X-App-Token"] = token
+        if partition.start >= partition.end:
+            return
         where = f"created_date >= '{partition.start}' AND created_date < '{partition.end}'"
         offset, page = 0, 0
         while True:
@@ -120,7 +156,7 @@ class PagedRequestReader(DataSourceReader):
                                  timeout=float(o.get("timeout", "60")))
             for record in records:
                 yield (partition.index, partition.start, page, offset,
-                       json.dumps(record, ensure_ascii=False))
+                       record.get("created_date"), json.dumps(record, ensure_ascii=False))
             if len(records) < size:
                 return
             offset += size
@@ -148,6 +184,7 @@ def scan(spark, url: str, end: dt.datetime, cutoff: dt.datetime, slices: int = 1
     """The paged scan as a DataFrame of untouched JSON records."""
     from civicflow.session import ship_library
     ship_library(spark)
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(PagedRequestSource)
     reader = spark.read.format(PagedRequestSource.name()).option("url", url) \
         .option("end", end.isoformat()).option("cutoff", cutoff.isoformat()) \

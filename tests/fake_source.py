@@ -19,7 +19,7 @@ def records(n: int, day: str) -> list[dict]:
 def transport(url: str, params: dict, headers: dict, timeout: float):
     with open(os.path.join(url, SCRIPT_FILE)) as fh:
         script = json.load(fh)
-    start = params["$where"].split("'")[1]
+    start, end = params["$where"].split("'")[1], params["$where"].split("'")[3]
     day = start[:10]
     plan = script.get(day, {})
     calls_file = os.path.join(url, f"calls-{day}-{params['$offset']}")
@@ -32,6 +32,6 @@ def transport(url: str, params: dict, headers: dict, timeout: float):
         if status == "timeout":
             raise TimeoutError("timed out")
         return status, "{}"
-    rows = records(plan.get("rows", 0), day)
+    rows = [r for r in records(plan.get("rows", 0), day) if start <= r["created_date"] < end]
     offset, limit = int(params["$offset"]), int(params["$limit"])
     return 200, json.dumps(rows[offset:offset + limit])

@@ -75,3 +75,14 @@ def test_land_and_read_back(spark, scratch):
     assert back.count() == 12
     assert lake.read_manifest(spark, target)["page_files"] == record["page_files"]
     assert back.where("status = 'Open'").count() == 12
+
+
+def test_created_date_bounds_reach_the_source(spark, scratch):
+    from pyspark.sql import functions as F
+    df = run(spark, scratch, {"2026-04-01": {"rows": 30}, "2026-04-02": {"rows": 20}})
+    narrowed = df.where(F.col("created_date") >= "2026-04-02T00:00:00")
+    assert narrowed.count() == 20
+    # The first day was never asked for: the bound became the scan window.
+    assert not [n for n in os.listdir(scratch) if n.startswith("calls-2026-04-01")]
+    late = df.where(F.col("created_date") > "2026-04-02T00:00:10.000")
+    assert sorted(r["created_date"] for r in late.collect())[0] == "2026-04-02T00:00:11.000"
