@@ -239,18 +239,34 @@ def reopened_requests(pages: DataFrame, changes: DataFrame, as_of=FEED_AS_OF) ->
         F.col("_last.status").alias("current_status"))
 
 
-def late_changes(changes: DataFrame) -> DataFrame:
+def late_changes(changes: DataFrame, chunk: int = 1 << 16) -> DataFrame:
     """Changes delivered after a change of the same key that was fetched
     later: their fetch time, the newest earlier-delivered fetch time, and
-    the lateness in whole seconds."""
-    once = changes.where(F.col("unique_key").isNotNull()).dropDuplicates(["change_id"])
-    earlier = Window.partitionBy("unique_key").orderBy("change_id") \
-                    .rowsBetween(Window.unboundedPreceding, -1)
-    with_prev = once.select("change_id", "unique_key", "fetched_at",
-                            F.max("fetched_at").over(earlier).alias("newest_earlier_fetched_at"))
-    late = with_prev.where(F.col("newest_earlier_fetched_at") > F.col("fetched_at"))
+    the lateness in whole seconds.
+
+    The newest earlier fetch is a running maximum along each key's feed.
+    To keep a key with a huge number of changes from landing in one task,
+    the feed is cut into chunks of ``chunk`` positions: a running maximum
+    within each (key, chunk), plus a prefix maximum over the far smaller
+    table of chunk maxima, joined back on (key, chunk).
+    """
+    key = "unique_key"
+    once = (changes.where(F.col(key).isNotNull()).dropDuplicates(["change_id"])
+                   .select("change_id", key, "fetched_at",
+                           F.floor(F.col("change_id") / chunk).alias("_chunk")))
+    within = Window.partitionBy(key, "_chunk").orderBy("change_id") \
+                   .rowsBetween(Window.unboundedPreceding, -1)
+    local = once.withColumn("_local", F.max("fetched_at").over(within))
+    tops = once.groupBy(key, "_chunk").agg(F.max("fetched_at").alias("_top"))
+    before = Window.partitionBy(key).orderBy("_chunk") \
+                   .rowsBetween(Window.unboundedPreceding, -1)
+    prefix = tops.select(key, "_chunk", F.max("_top").over(before).alias("_prefix"))
+    joined = local.join(prefix, [key, "_chunk"])
+    newest = F.greatest(F.col("_local"), F.col("_prefix"))
+    late = joined.withColumn("newest_earlier_fetched_at", newest) \
+                 .where(F.col("newest_earlier_fetched_at") > F.col("fetched_at"))
     secs = floor_div(micros_between(F.col("fetched_at"), F.col("newest_earlier_fetched_at")), 1_000_000)
-    return late.select("change_id", "unique_key", "fetched_at", "newest_earlier_fetched_at",
+    return late.select("change_id", key, "fetched_at", "newest_earlier_fetched_at",
                        secs.alias("lateness_seconds"))
 
 

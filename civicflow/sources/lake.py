@@ -122,11 +122,15 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_sorted(df: DataFrame, path: str, order, observation=None, metrics=()) -> None:
-    """Replace a small table with files sorted on its lookup columns, so
-    Parquet min/max statistics let filtered reads skip row groups.  An
-    ``observation`` of ``metrics`` sits above the sort, so the range
-    sampling pass does not count rows twice."""
-    out = df.orderBy(*order)
+    """Replace a finished aggregate (a Gold table: one row per district,
+    type, day or similar, whatever the input size) with one Parquet file
+    sorted on its stored order, so filtered reads skip row groups by their
+    min/max statistics.  The aggregation before it keeps its own
+    parallelism (a repartition, unlike a coalesce, does not pull the final
+    aggregate into one task); only the finished rows are gathered for the
+    sorted write.  An ``observation``
+    of ``metrics`` counts the rows written."""
+    out = df.repartition(1).sortWithinPartitions(*order)
     if observation is not None:
         out = out.observe(observation, *metrics)
     out.write.mode("overwrite").parquet(path)

@@ -137,3 +137,10 @@ def test_daily_intake_stream_skips_processed_pages(spark, inputs, scratch):
     want = silver.groupBy(S.PARTITION_COLUMN, "agency").agg(
         F.count(F.lit(1)).cast("long"), F.count_if("is_closed").cast("long"))
     assert rows_of(windows.daily_intake(spark, result)) == rows_of(want)
+
+
+def test_late_changes_chunking_is_exact(spark, inputs):
+    _, feed = inputs
+    whole = rows_of(changes.late_changes(feed, chunk=1 << 40))
+    assert rows_of(changes.late_changes(feed, chunk=7)) == whole
+    assert rows_of(changes.late_changes(feed, chunk=1)) == whole
