@@ -114,16 +114,17 @@ def clean_requests(raw: DataFrame, as_of: dt.datetime | str | Column = S.LANDING
 
 def require_critical_fields(raw: DataFrame) -> None:
     """Fail when the key or creation time is absent, or is null in every row
-    of non-empty input.  The probes stop at the first matching row, so a
+    of non-empty input.  Each probe stops at the first matching row, so a
     healthy table costs a few rows of I/O."""
     absent = missing_fields(raw, S.CRITICAL_FIELDS)
     if absent:
         raise MissingCriticalField(f"critical fields absent: {absent}")
-    if not raw.limit(1).count():
-        return
     for name in S.CRITICAL_FIELDS:
-        if not raw.where(F.col(name).isNotNull()).limit(1).count():
+        if raw.where(F.col(name).isNotNull()).limit(1).count():
+            continue
+        if raw.limit(1).count():
             raise MissingCriticalField(f"critical field {name} is null in every row")
+        return
 
 
 def quarantine_rows(raw: DataFrame) -> DataFrame:
