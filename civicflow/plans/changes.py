@@ -217,25 +217,68 @@ def request_state_as_of(pages: DataFrame, changes: DataFrame, at,
         F.col("_version_fetched_at").alias("known_since"))
 
 
-def reopened_requests(pages: DataFrame, changes: DataFrame, as_of=FEED_AS_OF) -> DataFrame:
+def _order_chunk(width_micros: int) -> Column:
+    """A coarse, order-preserving chunk of ``version_order``: versions with
+    a last-action time by its ``width_micros`` slot, the rest (which sort
+    first) by source and fetch slot."""
+    action = F.col("resolution_action_updated_date")
+    fetched = F.col("_version_fetched_at")
+    epoch = as_ntz(dt.datetime(1970, 1, 1))
+    slot = lambda ts: floor_div(micros_between(epoch, ts), width_micros)
+    c1 = (F.when(action.isNotNull(), slot(action))
+           .when(F.coalesce(F.col("_version_source"), F.lit(FROM_PAGE)) == FROM_PAGE,
+                 F.lit(None).cast("long"))
+           .otherwise(F.coalesce(slot(fetched), F.lit(-1).cast("long"))))
+    return F.struct(action.isNotNull().alias("c0"), c1.alias("c1"))
+
+
+def reopened_requests(pages: DataFrame, changes: DataFrame, as_of=FEED_AS_OF,
+                      chunk_micros: int = 1_000_000) -> DataFrame:
     """Requests closed and later reopened: how often, when first, and their
-    current status.  Exact repeats of a page row count once."""
+    current status.  Exact repeats of a page row count once.
+
+    A reopening is a version not 'Closed' right after a 'Closed' one in the
+    key's version order.  So that a key with a huge number of versions does
+    not land in one task, each key's sequence is cut into order-preserving
+    chunks (by last-action second): adjacent pairs inside a chunk come from
+    a window over (key, chunk), pairs across chunk boundaries from a small
+    table of each chunk's first and last version.
+    """
     page_once = pages.dropDuplicates(list(S.RAW_FIELDS))
     versions = clean_versions(page_versions(page_once).unionByName(change_versions(changes)), as_of)
-    order = F.struct(*version_order())
-    w = Window.partitionBy("unique_key").orderBy(order)
+    key = "unique_key"
     closed = F.col("status") == "Closed"
-    flagged = versions.select(
-        "unique_key", "status", "resolution_action_updated_date", order.alias("_o"),
-        (~closed & F.coalesce(F.lag(closed).over(w), F.lit(False))).alias("_reopen"))
-    per_key = flagged.groupBy("unique_key").agg(
-        F.count_if("_reopen").cast("int").alias("reopen_count"),
+    rows = versions.select(key, "status", "resolution_action_updated_date",
+                           F.struct(*version_order()).alias("_o"),
+                           _order_chunk(chunk_micros).alias("_chunk"))
+    inside = Window.partitionBy(key, "_chunk").orderBy("_o")
+    flagged = rows.withColumn(
+        "_reopen", ~closed & F.coalesce(F.lag(closed).over(inside), F.lit(False)))
+    ends = rows.groupBy(key, "_chunk").agg(
+        F.min(F.struct("_o", "status", "resolution_action_updated_date")).alias("_first"),
+        F.max(F.struct("_o", "status")).alias("_last"))
+    across = Window.partitionBy(key).orderBy("_chunk")
+    boundary = ends.select(
+        key, "_first",
+        ((F.col("_first.status") != "Closed")
+         & F.coalesce(F.lag(F.col("_last.status") == "Closed").over(across), F.lit(False)))
+        .alias("_reopen"))
+    inner = flagged.groupBy(key).agg(
+        F.count_if("_reopen").alias("_n"),
         F.min(F.when(F.col("_reopen"), F.struct("_o", "resolution_action_updated_date")))
-            .alias("_first"),
+            .alias("_f"),
         F.max(F.struct("_o", "status")).alias("_last"))
-    return per_key.where(F.col("reopen_count") > 0).select(
-        "unique_key", "reopen_count",
-        F.col("_first.resolution_action_updated_date").alias("first_reopened_at"),
+    edges = boundary.where("_reopen").groupBy(key).agg(
+        F.count(F.lit(1)).alias("_m"),
+        F.min(F.struct(F.col("_first._o").alias("_o"),
+                       F.col("_first.resolution_action_updated_date")
+                        .alias("resolution_action_updated_date"))).alias("_g"))
+    per_key = inner.join(edges, key, "left")
+    count = (F.col("_n") + F.coalesce(F.col("_m"), F.lit(0))).cast("int")
+    first = F.least(F.col("_f"), F.col("_g"))
+    return per_key.where(count > 0).select(
+        key, count.alias("reopen_count"),
+        first["resolution_action_updated_date"].alias("first_reopened_at"),
         F.col("_last.status").alias("current_status"))
 
 

@@ -144,3 +144,11 @@ def test_late_changes_chunking_is_exact(spark, inputs):
     whole = rows_of(changes.late_changes(feed, chunk=1 << 40))
     assert rows_of(changes.late_changes(feed, chunk=7)) == whole
     assert rows_of(changes.late_changes(feed, chunk=1)) == whole
+
+
+def test_reopened_chunking_is_exact(spark, inputs):
+    pages, feed = inputs
+    whole = rows_of(changes.reopened_requests(pages, feed, chunk_micros=1 << 62))
+    assert whole
+    assert rows_of(changes.reopened_requests(pages, feed, chunk_micros=1)) == whole
+    assert rows_of(changes.reopened_requests(pages, feed, chunk_micros=3_600_000_000)) == whole
