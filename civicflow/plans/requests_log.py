@@ -268,3 +268,89 @@ def batch_serving_requests(log: DataFrame, gold: dict[str, DataFrame]) -> DataFr
         "request_id", "endpoint", F.lit(0).alias("position"),
         F.lit('{"error":"invalid filters"}').alias("payload")))
     return reduce(DataFrame.unionByName, parts)
+
+
+# ------------------------------------------------------------------ SQL
+# DuckDB reference SQL of the parsed request log and the bulk answers.
+
+def _requests_sql() -> dict[str, str]:
+    from civicflow.functions import sql_text as Q
+    from civicflow.plans.gold import GOLD_SQL
+
+    def dec(x: str) -> str:
+        return f"url_decode(replace({x}, '+', ' '))"
+    key = "CASE WHEN strpos(x, '=') > 0 THEN x[1:strpos(x, '=') - 1] ELSE x END"
+    val = "CASE WHEN strpos(x, '=') > 0 THEN x[strpos(x, '=') + 1:] ELSE '' END"
+
+    def values(name: str) -> str:
+        return (f"list_transform(list_filter(pairs, lambda e: e.k = '{name}'), "
+                f"lambda e: e.v)")
+
+    def day(x: str) -> str:
+        return (f"CAST(CASE WHEN regexp_full_match({x}, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}') "
+                f"THEN try_strptime({x}, '%Y-%m-%d') END AS DATE)")
+    parsed = f"""WITH once AS (
+  SELECT DISTINCT ON (request_id) request_id, endpoint, query_string FROM dashboard_requests
+), pairs AS (
+  SELECT request_id, endpoint,
+         list_transform(list_filter(string_split(coalesce(query_string, ''), '&'),
+                                    lambda x: x <> ''),
+                        lambda x: {{'k': {dec(key)}, 'v': {dec(val)}}}) AS pairs
+  FROM once
+), picked AS (
+  SELECT request_id, endpoint,
+         list_filter({values('district')}, lambda v: {Q.strip('v')} <> '') AS given,
+         list_filter({values('complaint_type')}, lambda v: {Q.strip('v')} <> '') AS types,
+         nullif({values('date_from')}[1], '') AS from_text,
+         nullif({values('date_to')}[1], '') AS to_text
+  FROM pairs
+), read AS (
+  SELECT *, list_transform(given, lambda v: CASE WHEN regexp_full_match({Q.strip('v')}, '[+-]?\\d+')
+                                                 THEN TRY_CAST({Q.strip('v')} AS INTEGER) END) AS dread
+  FROM picked
+), parsed AS (
+  SELECT request_id, endpoint,
+         CAST(list_filter(dread, lambda x: x IS NOT NULL) AS INTEGER[]) AS districts,
+         CAST(types AS VARCHAR[]) AS complaint_types,
+         {day('from_text')} AS date_from, {day('to_text')} AS date_to,
+         len(list_filter(dread, lambda x: x IS NULL)) = 0
+           AND (from_text IS NULL OR {day('from_text')} IS NOT NULL)
+           AND (to_text IS NULL OR {day('to_text')} IS NOT NULL) AS valid
+  FROM read
+)"""
+    out = {"parse_filter_requests": f"{parsed}\nSELECT * FROM parsed"}
+    g1 = GOLD_SQL["g1_district_performance"]
+    g10 = GOLD_SQL["g10_open_backlog_aging"]
+    hundredths = "CAST(round(avg_resolution_hours * 100) AS BIGINT)"
+    out["batch_kpi_requests"] = f"""{parsed}, reqs AS (
+  SELECT request_id, list_distinct(districts) AS ds FROM parsed
+  WHERE endpoint = '{KPI_ENDPOINT}' AND valid
+), g1 AS ({g1}), aged AS (
+  SELECT CAST(coalesce(sum(volume), 0) AS BIGINT) AS overdue_open FROM ({g10}) AS g10
+  WHERE age_bucket IN ('7-30d', '30-90d', '>90d')
+), sums AS (
+  SELECT request_id, sum(total_volume) AS t, sum(closed_volume) AS c,
+         sum({hundredths}) AS h, count({hundredths}) AS n
+  FROM reqs LEFT JOIN g1 ON len(ds) = 0 OR list_contains(ds, g1.council_district)
+  GROUP BY request_id)
+SELECT request_id, CAST(coalesce(t, 0) AS BIGINT) AS total_volume,
+       coalesce({Q.round_ratio('c * 100', 't', 2)}, 0.0) AS closure_rate,
+       coalesce({Q.round_ratio('h', 'n * 100', 2)}, 0.0) AS avg_resolution_hours,
+       overdue_open
+FROM sums, aged"""
+    out["batch_district_requests"] = f"""{parsed}, reqs AS (
+  SELECT request_id, list_distinct(districts) AS ds FROM parsed
+  WHERE endpoint = '{DISTRICTS_ENDPOINT}' AND valid
+), g1 AS ({g1}), ranked AS (
+  SELECT request_id, g1.*,
+         row_number() OVER (PARTITION BY request_id
+                            ORDER BY total_volume DESC, council_district) AS position
+  FROM reqs JOIN g1 ON len(ds) = 0 OR list_contains(ds, g1.council_district))
+SELECT request_id, CAST(position AS INTEGER) AS position, council_district,
+       primary_community_board, total_volume, closed_volume, avg_resolution_hours,
+       median_resolution_hours
+FROM ranked WHERE position <= 20"""
+    return out
+
+
+REQUESTS_SQL = _requests_sql()

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from civicflow import jobs
-from civicflow.plans import analytics, audits, changes, gold, serving, silver
+from civicflow.plans import analytics, audits, changes, gold, requests_log, serving, silver
 
 from conftest import duck_for
 from helpers import duck_rows, rows_of
@@ -19,6 +19,7 @@ REFERENCE_SQL = {
     **changes.STREAM_SQL,
     **analytics.ANALYTICS_SQL,
     **audits.AUDITS_SQL,
+    **requests_log.REQUESTS_SQL,
     "silver_refresh": silver.SILVER_REFRESH_SQL,
 }
 
