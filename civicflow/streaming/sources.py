@@ -27,3 +27,17 @@ def read_parquet_stream(spark: SparkSession, path: str,
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)
+
+
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming aggregation state in RocksDB (on local disk, with
+    changelog checkpoints) instead of the executor heap, unless the session
+    already chose a provider.  Aggregations without a watermark keep every
+    group, so their state must be able to outgrow memory."""
+    current = spark.conf.get(_PROVIDER_KEY, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)

@@ -18,7 +18,7 @@ from civicflow.plans import silver as SV
 from civicflow.plans.silver import clean_label
 from civicflow.session import materialize
 from civicflow.sources import lake
-from civicflow.streaming.sources import read_parquet_stream
+from civicflow.streaming.sources import read_parquet_stream, use_disk_state
 
 
 def _replace_groups(batch: DataFrame, path: str, keys: list[str], part: str) -> None:
@@ -56,6 +56,7 @@ def start_hourly_changes(spark: SparkSession, changes_path: str, result_path: st
     """Hourly tumbling windows on ``fetched_at``: changes fetched and those
     whose cleaned status is 'Closed'; a feed position delivered twice counts
     once."""
+    use_disk_state(spark)
     stream = read_parquet_stream(spark, changes_path, max_files_per_trigger)
     once = stream.dropDuplicates(["change_id"])
     agg = once.groupBy(F.window(F.col("fetched_at").cast("timestamp_ntz"), "1 hour")).agg(
@@ -87,6 +88,7 @@ def start_daily_intake(spark: SparkSession, pages_path: str, result_path: str,
     """Daily intake per cleaned agency as landed page files arrive, one file
     per micro-batch by default; a row created long before its page still
     counts on its own creation day."""
+    use_disk_state(spark)
     pages = read_parquet_stream(spark, pages_path, max_files_per_trigger)
     silver = SV.clean_requests(pages, as_of)
     agg = silver.groupBy(S.PARTITION_COLUMN, "agency").agg(
