@@ -25,7 +25,7 @@ from civicflow.session import apply_job_settings, materialize, run_dir
 from civicflow.sources import lake
 from civicflow.sources.tables import (
     DASHBOARD_REQUESTS, FETCH_ATTEMPTS, REQUEST_CHANGES, REQUEST_PAGES, lake_dir, read_table,
-    spread_small_input, table_path,
+    table_path,
 )
 from civicflow.streaming import state_merge, windows
 
@@ -35,11 +35,6 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, REQUEST_PAGES)
 
 
-def _pages_spread(spark: SparkSession, root: str) -> DataFrame:
-    """The landed pages for jobs that clean every row."""
-    return spread_small_input(_pages(spark, root), table_path(root, REQUEST_PAGES))
-
-
 _SILVER_LOCK = threading.Lock()
 _POINTER = "_current.json"
 _SILVER_ROWS: dict = {}
@@ -67,8 +62,8 @@ def silver_rows(spark: SparkSession, root: str, as_of=S.LANDING_AS_OF) -> DataFr
         current = json.loads(lake.read_text(spark, pointer)) if lake.exists(spark, pointer) else {}
         if current.get("source_fingerprint") != stamp:
             folder = os.path.join(base, uuid.uuid4().hex[:12])
-            audits.refresh_silver(spark, _pages_spread(spark, root), folder, as_of,
-                                  extra={"source_fingerprint": stamp})
+            audits.refresh_silver(spark, _pages(spark, root), folder, as_of,
+                                  extra={"source_fingerprint": stamp}, source_path=source)
             record = audits.read_silver_manifest(spark, folder)
             current = {"source_fingerprint": stamp, "path": folder,
                        "rows": record["output_record_count"]}
@@ -272,8 +267,9 @@ def _refreshed_silver(spark: SparkSession, root: str, name: str):
     return the folder, the written Silver and its manifest."""
     folder = run_dir(spark, name)
     silver_path = os.path.join(folder, "silver")
-    record = audits.refresh_silver(spark, _pages_spread(spark, root), silver_path,
-                                   quarantine_path=os.path.join(folder, "quarantine"))
+    record = audits.refresh_silver(spark, _pages(spark, root), silver_path,
+                                   quarantine_path=os.path.join(folder, "quarantine"),
+                                   source_path=table_path(root, REQUEST_PAGES))
     return folder, lake.read_silver(spark, silver_path), record
 
 

@@ -24,6 +24,7 @@ from civicflow.operators.quantiles import median_method_for
 from civicflow.plans import gold as G
 from civicflow.plans import silver as SV
 from civicflow.sources import lake
+from civicflow.sources.tables import spread_small_input
 
 BRONZE_MANIFEST_SCHEMA = T.StructType([
     T.StructField("total_records", T.LongType()),
@@ -134,12 +135,16 @@ def silver_counts(raw: DataFrame, as_of=S.LANDING_AS_OF) -> DataFrame:
 
 def refresh_silver(spark: SparkSession, raw: DataFrame, silver_path: str,
                    as_of=S.LANDING_AS_OF, quarantine_path: str | None = None,
-                   extra: Mapping | None = None) -> dict:
+                   extra: Mapping | None = None, source_path: str | None = None) -> dict:
     """Clean ``raw`` into Silver at ``silver_path``, replacing it, then write
     the manifest beside it.  Counts are observed during the write, so the
     raw rows are read once; the rows dropped can be written beside Silver.
-    Returns the manifest record."""
+    With ``source_path`` (where ``raw`` was read from), a small input is
+    spread over the cores after the cheap critical-field probes.  Returns
+    the manifest record."""
     SV.require_critical_fields(raw)
+    if source_path:
+        raw = spread_small_input(raw, source_path)
     seen_in = Observation("bronze_rows")
     seen_out = Observation("silver_rows")
     observed_raw = raw.observe(seen_in, F.count(F.lit(1)).alias("rows_in"))
