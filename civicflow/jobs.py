@@ -502,10 +502,13 @@ def batch_serving_requests(spark: SparkSession, root: str) -> DataFrame:
 def _run_change_merge(spark: SparkSession, root: str, name: str) -> dict[str, str]:
     folder = run_dir(spark, name)
     paths = state_merge.state_paths(folder)
-    state_merge.init_state_from_silver(silver_rows(spark, root), paths["state"], paths["counts"])
+    silver_df = silver_rows(spark, root)
+    buckets = state_merge.buckets_for(_SILVER_ROWS.get((id(spark), root)))
+    state_merge.init_state_from_silver(silver_df, paths["state"], paths["counts"],
+                                       buckets=buckets)
     query = state_merge.start_change_merge(
         spark, table_path(root, REQUEST_CHANGES), paths["state"], paths["counts"],
-        paths["checkpoint"])
+        paths["checkpoint"], buckets=buckets)
     query.awaitTermination()
     return paths
 

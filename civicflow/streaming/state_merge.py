@@ -33,6 +33,15 @@ COUNTS_SCHEMA = T.StructType([
 ])
 
 
+def buckets_for(rows: int | None, rows_per_bucket: int = 2_000_000,
+                lo: int = 8, hi: int = 4096) -> int:
+    """Number of key buckets for a state table of ``rows`` keys: a micro-
+    batch rewrites whole buckets, so they should stay a few million rows."""
+    if rows is None:
+        return 64
+    return max(lo, min(hi, -(-rows // rows_per_bucket)))
+
+
 def key_bucket(buckets: int):
     return F.pmod(F.xxhash64("unique_key"), F.lit(buckets)).cast("int")
 
