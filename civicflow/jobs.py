@@ -383,6 +383,11 @@ def daily_sla_compliance(spark: SparkSession, root: str) -> DataFrame:
     return analytics.daily_sla_compliance(silver_rows(spark, root))
 
 
+def district_sla_compliance(spark: SparkSession, root: str) -> DataFrame:
+    """SLA compliance per council district."""
+    return analytics.district_sla_compliance(silver_rows(spark, root))
+
+
 def resolution_bucket_mix(spark: SparkSession, root: str) -> DataFrame:
     """Share of each agency's requests per resolution bucket."""
     return analytics.resolution_bucket_mix(silver_rows(spark, root))

@@ -39,6 +39,14 @@ def daily_sla_compliance(silver: DataFrame) -> DataFrame:
                                            "sla_compliance_pct")
 
 
+def district_sla_compliance(silver: DataFrame) -> DataFrame:
+    """SLA compliance per council district (rows with a district), to see
+    where due times are missed rather than by which agency."""
+    rows = silver.where(F.col("council_district").isNotNull())
+    return sla_counts(rows, ["council_district"]).select(
+        "council_district", "closed_with_sla", "within_sla_count", "sla_compliance_pct")
+
+
 def resolution_bucket_mix(silver: DataFrame) -> DataFrame:
     """Each agency's requests per resolution bucket, with the bucket's share
     of the agency.  Shares come from a window over the aggregated table
@@ -176,6 +184,13 @@ SELECT week_start, CAST(total_volume AS BIGINT) AS total_volume,
   FROM silver WHERE is_closed AND closed_date IS NOT NULL AND due_date IS NOT NULL GROUP BY ALL)
 SELECT created_date_partition, agency, agency_name, CAST(closed_with_sla AS BIGINT) AS closed_with_sla,
        CAST(within_sla_count AS BIGINT) AS within_sla_count, {pct} AS sla_compliance_pct FROM g"""
+    out["district_sla_compliance"] = f"""{W}, g AS (
+  SELECT council_district, count(*) AS closed_with_sla,
+         count_if(closed_date <= due_date) AS within_sla_count
+  FROM silver WHERE council_district IS NOT NULL AND is_closed AND closed_date IS NOT NULL
+                AND due_date IS NOT NULL GROUP BY ALL)
+SELECT council_district, CAST(closed_with_sla AS BIGINT) AS closed_with_sla,
+       CAST(within_sla_count AS BIGINT) AS within_sla_count, {pct} AS sla_compliance_pct FROM g"""
     out["resolution_bucket_mix"] = f"""{W}, g AS (
   SELECT agency, resolution_time_bucket, count(*) AS volume FROM silver GROUP BY ALL),
 t AS (SELECT *, sum(volume) OVER (PARTITION BY agency) AS total FROM g)
