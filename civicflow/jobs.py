@@ -461,6 +461,11 @@ def reopened_requests(spark: SparkSession, root: str) -> DataFrame:
     return changes.reopened_requests(_pages(spark, root), _changes(spark, root))
 
 
+def agency_daily_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Open requests per agency at the end of each day of the feed week."""
+    return changes.agency_daily_backlog(_pages(spark, root), _changes(spark, root))
+
+
 def late_changes(spark: SparkSession, root: str) -> DataFrame:
     """Changes that arrived after a later-fetched change of the same key."""
     return changes.late_changes(_changes(spark, root))

@@ -232,6 +232,32 @@ def _order_chunk(width_micros: int) -> Column:
     return F.struct(action.isNotNull().alias("c0"), c1.alias("c1"))
 
 
+def agency_daily_backlog(pages: DataFrame, changes: DataFrame,
+                         first_day: dt.date = dt.date(2026, 5, 10),
+                         last_day: dt.date = dt.date(2026, 5, 16),
+                         landed_at: dt.datetime = S.LANDING_AS_OF) -> DataFrame:
+    """Open requests per cleaned agency at the end of each day of the feed
+    week, from the versions known by then (pages from the landing, changes
+    from their fetch).
+
+    Each version is exploded over the days it is known for (at most the
+    week's seven), and the newest version per (key, day) is one grouped
+    maximum, so the week costs one shuffle instead of one state per day.
+    """
+    versions = clean_versions(page_versions(pages, landed_at).unionByName(change_versions(changes)),
+                              landed_at)
+    known = F.col("_version_fetched_at") - F.expr("INTERVAL 1 MICROSECOND")
+    start = F.greatest(known.cast("date"), F.lit(first_day))
+    days = versions.select(
+        "unique_key", *[F.col(c) for c in _PAYLOAD],
+        F.explode(F.sequence(start, F.lit(last_day))).alias("day"))
+    best = F.max(F.struct(*version_order(), F.col("agency").alias("pa"),
+                          F.col("status").alias("ps")))
+    newest = days.groupBy("unique_key", "day").agg(best.alias("_b"))
+    return newest.groupBy("day", F.col("_b.pa").alias("agency")).agg(
+        F.count_if(F.col("_b.ps") != "Closed").cast("long").alias("open_requests"))
+
+
 def reopened_requests(pages: DataFrame, changes: DataFrame, as_of=FEED_AS_OF,
                       chunk_micros: int = 1_000_000) -> DataFrame:
     """Requests closed and later reopened: how often, when first, and their
@@ -385,6 +411,22 @@ WHERE p.reopen_count > 0"""
   FROM once)
 SELECT change_id, unique_key, fetched_at, newest_earlier_fetched_at, {secs} AS lateness_seconds
 FROM prev WHERE newest_earlier_fetched_at > fetched_at"""
+    backlog_with = _silver_sql("raw_versions", "2026-05-10 00:00:00", carry,
+                               versions("request_pages").replace(
+                                   "CAST(NULL AS TIMESTAMP) AS fetched",
+                                   "TIMESTAMP '2026-05-10 00:00:00' AS fetched"))
+    out["agency_daily_backlog"] = f"""{backlog_with}, spread AS (
+  SELECT *, unnest(generate_series(
+           greatest(CAST(fetched - INTERVAL 1 MICROSECOND AS DATE), DATE '2026-05-10'),
+           DATE '2026-05-16', INTERVAL 1 DAY)) AS day_ts
+  FROM silver
+), ranked AS (
+  SELECT *, CAST(day_ts AS DATE) AS day,
+         row_number() OVER (PARTITION BY unique_key, CAST(day_ts AS DATE)
+                            ORDER BY {order('DESC')}) AS rn
+  FROM spread)
+SELECT day, agency, CAST(count_if(status <> 'Closed') AS BIGINT) AS open_requests
+FROM ranked WHERE rn = 1 GROUP BY ALL"""
     return out
 
 
