@@ -59,7 +59,15 @@ def test_replay_matches_single_requests(spark, small_root):
     s = jobs.silver_rows(spark, small_root)
     tables = {n: b(s).cache() for n, b in gold.gold_builders().items()}
     log = read_table(spark, small_root, "dashboard_requests")
-    replay = requests_log.batch_serving_requests(log, tables).collect()
+    try:
+        replay = requests_log.batch_serving_requests(log, tables).collect()
+        _check_replay(log, tables, replay)
+    finally:
+        for df in tables.values():
+            df.unpersist()
+
+
+def _check_replay(log, tables, replay):
     got = {}
     for r in replay:
         got.setdefault(r["request_id"], []).append((r["position"], json.loads(r["payload"])))

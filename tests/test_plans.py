@@ -51,5 +51,6 @@ def test_filters_reach_the_scan(spark, small_root):
 
 
 def test_gold_is_one_shuffle_per_table(spark, small_root):
+    spark.catalog.clearCache()
     text = plan(gold.g4_temporal_trends(jobs.silver_rows(spark, small_root)))
-    assert text.count("Exchange hashpartitioning") == 1
+    assert text.count("Exchange hashpartitioning") == 1, text

@@ -33,7 +33,9 @@ def views(spark, small_root):
     tables = {n: b(s).cache() for n, b in gold.gold_builders().items()}
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return tables
+    yield tables
+    for df in tables.values():
+        df.unpersist()
 
 
 def frame_version(name, t, f):
