@@ -32,7 +32,12 @@ def _rounded(num, den, places: int, wide: bool) -> Column:
     a = F.abs(n)
     t = a * F.lit(2) + d
     dd = d * F.lit(2)
-    q = F.call_function("div", t, dd)
+    if wide:
+        # Exact decimal quotient (t - t mod dd is a multiple of dd); ``div``
+        # would return a long, which a wide sum can exceed.
+        q = ((t - t % dd) / dd).cast("decimal(38,0)")
+    else:
+        q = F.call_function("div", t, dd)
     k = q - F.when((t % dd == 0) & (q % 2 == 1), F.lit(1)).otherwise(F.lit(0))
     return F.when(n < 0, -k).otherwise(k)
 
@@ -44,7 +49,10 @@ def round_ratio(num, den, places: int, wide: bool = False) -> Column:
     is null when it is zero or null).  ``wide`` computes in decimal(38,0)
     for sums that can overflow a long, such as microsecond totals.
     """
-    return _rounded(num, den, places, wide).cast("double") / float(10 ** places)
+    # One conversion of the exact decimal value, so the double is the
+    # nearest one to it even beyond 2**53.
+    k = _rounded(num, den, places, wide).cast("decimal(38,0)")
+    return (k / F.lit(10 ** places).cast("decimal(38,0)")).cast("double")
 
 
 def round_half_even(c: Column, places: int) -> Column:
