@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from civicflow.llm.buffers import KeyTable, blocks, padded
 from civicflow.llm.text import documents
 
-LEXICON_WORDS = 100_000
+LEXICON_WORDS = 50_000
 _LONGEST = 24  # bytes of a word that the lexicon may hold
 _LETTER, _NUMBER, _SPACE, _OTHER = 0, 1, 2, 3
 _WHITE = "\t\n\x0b\x0c\r \x85\xa0                　"

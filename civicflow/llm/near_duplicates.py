@@ -34,6 +34,7 @@ from civicflow.llm.text import documents, stored
 SIMILARITY = 75  # percent
 WORDS = 5
 _BUCKET_BITS = 18  # frequencies are counted in this many hash ranges
+_FILTER_BITS = 24  # bits of the map of documents whose sets are compared
 _LOW = np.uint64(64 - _BUCKET_BITS)
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -122,28 +123,32 @@ def _listed(docs: DataFrame, rank: np.ndarray, percent: int) -> DataFrame:
                                 | shingles & np.uint64((1 << int(_LOW)) - 1))
                 first = n + (-percent * n // 100) + 1
                 kinds = (order & np.uint64(3))[:, None] == np.arange(4, dtype=np.uint64)
-                after = kinds.sum(0) - np.cumsum(kinds[:first], 0)
-                parts.append((order[:first].view(np.int64), np.full(first, node), np.full(first, n), after))
+                after = -(-(kinds.sum(0) - np.cumsum(kinds[:first], 0)) // (1 + n // _MOST))
+                after = (after.astype(np.uint64) << np.arange(0, 64, 16, dtype=np.uint64)).sum(1, dtype=np.uint64)
+                parts.append((order[:first].view(np.int64), np.full(first, node), np.full(first, n), after.view(np.int64)))
             if parts:
                 shingle, node, size, after = (np.concatenate(p) for p in zip(*parts))
-                yield pa.record_batch([pa.array(shingle), pa.array(node), pa.array(size.astype(np.int32)),
-                                       *(pa.array(after[:, k].astype(np.int32)) for k in range(4))],
-                                      ["shingle", "node", "size", *_AFTER])
+                yield pa.record_batch([pa.array(shingle), pa.array(node), pa.array(size.astype(np.int32)), pa.array(after)],
+                                      ["shingle", "node", "size", "after"])
 
-    return docs.select("text").mapInArrow(
-        entries, "shingle long, node long, size int, " + ", ".join(f"{c} int" for c in _AFTER))
+    return docs.select("text").mapInArrow(entries, "shingle long, node long, size int, after long")
 
 
-_AFTER = ["after0", "after1", "after2", "after3"]
+_MOST = 65_535  # the four counts of later shingles are 16 bits each, of units that grow with the set
+
+
+def _later(entry: str, k: int) -> Column:
+    count = F.shiftrightunsigned(F.col(f"{entry}after"), 16 * k).bitwiseAND(F.lit(_MOST))
+    return count * (1 + F.floor(F.col(f"{entry}size") / _MOST))
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Length, position and suffix filters at the first shared shingle: the
     sets share it and at most the smaller count of each class after it."""
-    shared = F.lit(1) + sum(F.least(F.col(f"{a}.{c}"), F.col(f"{b}.{c}")) for c in _AFTER)
-    sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
-    return ((100 * F.least(f"{a}.size", f"{b}.size") >= percent * F.greatest(f"{a}.size", f"{b}.size"))
-            & ((100 + percent) * shared.cast("long") >= percent * sizes.cast("long")))
+    shared = F.lit(1) + sum(F.least(_later(f"{a}.", k), _later(f"{b}.", k)) for k in range(4))
+    sizes = F.col(f"{a}.size").cast("long") + F.col(f"{b}.size")
+    return ((100 * F.least(f"{a}.size", f"{b}.size").cast("long") >= percent * F.greatest(f"{a}.size", f"{b}.size").cast("long"))
+            & ((100 + percent) * shared >= percent * sizes))
 
 
 def _pairs(a: str, b: str) -> list[Column]:
@@ -151,24 +156,37 @@ def _pairs(a: str, b: str) -> list[Column]:
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs of nodes whose full sets are similar enough."""
+    """Those of the pairs of nodes whose full sets are similar enough.
+
+    A node's set comes from its first document.  A bit map of fixed size
+    tells tasks which documents to look at; the join on the id is exact."""
     pairs = stored(pairs.distinct(), "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-    texts = docs.select("doc_id", "text").join(wanted.select("doc_id", "node"), "doc_id")
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _FILTER_BITS))
+    words = (wanted.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("bit", F.lit(64)).cast("int"))).alias("bits")).toArrow())
+    bits = np.zeros(1 << _FILTER_BITS - 6, np.int64)
+    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    chosen = docs.sparkSession.sparkContext.broadcast(bits)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [x.view(np.int64) for x in shingle_sets(batch.column(0))]
-            same = [len(x) > 0 and _node(x.view(np.uint64)) == node for x, node in zip(found, batch.column(1).to_pylist())]
-            yield pa.record_batch([batch.column(1), pa.array(found, pa.list_(pa.int64()))],
-                                  ["node", "shingles"]).filter(pa.array(same, pa.bool_()))
-
-    full = stored(texts.select("text", "node").mapInArrow(sets, "node long, shingles array<long>")
-                  .dropDuplicates(["node"]), "shingle-sets")
-    both = (pairs.join(full.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(full.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", F.size(F.array_intersect("x", "y")).cast("long").alias("shared"),
-                    (F.size("x") + F.size("y")).cast("long").alias("sizes")))
+            at = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array(chosen.value[at >> 6] >> (at & 63) & 1 == 1))
+            found = list(shingle_sets(batch.column(1)))
+            yield pa.record_batch([batch.column(0), pa.array([_node(x) if len(x) else None for x in found], pa.int64()),
+                                   pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))], ["doc_id", "node", "shingles"])
+
+    full = stored(docs.filter("doc_id is not null").select("doc_id", "text", bit.alias("bit"))
+                  .mapInArrow(sets, "doc_id long, node long, shingles array<long>"), "shingle-sets")
+
+    def with_sets(rows: DataFrame, side: str, name: str) -> DataFrame:
+        first = wanted.select(F.col("node").alias(side), F.col("doc_id").alias("first"))
+        own = full.select(F.col("doc_id").alias("first"), F.col("node").alias(side), F.col("shingles").alias(name))
+        return rows.join(own.join(first, [side, "first"], "left_semi").drop("first"), side)
+
+    both = with_sets(with_sets(pairs, "a", "x"), "b", "y").select(
+        "a", "b", F.size(F.array_intersect("x", "y")).cast("long").alias("shared"), (F.size("x") + F.size("y")).cast("long").alias("sizes"))
     return stored(both.filter((100 + percent) * F.col("shared") >= percent * F.col("sizes")).select("a", "b"), "near-links")
 
 
@@ -183,17 +201,21 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
 
     entries = _listed(docs, _rarity(described.filter("bucket is not null")), percent)
     same = Window.partitionBy("shingle")
-    lists = (entries.withColumn("hub", F.min(F.struct("size", "node", *_AFTER)).over(same))
+    # The hub is the one with the fewest rarer shingles for its size: among
+    # copies of a text, the one that is most like all others.
+    own = F.round(1 - sum(_later("", k) for k in range(4)) / F.col("size"), 3).alias("own")
+    lists = (entries.withColumn("hub", F.min(F.struct(own, "size", "node", "after")).over(same))
              .withColumn("last", F.max("node").over(same)).withColumn("first", F.min("node").over(same))
-             .filter("first <> last").drop("first", "last"))
+             .withColumn("entries", F.count("*").over(same)).filter("first <> last").drop("first", "last"))
     lists = stored(lists, "shingle-lists")
-    entry = F.struct("node", "size", *_AFTER).alias("x")
+    entry = F.struct("node", "size", "after").alias("x")
     near = (lists.select(entry, "hub").filter("x.node <> hub.node").filter(_may_link("x", "hub", percent))
             .select(*_pairs("x", "hub")))
     links = _links(near, nodes, docs, percent)
 
     joined = connected_components(links)
-    placed = (lists.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # A list of two entries is done; both were compared.
+    placed = (lists.filter("entries > 2").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
               .join(joined.select(F.col("node").alias("h"), F.col("component").alias("hub_component")),
                     F.col("hub.node") == F.col("h"), "left"))
     placed = stored(placed.select("shingle", entry, "component",
