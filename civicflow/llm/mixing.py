@@ -8,8 +8,8 @@ each document: the expected words by domain should match the targets, with
 rates no further from one than needed.  Documents with the same
 probabilities share a rate, so the descent runs over their sums.
 
-The features are words that tell the domains apart, and marks for symbols,
-capitals and length.  A null or blank text has no words and keeps the rate
+The features are words that tell the domains apart, and marks for
+symbols and length.  A null or blank text has no words and keeps the rate
 that its prior probabilities give it.  Labels that are null are not learned
 from; a target for a domain that no label names has no effect.
 """
@@ -30,21 +30,15 @@ LABELLED_DOCS = 20_000  # documents that the classifier learns from, about
 FEATURES = 96  # that it looks at
 GRID = 64  # probabilities are multiples of 1 / GRID
 ROUNDS = 40
+SYMBOLS = "!#$%&*|"
 PULL = 0.01  # weight of the distance of rates from one
 
 
-def features(text: Column) -> Column:
-    """Distinct words of a text in lower case, and its marks."""
-    def of_words(tokens: Column) -> Column:
-        letters = F.length(F.regexp_replace(text, r"[^A-Za-z]+", ""))
-        capitals = F.length(F.regexp_replace(text, r"[^A-Z]+", ""))
-        symbols = F.length(F.regexp_replace(text, r"[^#*$%&|<>!]+", ""))
-        marks = F.array_compact(F.array(
-            F.when(10 * symbols > F.size(tokens), F.lit("<symbols>")),
-            F.when(2 * capitals > letters, F.lit("<capitals>")),
-            F.when(F.size(tokens) < 20, F.lit("<short>"))))
-        return F.concat(F.array_distinct(tokens), marks)
-    return bound(words(F.lower(text)), of_words)
+def features(text: Column, tokens: Column) -> Column:
+    """Words of a text, and its marks; they may repeat."""
+    symbols = sum((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(c), F.lit(""))) for c in SYMBOLS), F.lit(0))
+    return F.concat(tokens, F.array_compact(F.array(
+        F.when(10 * symbols > F.size(tokens), F.lit("<symbols>")), F.when(F.size(tokens) < 20, F.lit("<short>")))))
 
 
 def learn(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCS) -> tuple[list[str], dict[str, list[float]]]:
@@ -57,7 +51,8 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCS) -> tupl
     part = F.pmod(F.xxhash64("doc_id", F.lit("domain")), F.lit(1_000_000)) / 1_000_000
     sample = known.filter(part < most / max(known.count(), 1))
     rows = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-                  .select("domain", features(F.col("text")).alias("features")), "labelled-features")
+                  .select("domain", F.array_distinct(bound(words(F.col("text")), lambda t: features(
+                      F.coalesce("text", F.lit("")), t))).alias("features")), "labelled-features")
     sizes = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().collect()}
     domains = sorted(sizes)
     if not domains:
@@ -78,16 +73,15 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCS) -> tupl
     return domains, odds | {"": base}
 
 
-def memberships(text: Column, odds: dict[str, list[float]]) -> Column:
+def memberships(text: Column, tokens: Column, odds: dict[str, list[float]]) -> Column:
     """Probability of each domain, in the order of the domains."""
-    text = F.coalesce(text, F.lit(""))
     names = [f for f in odds if f]
     vector = {f: F.array(*map(F.lit, odds[f])) for f in odds}
     if not names:
         present = F.array().cast("array<string>")
         table = F.create_map(F.lit(""), vector[""])
     else:
-        present = F.array_intersect(features(text), F.array(*map(F.lit, names)))
+        present = F.array_intersect(features(text, tokens), F.array(*map(F.lit, names)))
         table = F.create_map(*(x for f in names for x in (F.lit(f), vector[f])))
     logs = F.aggregate(present, vector[""], lambda total, f: F.zip_with(total, table[f], lambda a, b: a + b))
     parts = bound(logs, lambda v: F.transform(v, lambda x: F.exp(x - F.array_max(v))))
@@ -102,9 +96,9 @@ def rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGET
     if not domains:
         return docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"),
                            F.create_map().cast("map<string,double>").alias("domains"), F.lit(1.0).alias("rate"))
-    on_grid = F.transform(memberships(F.col("text"), odds), lambda p: F.round(p * GRID).cast("int"))
-    members = stored(docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"),
-                                 on_grid.alias("cell")), "memberships")
+    found = bound(words(F.col("text")), lambda t: F.struct(F.size(t).cast("long").alias("n_words"), F.transform(
+        memberships(F.coalesce("text", F.lit("")), t, odds), lambda p: F.round(p * GRID).cast("int")).alias("cell")))
+    members = stored(docs.select("doc_id", found.alias("_")).select("doc_id", "_.*"), "memberships")
     cells = members.groupBy("cell").agg(F.sum("n_words").alias("n"))
     total = cells.agg(F.sum("n")).first()[0] or 1
     cells = stored(cells.coalesce(1), "membership-cells")
