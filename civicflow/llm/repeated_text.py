@@ -39,23 +39,37 @@ def suffix_array(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     """Order of all suffixes of several texts, and the length of the prefix
     that each shares with the one before it.  No prefix crosses an end."""
     n = len(data)
-    rank = data.astype(np.int64)
-    rank[ends] = 256 + np.arange(len(ends))
-    levels, step = [], 1
-    rank = np.unique(rank, return_inverse=True)[1]
+    code = data.astype(np.int64)
+    code[ends] = 256 + np.arange(len(ends))
+
+    def after(values: np.ndarray, step: int) -> np.ndarray:
+        return np.append(values[step:], np.zeros(min(step, n), values.dtype))
+
+    # Equal codes mean equal strings of 1, 2, 4, ... characters.  A suffix
+    # that is alone with its rank has its place; only the others are sorted on.
+    bits = int(256 + len(ends)).bit_length()
+    pairs = code << bits | after(code, 1)
+    levels, step = [(1, code), (2, pairs)], 4
+    rank, open_ = np.zeros(n, np.int64), np.arange(n)
+    key = pairs << 2 * bits | after(pairs, 2) if bits <= 15 else None
+    if key is None:
+        step, key = 2, pairs
+        levels.pop()
     while True:
-        levels.append((step, rank.astype(np.int32)))
-        second = np.zeros(n, np.int64)
-        second[:n - step] = rank[step:] + 1
-        key = rank * (n + 1) + second
         order = np.argsort(key, kind="stable")
-        ordered = key[order]
-        fresh = np.append(0, np.cumsum(ordered[1:] != ordered[:-1]))
-        rank = np.empty(n, np.int64)
-        rank[order] = fresh
-        step *= 2
-        if fresh[-1] == n - 1 or step >= n:
+        at, key, place = open_[order], key[order], np.arange(len(order))
+        old = rank[at]
+        group = np.maximum.accumulate(np.where(np.append(True, old[1:] != old[:-1]), place, 0))
+        fresh = np.append(True, (key[1:] != key[:-1]))
+        first = np.maximum.accumulate(np.where(fresh, place, 0))
+        rank[at] = old + first - group
+        levels.append((step, rank.astype(np.int32)))
+        open_ = at[~(fresh & np.append(fresh[1:], True))]
+        if not len(open_) or step >= n:
             break
+        key = rank[open_] * (n + 1) + np.where(open_ + step < n, rank[np.minimum(open_ + step, n - 1)] + 1, 0)
+        step *= 2
+    order = np.argsort(rank, kind="stable")
     a, b = order[:-1].copy(), order[1:].copy()
     shared = np.zeros(n, np.int64)
     for step, level in reversed(levels):
