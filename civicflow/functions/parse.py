@@ -14,7 +14,7 @@ from civicflow.functions.text import strip
 
 # ISO local date-time: date, 'T' or a space, time to the second, optional
 # fraction.  Impossible calendar values are rejected by the cast itself.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 INTEGRAL_PATTERN = r"^[+-]?\d+(\.0*)?$"
 

@@ -60,17 +60,3 @@ def round_half_even(c: Column, places: int) -> Column:
     the way ``numpy.round`` does; for values that are not integer ratios."""
     scale = float(10 ** places)
     return F.rint(c * scale) / scale
-
-
-def exact_mean(c: Column, places: int = 12) -> Column:
-    """Mean of a double column that does not depend on summation order.
-
-    Each value is rounded to ``places`` decimals as an integer, the
-    integers are summed exactly, and the mean is rounded half to even at
-    ``places``.  Averaging doubles directly gives last-digit differences
-    between partitionings; this gives one answer, within 10**-places of the
-    exact mean.  An aggregate expression, for use in ``agg``.
-    """
-    scale = float(10 ** places)
-    total = F.sum(F.rint(c * scale).cast("decimal(38,0)"))
-    return _rounded(total, F.count(c), 0, True).cast("double") / scale

@@ -53,10 +53,3 @@ def round_scaled(num: str, den: str, places: int) -> str:
 
 def round_ratio(num: str, den: str, places: int) -> str:
     return f"(CAST({round_scaled(num, den, places)} AS DOUBLE) / {float(10 ** places)})"
-
-
-def exact_mean(x: str, places: int = 12) -> str:
-    """Mean of double ``x`` over values rounded to ``places`` decimals,
-    rounded half to even at ``places``; the same as the Spark operator."""
-    scaled = f"CAST(round_even({x} * {float(10 ** places)}, 0) AS HUGEINT)"
-    return f"(CAST({round_scaled(f'sum({scaled})', f'count({x})', 0)} AS DOUBLE) / {float(10 ** places)})"

@@ -20,7 +20,6 @@ from civicflow.plans import (
     analytics, audits, changes, gold, ingest_audit, pipeline, requests_log, serving, silver,
 )
 from civicflow.plans.serving import NO_FILTER, Filters
-from civicflow.operators.quantiles import median_method_for
 from civicflow.session import apply_job_settings, materialize, run_dir
 from civicflow.sources import lake
 from civicflow.sources.tables import (
@@ -85,17 +84,9 @@ def primary_board(spark: SparkSession, root: str) -> DataFrame:
     return gold.primary_board(silver_rows(spark, root))
 
 
-def _median_method(spark: SparkSession, root: str) -> str:
-    """Median method for the stored Silver of ``root``, by its row count as
-    recorded in its manifest (no extra pass over the data)."""
-    silver_rows(spark, root)
-    return median_method_for(_SILVER_ROWS.get((id(spark), root)))
-
-
 def g1_district_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per district: volume, closed count, mean and median hours, board."""
-    method = _median_method(spark, root)
-    return gold.g1_district_performance(silver_rows(spark, root), median_method=method)
+    return gold.g1_district_performance(silver_rows(spark, root))
 
 
 def g2_complaint_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -105,8 +96,7 @@ def g2_complaint_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def g3_agency_efficiency(spark: SparkSession, root: str) -> DataFrame:
     """Per agency and name: volume, hours and closure rate."""
-    method = _median_method(spark, root)
-    return gold.g3_agency_efficiency(silver_rows(spark, root), median_method=method)
+    return gold.g3_agency_efficiency(silver_rows(spark, root))
 
 
 def g4_temporal_trends(spark: SparkSession, root: str) -> DataFrame:
@@ -405,8 +395,7 @@ def filter_aware_kpi(spark: SparkSession, root: str, filters: Filters = NO_FILTE
 
 def borough_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per borough: volume, closures, closure rate, mean and median hours."""
-    method = _median_method(spark, root)
-    return analytics.borough_performance(silver_rows(spark, root), method)
+    return analytics.borough_performance(silver_rows(spark, root))
 
 
 def channel_resolution_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -1,125 +1,54 @@
-"""Exact medians of integer values per group, at any group size.
+"""Exact medians per group, with bounded memory at any group size.
 
-``F.median`` keeps every distinct value of a group in one task's memory,
-which fails when one group holds a large share of a very large table.  The
-``radix`` method finds the middle ranks digit by digit instead: each pass
-counts values per (group, 16-bit digit) inside the prefix chosen so far and
-picks the digit that holds the target rank with a running sum.  A pass
-touches at most 65,536 digits per group, whatever the data size, and the
-counts shuffle on (group, digit), so a hot group spreads over many tasks.
+Equal values are counted first, so the shuffle is balanced even when one
+group dominates.  Sums over fixed value ranges then find the range that holds
+the middle rank, and only values of that range are ordered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicflow.session import materialize
+RANGE_BITS = 32  # values of one range; of microseconds, a little over an hour
 
-DIGIT_BITS = 16
-_DIGIT_MASK = (1 << DIGIT_BITS) - 1
 
-
-def _aggregate_median(df: DataFrame, group_cols: Sequence[str],
-                      value_col: str, out_col: str) -> DataFrame:
-    # Twice the median is an integer: the sum of the two middle values.
-    return (df.where(F.col(value_col).isNotNull())
-              .groupBy(*group_cols)
-              .agg((F.median(value_col) * 2).cast("long").alias(out_col)))
-
-
-def _radix_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                  out_col: str) -> DataFrame:
-    g = list(group_cols)
-    values = df.where(F.col(value_col).isNotNull()).select(*g, F.col(value_col).cast("long").alias("_v"))
-    # Distinct values with their multiplicity, shuffled on (group, value):
-    # balanced even when one group dominates, and the only full-data shuffle.
-    counts = values.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    stats = counts.groupBy(*g).agg(F.sum("_c").alias("_n"), F.min("_v").alias("_lo"),
-                                   F.max("_v").alias("_hi")).cache()
-    # Offsets make every value non-negative; the widest range sets the number
-    # of digit passes.
-    span = stats.agg(F.max(F.col("_hi") - F.col("_lo")).alias("s")).first()["s"]
-    if span is None:
-        stats.unpersist()
-        return df.sparkSession.createDataFrame(
-            [], stats.select(*g, F.lit(None).cast("long").alias(out_col)).schema)
-    passes = max(1, (int(span).bit_length() + DIGIT_BITS - 1) // DIGIT_BITS)
-    top_shift = DIGIT_BITS * (passes - 1)
-
-    # Two targets per group: the lower and upper middle ranks (0-based).
-    targets = stats.select(
-        *g, "_lo",
-        F.explode(F.array(
-            F.struct(F.lit(0).alias("t"), F.floor((F.col("_n") - 1) / 2).cast("long").alias("r")),
-            F.struct(F.lit(1).alias("t"), F.floor(F.col("_n") / 2).cast("long").alias("r")),
-        )).alias("_target"),
-    ).select(*g, "_lo", F.col("_target.t").alias("_t"), F.col("_target.r").alias("_r"),
-             F.lit(0).cast("long").alias("_prefix"))
-
-    shifted = counts.join(stats.select(*g, "_lo"), g).select(
-        *g, (F.col("_v") - F.col("_lo")).alias("_u"), "_c").cache()
-    held = [shifted]
-    try:
-        for level in range(passes):
-            shift = top_shift - DIGIT_BITS * level
-            above = shift + DIGIT_BITS
-            cand = shifted.join(targets.select(*g, "_t", "_r", "_prefix"), g)
-            if level > 0:
-                cand = cand.where(F.shiftright("_u", above) == F.col("_prefix"))
-            digits = (cand.withColumn("_d", F.shiftright("_u", shift).bitwiseAND(_DIGIT_MASK))
-                          .groupBy(*g, "_t", "_r", "_prefix", "_d")
-                          .agg(F.sum("_c").alias("_dc")))
-            w = Window.partitionBy(*g, "_t").orderBy("_d")
-            ranked = digits.withColumn("_cum", F.sum("_dc").over(w))
-            chosen = ranked.where((F.col("_cum") - F.col("_dc") <= F.col("_r"))
-                                  & (F.col("_r") < F.col("_cum")))
-            # Targets stay small (two rows per group); materialise each pass
-            # so the next one plans against its real size.
-            targets = chosen.select(
-                *g, "_t",
-                (F.col("_r") - (F.col("_cum") - F.col("_dc"))).alias("_r"),
-                (F.shiftleft("_prefix", DIGIT_BITS) + F.col("_d")).alias("_prefix"),
-            ).cache()
-            targets.count()
-            held.append(targets)
-        lows = stats.select(*g, "_lo")
-        picked = (targets.join(lows, g)
-                         .groupBy(*g)
-                         .agg(F.sum(F.col("_prefix") + F.col("_lo")).alias(out_col)))
-        # Checkpoint the per-group result so the cached intermediates can
-        # be released before the caller uses it.
-        return materialize(picked)
-    finally:
-        for frame in held:
-            frame.unpersist()
-        stats.unpersist()
-
-
-# Above this many input rows the Gold medians switch to the radix method.
-RADIX_ABOVE_ROWS = 50_000_000
-
-
-def median_method_for(rows: int | None) -> str:
-    """``radix`` for inputs large enough that one group's distinct values
-    may not fit in a task's memory, else ``aggregate``."""
-    return "radix" if rows is not None and rows > RADIX_ABOVE_ROWS else "aggregate"
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, where null matches null; the keys appear once."""
+    named = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    on = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys))
+    return left.join(named, on, how).drop(*(f"_r_{k}" for k in keys))
 
 
 def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                 out_col: str = "median_x2", method: str = "aggregate") -> DataFrame:
+                 out_col: str = "median_x2") -> DataFrame:
     """Per group, twice the exact median of the non-null integer ``value_col``
     (the sum of the two middle values; an odd count repeats the middle one).
 
     Returning twice the median keeps the result an exact integer, so the
-    caller can divide and round it exactly.  ``method`` is ``aggregate``
-    (``F.median``; fast while each group's distinct values fit in a task) or
-    ``radix`` (bounded memory per task at any group size).
+    caller can divide and round it exactly.  Groups without a value are
+    absent.
     """
-    if method == "aggregate":
-        return _aggregate_median(df, group_cols, value_col, out_col)
-    if method == "radix":
-        return _radix_median(df, group_cols, value_col, out_col)
-    raise ValueError(f"unknown median method: {method}")
+    g = list(group_cols)
+    counts = (df.where(F.col(value_col).isNotNull())
+              .select(*g, F.col(value_col).cast("long").alias("_v"))
+              .groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_range", F.shiftright("_v", RANGE_BITS)))
+    group = Window.partitionBy(*g)
+    ranges = (counts.groupBy(*g, "_range").agg(F.sum("_c").alias("_n"))
+              .withColumn("_all", F.sum("_n").over(group))
+              .withColumn("_before", F.sum("_n").over(group.orderBy("_range")) - F.col("_n")))
+    low, high = F.floor((F.col("_all") - 1) / 2), F.floor(F.col("_all") / 2)
+
+    def holds(rank, size):
+        return (F.col("_before") <= rank) & (rank < F.col("_before") + size)
+
+    middle = ranges.where(holds(low, F.col("_n")) | holds(high, F.col("_n"))).drop("_n")
+    inside = Window.partitionBy(*g, "_range").orderBy("_v")
+    ordered = (join_null_safe(counts, middle, [*g, "_range"])
+               .withColumn("_before", F.col("_before") + F.sum("_c").over(inside) - F.col("_c")))
+    hits = holds(low, F.col("_c")).cast("long") + holds(high, F.col("_c")).cast("long")
+    return ordered.groupBy(*g).agg(F.sum(F.col("_v") * hits).alias(out_col))

@@ -110,15 +110,15 @@ def approx_daily_distinct_keys(silver: DataFrame, rsd: float = 0.01) -> DataFram
                       (F.lit(1.0) - est / F.col("rows")).alias("duplicate_share_est"))
 
 
-def borough_performance(silver: DataFrame, median_method: str = "aggregate") -> DataFrame:
+def borough_performance(silver: DataFrame) -> DataFrame:
     """Per cleaned borough ('UNSPECIFIED' included): volume, closed count,
     closure rate, and mean and median resolution hours."""
-    from civicflow.plans.gold import _median_agg, _with_median_hours
+    from civicflow.plans.gold import _with_median_hours
     agg = silver.groupBy("borough").agg(
         F.count(F.lit(1)).alias("total_volume"),
         F.count_if(F.col("is_closed")).alias("closed_volume"),
-        *hours_sum_aggs(), *_median_agg(median_method))
-    agg = _with_median_hours(agg, silver, ["borough"], median_method)
+        *hours_sum_aggs())
+    agg = _with_median_hours(agg, silver, ["borough"])
     return agg.select("borough", F.col("total_volume").cast("long"),
                       F.col("closed_volume").cast("long"), closure_rate().alias("closure_rate"),
                       mean_hours().alias("avg_resolution_hours"), "median_resolution_hours")
@@ -141,7 +141,7 @@ def overdue_open_requests(silver: DataFrame, as_of=S.LANDING_AS_OF) -> DataFrame
     return silver.where(F.col("is_overdue")).select(
         "unique_key", "agency", "complaint_type", "council_district", "status",
         "created_date", "due_date",
-        round_ratio(late, F.lit(MICROS_PER_HOUR), 2).alias("hours_overdue"))
+        round_ratio(late, F.lit(MICROS_PER_HOUR), 2, wide=True).alias("hours_overdue"))
 
 
 def stale_open_requests(silver: DataFrame, as_of=S.LANDING_AS_OF,

@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 
 from civicflow import schema as S
 from civicflow.functions import parse_iso_timestamp
-from civicflow.operators.quantiles import median_method_for
 from civicflow.plans import gold as G
 from civicflow.plans import silver as SV
 from civicflow.sources import lake
@@ -227,15 +226,14 @@ def check_silver(silver: DataFrame, manifest: Mapping) -> DataFrame:
 # ----------------------------------------------------------------- Gold
 
 def refresh_gold(spark: SparkSession, silver: DataFrame, gold_root: str,
-                 as_of=S.LANDING_AS_OF, median_method: str = "auto",
+                 as_of=S.LANDING_AS_OF,
                  parallel: int = 11) -> dict:
     """Build all eleven Gold tables from one Silver read and replace each
     stored table (files sorted on the table's stored order), then write the
     Gold manifest after all of them.
 
     Silver is persisted once and the primary-board helper is computed once
-    and shared by the four tables that use it.  ``median_method="auto"``
-    picks the bounded-memory radix medians for very large Silver tables.
+    and shared by the four tables that use it.
     The eleven writes are
     independent jobs, submitted together so the scheduler runs them side by
     side; row counts are observed during each write.
@@ -244,8 +242,6 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, gold_root: str,
     boards = G.primary_board(cached).cache()
 
     silver_rows = cached.count()
-    if median_method == "auto":
-        median_method = median_method_for(silver_rows)
 
     def build_one(item):
         name, build = item
@@ -263,7 +259,7 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, gold_root: str,
 
     try:
         boards.count()
-        builders = list(G.gold_builders(as_of, boards, median_method).items())
+        builders = list(G.gold_builders(as_of, boards).items())
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             tables = dict(pool.map(build_one, builders))
     finally:

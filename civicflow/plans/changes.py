@@ -248,7 +248,7 @@ def agency_daily_backlog(pages: DataFrame, changes: DataFrame,
                               landed_at)
     known = F.col("_version_fetched_at") - F.expr("INTERVAL 1 MICROSECOND")
     start = F.greatest(known.cast("date"), F.lit(first_day))
-    days = versions.select(
+    days = versions.where(start <= F.lit(last_day)).select(
         "unique_key", *[F.col(c) for c in _PAYLOAD],
         F.explode(F.sequence(start, F.lit(last_day))).alias("day"))
     best = F.max(F.struct(*version_order(), F.col("agency").alias("pa"),

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from civicflow import schema as S
 from civicflow.functions import (
-    exact_mean, micros_between, right_closed_bins, round_ratio, round_ratio_scaled,
+    micros_between, right_closed_bins, round_ratio, round_ratio_scaled,
     whole_days_between,
 )
 from civicflow.functions.timecalc import MICROS_PER_HOUR, as_ntz
 from civicflow.operators import top_k_with_ties, top_value_per_group
-from civicflow.operators.quantiles import exact_median
+from civicflow.operators.quantiles import exact_median, join_null_safe
 
 def _district() -> Column:
     return F.col("council_district")
@@ -50,27 +50,14 @@ def closure_rate(closed: str = "closed_volume", total: str = "total_volume") ->
     return round_ratio(F.col(closed), F.col(total), 4)
 
 
-def _with_median_hours(agg: DataFrame, silver: DataFrame, keys: list[str],
-                       method: str) -> DataFrame:
+def _with_median_hours(agg: DataFrame, silver: DataFrame, keys: list[str]) -> DataFrame:
     """Attach the rounded exact median resolution hours per group."""
-    if method == "aggregate":
-        return agg.withColumn(
-            "median_resolution_hours",
-            round_ratio(F.col("_mx2"), F.lit(2 * MICROS_PER_HOUR), 2, wide=True))
-    med = exact_median(silver.select(*keys, resolution_micros().alias("_m")),
-                       keys, "_m", "_mx2", method=method)
-    out = agg.join(med, keys, "left")
-    return out.withColumn(
+    med = exact_median(silver.select(*keys, resolution_micros().alias("_m")), keys, "_m", "_mx2")
+    return join_null_safe(agg, med, keys, "left").withColumn(
         "median_resolution_hours",
         round_ratio(F.col("_mx2"), F.lit(2 * MICROS_PER_HOUR), 2, wide=True))
 
 
-def _median_agg(method: str) -> list[Column]:
-    if method == "aggregate":
-        return [(F.median(resolution_micros()) * 2).cast("long").alias("_mx2")]
-    return []
-
-
 def primary_board(silver: DataFrame) -> DataFrame:
     """Most frequent non-null community board per non-null district; ties go
     to the smallest board in binary order.  Districts whose boards are all
@@ -85,8 +72,7 @@ def _label_with_board(df: DataFrame, boards: DataFrame) -> DataFrame:
     return df.join(boards, "council_district", "left")
 
 
-def g1_district_performance(silver: DataFrame, boards: DataFrame | None = None,
-                            median_method: str = "aggregate") -> DataFrame:
+def g1_district_performance(silver: DataFrame, boards: DataFrame | None = None) -> DataFrame:
     """Volume, closed count, and mean and median resolution hours per
     non-null district (whatever the status), with its primary board."""
     boards = primary_board(silver) if boards is None else boards
@@ -94,8 +80,8 @@ def g1_district_performance(silver: DataFrame, boards: DataFrame | None = None,
     agg = rows.groupBy("council_district").agg(
         F.count(F.lit(1)).alias("total_volume"),
         F.count_if(F.col("is_closed")).alias("closed_volume"),
-        *hours_sum_aggs(), *_median_agg(median_method))
-    agg = _with_median_hours(agg, rows, ["council_district"], median_method)
+        *hours_sum_aggs())
+    agg = _with_median_hours(agg, rows, ["council_district"])
     out = agg.withColumn("avg_resolution_hours", mean_hours())
     return _label_with_board(out, boards).select(*S.GOLD_COLUMNS["g1_district_performance"])
 
@@ -113,15 +99,15 @@ def g2_complaint_distribution(silver: DataFrame) -> DataFrame:
                   .select(*S.GOLD_COLUMNS["g2_complaint_distribution"]))
 
 
-def g3_agency_efficiency(silver: DataFrame, median_method: str = "aggregate") -> DataFrame:
+def g3_agency_efficiency(silver: DataFrame) -> DataFrame:
     """Volume, closed count, mean and median hours and closure rate per
     (agency, agency_name) pair."""
     keys = ["agency", "agency_name"]
     agg = silver.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_volume"),
         F.count_if(F.col("is_closed")).alias("closed_volume"),
-        *hours_sum_aggs(), *_median_agg(median_method))
-    agg = _with_median_hours(agg, silver, keys, median_method)
+        *hours_sum_aggs())
+    agg = _with_median_hours(agg, silver, keys)
     out = agg.withColumns({"avg_resolution_hours": mean_hours(),
                            "closure_rate": closure_rate()})
     return out.select(*S.GOLD_COLUMNS["g3_agency_efficiency"])
@@ -234,14 +220,14 @@ def g11_geo_density(silver: DataFrame, boards: DataFrame | None = None) -> DataF
     """Per district: centroid, volume, mean hours and closure rate of the
     located rows (district and both coordinates), plus the most frequent
     complaint type over all the district's rows and its primary board.
-    The centroid is an order-independent mean, exact to 1e-12 degrees."""
+    The centroid is the plain mean of the coordinates."""
     boards = primary_board(silver) if boards is None else boards
     rows = silver.where(_district().isNotNull())
     located = rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     agg = located.groupBy("council_district").agg(
         F.count(F.lit(1)).alias("total_volume"),
-        exact_mean(F.col("latitude")).alias("avg_latitude"),
-        exact_mean(F.col("longitude")).alias("avg_longitude"),
+        F.avg("latitude").alias("avg_latitude"),
+        F.avg("longitude").alias("avg_longitude"),
         *hours_sum_aggs(),
         F.count_if(F.col("is_closed")).alias("closed_volume"))
     agg = agg.withColumns({"avg_resolution_hours": mean_hours(),
@@ -254,14 +240,13 @@ def g11_geo_density(silver: DataFrame, boards: DataFrame | None = None) -> DataF
 
 
 def gold_builders(as_of: dt.datetime | str = S.LANDING_AS_OF,
-                  boards: DataFrame | None = None,
-                  median_method: str = "aggregate") -> dict[str, Callable[[DataFrame], DataFrame]]:
+                  boards: DataFrame | None = None) -> dict[str, Callable[[DataFrame], DataFrame]]:
     """Name -> builder for all eleven Gold tables, in stored order.  Pass a
     precomputed ``boards`` table to share it among the four that use it."""
     return {
-        "g1_district_performance": lambda s: g1_district_performance(s, boards, median_method),
+        "g1_district_performance": lambda s: g1_district_performance(s, boards),
         "g2_complaint_distribution": g2_complaint_distribution,
-        "g3_agency_efficiency": lambda s: g3_agency_efficiency(s, median_method),
+        "g3_agency_efficiency": lambda s: g3_agency_efficiency(s),
         "g4_temporal_trends": g4_temporal_trends,
         "g5_bottleneck_analysis": lambda s: g5_bottleneck_analysis(s, boards),
         "g6_sla_compliance": g6_sla_compliance,
@@ -401,8 +386,8 @@ SELECT CASE WHEN age <= -1 THEN 'nan' WHEN age <= 1 THEN '<1d' WHEN age <= 7 THE
        AS age_bucket, CAST(count(*) AS BIGINT) AS volume
 FROM a GROUP BY ALL"""
     out["g11_geo_density"] = f"""{W}{boards}, g AS (
-  SELECT council_district, count(*) AS total_volume, {Q.exact_mean('latitude')} AS avg_latitude,
-         {Q.exact_mean('longitude')} AS avg_longitude, sum(res_micros) AS hs, count(res_micros) AS hc,
+  SELECT council_district, count(*) AS total_volume, avg(latitude) AS avg_latitude,
+         avg(longitude) AS avg_longitude, sum(res_micros) AS hs, count(res_micros) AS hc,
          count_if(is_closed) AS closed_volume
   FROM silver WHERE council_district IS NOT NULL AND latitude IS NOT NULL
                 AND longitude IS NOT NULL GROUP BY ALL

@@ -25,8 +25,9 @@ INTEGER_PATTERN = r"^[+-]?\d+$"
 
 
 def _decode(c: Column) -> Column:
-    """Form decoding: '+' is a space and %XX are UTF-8 bytes; a malformed
-    escape leaves the text as it is."""
+    """Form decoding: '+' is a space and %XX are UTF-8 bytes; any other '%'
+    stands for itself."""
+    c = F.regexp_replace(c, "%(?![0-9A-Fa-f]{2})", "%25")
     return F.coalesce(F.try_url_decode(c), F.regexp_replace(c, r"\+", " "))
 
 

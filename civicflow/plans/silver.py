@@ -146,7 +146,8 @@ def cutoff_filter(raw: DataFrame, cutoff: dt.datetime | str = S.CUTOFF) -> DataF
     source query applies; on a Parquet landing it is pushed to the scan as
     far as text statistics allow."""
     created = parse_iso_timestamp(F.col("created_date"))
-    return raw.where(created >= as_ntz(cutoff))
+    # The dates sort as text, so a plain bound on the day can reach the scan.
+    return raw.where((F.col("created_date") >= str(cutoff)[:10]) & (created >= as_ntz(cutoff)))
 
 
 def _silver_sql(source: str = "request_pages", as_of: str = "2026-05-10 00:00:00",

@@ -121,10 +121,12 @@ class PagedRequestReader(DataSourceReader):
                 if isinstance(f, GreaterThan):
                     yield f
             elif isinstance(f, (LessThan, LessThanOrEqual)):
-                if isinstance(f, LessThan):
+                # The window ends on a whole millisecond, the source's unit.
+                rest = bound.microsecond % 1000
+                if isinstance(f, LessThan) and not rest:
                     self.end = min(self.end, bound)
                 else:
-                    self.end = min(self.end, bound + dt.timedelta(microseconds=1))
+                    self.end = min(self.end, bound + dt.timedelta(microseconds=1000 - rest))
                     yield f
             else:
                 yield f

@@ -111,12 +111,6 @@ def test_g1(silver_df):
         (1, 4, 3, 64.33, 24.0, "B1"), (2, 2, 1, None, None, "B2"), (3, 1, 0, None, None, None)]
 
 
-def test_g1_radix_median_matches(silver_df):
-    cols = S.GOLD_COLUMNS["g1_district_performance"]
-    assert (collect(gold.g1_district_performance(silver_df, median_method="radix"), cols)
-            == collect(gold.g1_district_performance(silver_df), cols))
-
-
 def test_g2(silver_df):
     cols = S.GOLD_COLUMNS["g2_complaint_distribution"]
     got = {r[0]: r[1:] for r in collect(gold.g2_complaint_distribution(silver_df), cols)}
@@ -182,3 +176,11 @@ def test_kpi_tiles(silver_df):
     assert tuple(serving.kpi(g1, serving.Filters.of(districts=[99])).first()) == (0, 0.0, 0.0)
     g10 = gold.g10_open_backlog_aging(silver_df, AS_OF)
     assert serving.kpi_aging_open(g10).first()[0] == 1
+
+
+def test_stray_percent_signs_and_newlines(spark):
+    from civicflow.functions import parse_iso_timestamp
+    from civicflow.plans.requests_log import _decode
+    df = spark.createDataFrame([("Noise%20-%20100%", "2026-04-02T00:00:00\n"), ("a+%C3%A9", "2026-04-02T00:00:00")], "q string, t string")
+    got = df.select(_decode(df["q"]).alias("q"), parse_iso_timestamp(df["t"]).isNull().alias("bad")).collect()
+    assert [tuple(r) for r in got] == [("Noise - 100%", True), ("a é", False)]

@@ -54,12 +54,12 @@ def test_radix_median_matches_aggregate(spark):
     rows += [("c", 42), ("d", None), ("d", 3), ("d", 4)]
     df = spark.createDataFrame(rows, "g string, v long")
     from civicflow.operators.quantiles import exact_median
-    agg = rows_of(exact_median(df, ["g"], "v", method="aggregate"))
-    radix = rows_of(exact_median(df, ["g"], "v", method="radix"))
-    assert agg == radix
+    rows += [(None, 7), (None, 8)]
+    df = df.union(spark.createDataFrame(rows[-2:], df.schema))
+    found = rows_of(exact_median(df, ["g"], "v"))
     expected = {}
-    for g in "abcd":
+    for g in (*"abcd", None):
         vals = sorted(v for k, v in rows if k == g and v is not None)
         n = len(vals)
         expected[g] = vals[(n - 1) // 2] + vals[n // 2]
-    assert dict(radix) == expected
+    assert dict(found) == expected
