@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm.quality_rules import bound
-from civicflow.llm.text import documents
+from civicflow.llm.text import documents, stored
 
 UNKNOWN, NONE = "unknown", "none"
 MIN_PROBABILITY = 0.5
@@ -85,6 +85,8 @@ def train(docs: DataFrame, statements: dict[str, tuple[str, ...]] = STATEMENTS)
              .filter(F.size(F.array_intersect(tokens(F.col("paragraph")), F.array(*map(F.lit, TELLING)))) < 2)
              .select(F.lit(NONE).alias("family"), "paragraph", F.lit(0.05).alias("weight")))
     seen = known.unionByName(plain).withColumn("grams", n_grams(tokens(F.col("paragraph"))))
+    # A bounded sample in one part: each step of the fit is one small task and does not read the corpus again.
+    seen = stored(seen.repartition(1), "licence-examples")
     return Pipeline(stages=[
         StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc"),
         CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=2, vocabSize=4096),
