@@ -21,7 +21,7 @@ from civicflow.plans import (
 )
 from civicflow.plans.serving import NO_FILTER, Filters
 from civicflow.session import apply_job_settings, materialize, run_dir
-from civicflow.sources import lake
+from civicflow.sources import bronze, lake, parts
 from civicflow.sources.tables import (
     DASHBOARD_REQUESTS, FETCH_ATTEMPTS, REQUEST_CHANGES, REQUEST_PAGES, lake_dir, read_table,
     table_path,
@@ -36,7 +36,16 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
 
 _SILVER_LOCK = threading.Lock()
 _POINTER = "_current.json"
-_SILVER_ROWS: dict = {}
+
+
+def _silver_base(spark: SparkSession, root: str, as_of=S.LANDING_AS_OF) -> str:
+    tag = str(as_of).replace(" ", "T").replace(":", "")
+    return os.path.join(lake_dir(spark, root), f"silver-{tag}")
+
+
+def _stored_silver(spark: SparkSession, root: str) -> str:
+    """Path of the stored Silver that ``silver_rows`` built last."""
+    return json.loads(lake.read_text(spark, os.path.join(_silver_base(spark, root), _POINTER)))["path"]
 
 
 def silver_rows(spark: SparkSession, root: str, as_of=S.LANDING_AS_OF) -> DataFrame:
@@ -53,8 +62,7 @@ def silver_rows(spark: SparkSession, root: str, as_of=S.LANDING_AS_OF) -> DataFr
     """
     apply_job_settings(spark)
     source = table_path(root, REQUEST_PAGES)
-    tag = str(as_of).replace(" ", "T").replace(":", "")
-    base = os.path.join(lake_dir(spark, root), f"silver-{tag}")
+    base = _silver_base(spark, root, as_of)
     pointer = os.path.join(base, _POINTER)
     with _SILVER_LOCK:
         stamp = lake.fingerprint(spark, source)
@@ -62,12 +70,9 @@ def silver_rows(spark: SparkSession, root: str, as_of=S.LANDING_AS_OF) -> DataFr
         if current.get("source_fingerprint") != stamp:
             folder = os.path.join(base, uuid.uuid4().hex[:12])
             audits.refresh_silver(spark, _pages(spark, root), folder, as_of,
-                                  extra={"source_fingerprint": stamp}, source_path=source)
-            record = audits.read_silver_manifest(spark, folder)
-            current = {"source_fingerprint": stamp, "path": folder,
-                       "rows": record["output_record_count"]}
+                                  extra={"source_fingerprint": stamp})
+            current = {"source_fingerprint": stamp, "path": folder}
             lake.write_text(spark, pointer, json.dumps(current))
-        _SILVER_ROWS[(id(spark), root)] = current.get("rows")
     return lake.read_silver(spark, current["path"])
 
 
@@ -258,8 +263,7 @@ def _refreshed_silver(spark: SparkSession, root: str, name: str):
     folder = run_dir(spark, name)
     silver_path = os.path.join(folder, "silver")
     record = audits.refresh_silver(spark, _pages(spark, root), silver_path,
-                                   quarantine_path=os.path.join(folder, "quarantine"),
-                                   source_path=table_path(root, REQUEST_PAGES))
+                                   quarantine_path=os.path.join(folder, "quarantine"))
     return folder, lake.read_silver(spark, silver_path), record
 
 
@@ -298,8 +302,11 @@ def cutoff_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Audit record of the landing: records, pages, page list, settings."""
-    return audits.bronze_manifest(_pages(spark, root))
+    """Land the pages, write the manifest beside them and return it as read
+    back: records, pages, page list, settings."""
+    folder = run_dir(spark, "bronze_manifest")
+    bronze.land_records(spark, _pages(spark, root), folder)
+    return audits.bronze_manifest(spark, folder)
 
 
 def check_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -423,19 +430,20 @@ def _changes(spark: SparkSession, root: str) -> DataFrame:
 REQUEST_STATE_AT = "2026-05-13 12:00:00"
 
 
-def _silver_copy(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
-    """A new run folder holding a copy of the stored Silver for ``root``, to
-    be changed in place."""
+def _silver_branch(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """A new run folder with a Silver table that starts as the stored one for
+    ``root`` and can change without it."""
+    silver_rows(spark, root)
     folder = run_dir(spark, name)
     path = os.path.join(folder, "silver")
-    lake.write_silver(silver_rows(spark, root), path)
+    parts.branch(spark, _stored_silver(spark, root), path)
     return folder, path
 
 
 def silver_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the change feed into a copy of Silver in place (rewriting only
-    the affected days) and return the merged table."""
-    _, path = _silver_copy(spark, root, "silver_upsert")
+    """Merge the change feed into a branch of the stored Silver, writing only
+    the affected days, and return the merged table."""
+    _, path = _silver_branch(spark, root, "silver_upsert")
     changes.upsert_silver(spark, path, _changes(spark, root), changes.FEED_AS_OF)
     return lake.read_silver(spark, path)
 
@@ -501,13 +509,10 @@ def batch_serving_requests(spark: SparkSession, root: str) -> DataFrame:
 def _run_change_merge(spark: SparkSession, root: str, name: str) -> dict[str, str]:
     folder = run_dir(spark, name)
     paths = state_merge.state_paths(folder)
-    silver_df = silver_rows(spark, root)
-    buckets = state_merge.buckets_for(_SILVER_ROWS.get((id(spark), root)))
-    state_merge.init_state_from_silver(silver_df, paths["state"], paths["counts"],
-                                       buckets=buckets)
+    state_merge.init_state_from_silver(silver_rows(spark, root), paths["state"], paths["counts"])
     query = state_merge.start_change_merge(
         spark, table_path(root, REQUEST_CHANGES), paths["state"], paths["counts"],
-        paths["checkpoint"], buckets=buckets)
+        paths["checkpoint"])
     query.awaitTermination()
     return paths
 
@@ -598,7 +603,7 @@ def incremental_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Build Silver and Gold from the landing, merge the change feed into
     Silver, then refresh Gold by recomputing only the groups the changed
     rows touch; one row per table with the groups recomputed."""
-    folder, silver_path = _silver_copy(spark, root, "incremental_gold_refresh")
+    folder, silver_path = _silver_branch(spark, root, "incremental_gold_refresh")
     gold_root = os.path.join(folder, "gold")
     audits.refresh_gold(spark, lake.read_silver(spark, silver_path), gold_root, changes.FEED_AS_OF)
     delta = os.path.join(folder, "delta")

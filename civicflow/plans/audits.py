@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,8 +22,7 @@ from civicflow import schema as S
 from civicflow.functions import parse_iso_timestamp
 from civicflow.plans import gold as G
 from civicflow.plans import silver as SV
-from civicflow.sources import lake
-from civicflow.sources.tables import spread_small_input
+from civicflow.sources import lake, parts
 
 BRONZE_MANIFEST_SCHEMA = T.StructType([
     T.StructField("total_records", T.LongType()),
@@ -65,21 +64,12 @@ def _as_of_text(as_of) -> str:
 
 # --------------------------------------------------------------- Bronze
 
-def bronze_manifest(raw: DataFrame, dataset_id: str | None = None,
-                    page_size: int = S.PAGE_SIZE, cutoff: dt.datetime = S.CUTOFF) -> DataFrame:
-    """Audit record of a landing: record total, page count, sorted page list
-    and the scan settings.  Pages are counted per file first, so the single
-    final row only gathers one entry per page."""
-    per_page = raw.groupBy("source_page").agg(F.count(F.lit(1)).alias("n"))
-    agg = per_page.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_records"),
-        F.count("source_page").cast("long").alias("total_pages"),
-        F.array_sort(F.collect_list("source_page")).alias("page_files"))
-    return agg.select(
-        "total_records", "total_pages", "page_files",
-        F.lit(page_size).cast("int").alias("page_size"),
-        F.lit(cutoff.isoformat()).alias("cutoff_date"),
-        F.lit(dataset_id).cast("string").alias("dataset_id"))
+def bronze_manifest(spark: SparkSession, bronze_path: str, dataset_id: str | None = None,
+                    page_size: int = S.PAGE_SIZE) -> DataFrame:
+    """The manifest stored beside landed pages as one row: record total,
+    page count, sorted page list and the scan settings."""
+    record = lake.read_manifest(spark, bronze_path)
+    return lake.lit_row(spark, {"page_size": page_size, "dataset_id": dataset_id} | record, BRONZE_MANIFEST_SCHEMA)
 
 
 def check_bronze(raw: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -132,32 +122,31 @@ def silver_counts(raw: DataFrame, as_of=S.LANDING_AS_OF) -> DataFrame:
         F.lit(None).cast("double").alias("total_size_mb"))
 
 
+def silver_counts() -> list[Column]:
+    """Counts of Silver rows that its manifest holds, as aggregates."""
+    return [F.count(F.lit(1)).alias("rows_out"),
+            F.count_if(F.col("is_data_quality_issue")).alias("flagged"),
+            F.count_if(F.col("is_closed")).alias("closed"),
+            F.count_if(F.col("is_overdue")).alias("overdue")]
+
+
 def refresh_silver(spark: SparkSession, raw: DataFrame, silver_path: str,
                    as_of=S.LANDING_AS_OF, quarantine_path: str | None = None,
-                   extra: Mapping | None = None, source_path: str | None = None) -> dict:
+                   extra: Mapping | None = None) -> dict:
     """Clean ``raw`` into Silver at ``silver_path``, replacing it, then write
     the manifest beside it.  Counts are observed during the write, so the
     raw rows are read once; the rows dropped can be written beside Silver.
-    With ``source_path`` (where ``raw`` was read from), a small input is
-    spread over the cores after the cheap critical-field probes.  Returns
-    the manifest record."""
+    Data and manifest take effect together.  Returns the manifest record."""
     SV.require_critical_fields(raw)
-    if source_path:
-        raw = spread_small_input(raw, source_path)
     seen_in = Observation("bronze_rows")
     seen_out = Observation("silver_rows")
     observed_raw = raw.observe(seen_in, F.count(F.lit(1)).alias("rows_in"))
-    silver = SV.clean_requests(observed_raw, as_of).observe(
-        seen_out,
-        F.count(F.lit(1)).alias("rows_out"),
-        F.count_if(F.col("is_data_quality_issue")).alias("flagged"),
-        F.count_if(F.col("is_closed")).alias("closed"),
-        F.count_if(F.col("is_overdue")).alias("overdue"))
-    lake.write_silver(silver, silver_path)
+    # Counted after the shuffle by day, so that a repeated map task counts once.
+    silver = lake.by_day(SV.clean_requests(observed_raw, as_of)).observe(seen_out, *silver_counts())
+    days = parts.write(silver, silver_path, S.PARTITION_COLUMN, maxRecordsPerFile=1_000_000)
     if quarantine_path:
         lake.write_quarantine(SV.quarantine_rows(raw), quarantine_path)
     m_in, m_out = seen_in.get, seen_out.get
-    days = lake.partition_values(spark, silver_path, S.PARTITION_COLUMN)
     record = {
         "layer": "silver",
         "schema_version": 1,
@@ -172,11 +161,11 @@ def refresh_silver(spark: SparkSession, raw: DataFrame, silver_path: str,
         "rows_closed": int(m_out.get("closed", 0)),
         "rows_overdue_open": int(m_out.get("overdue", 0)),
         "as_of": _as_of_text(as_of),
-        "total_size_mb": round(lake.size_bytes(spark, silver_path) / 1e6, 2),
+        "total_size_mb": round(sum(lake.size_bytes(spark, os.path.join(silver_path, d)) for d in days.values()) / 1e6, 2),
         "run_timestamp_utc": dt.datetime.now(dt.timezone.utc).isoformat(),
         **(extra or {}),
     }
-    lake.write_manifest(spark, silver_path, record)
+    parts.commit(spark, silver_path, {"root": silver_path, "parts": days, "record": record})
     return record
 
 
@@ -291,11 +280,11 @@ def gold_manifest(tables: Mapping[str, DataFrame], silver: DataFrame) -> DataFra
     """Rows and columns per Gold table, computed from the tables themselves
     (one job: a union of eleven small counts)."""
     silver_rows = silver.count()
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+    counted = [df.agg(F.count(F.lit(1)).alias("row_count"))
                .select(F.lit(name).alias("table_name"), F.col("row_count").cast("long"),
                        F.lit(len(df.columns)).cast("int").alias("column_count"))
              for name, df in tables.items()]
-    counts = reduce(DataFrame.unionByName, parts)
+    counts = reduce(DataFrame.unionByName, counted)
     return counts.select(
         "table_name", "row_count", "column_count",
         F.lit(silver_rows).cast("long").alias("source_silver_record_count"),

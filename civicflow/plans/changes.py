@@ -11,7 +11,6 @@ or out of order can never move a key back to an older state.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,9 +20,10 @@ from pyspark.sql import types as T
 from civicflow import schema as S
 from civicflow.functions import floor_div, micros_between
 from civicflow.functions.timecalc import as_ntz
+from civicflow.plans import audits
 from civicflow.plans import silver as SV
 from civicflow.session import materialize
-from civicflow.sources import lake
+from civicflow.sources import lake, parts
 
 FEED_AS_OF = dt.datetime(2026, 5, 17)
 
@@ -37,7 +37,6 @@ STATE_SCHEMA = T.StructType(
     + [T.StructField("_version_source", T.IntegerType()),
        T.StructField("_version_fetched_at", T.TimestampNTZType()),
        T.StructField("_version_change_id", T.LongType())])
-UPSERT_MANIFEST = "_upsert.json"
 _EPOCH = dt.datetime(1, 1, 1)
 
 
@@ -118,88 +117,78 @@ def merge_changes(pages: DataFrame, changes: DataFrame, as_of=FEED_AS_OF) -> Dat
     return newest_per_key(versions, as_of).select(*S.SILVER_COLUMNS)
 
 
-def read_state(spark: SparkSession, silver_path: str) -> DataFrame:
+def read_state(spark: SparkSession, silver_path: str, days=None) -> DataFrame:
     """Silver with version lineage; rows written before any merge read as
     page versions."""
-    return spark.read.schema(STATE_SCHEMA).parquet(silver_path)
+    return parts.read(spark, silver_path, STATE_SCHEMA, days)
 
 
-def _read_upsert_manifest(spark: SparkSession, silver_path: str) -> dict:
-    path = os.path.join(silver_path, UPSERT_MANIFEST)
-    if not lake.exists(spark, path):
-        return {}
-    return json.loads(lake.read_text(spark, path))
+_COUNTED = {"rows_out": "output_record_count", "flagged": "rows_flagged_data_quality_issue",
+            "closed": "rows_closed", "overdue": "rows_overdue_open"}
+
+
+def _silver_totals(rows: DataFrame) -> dict[str, int]:
+    found = rows.agg(*audits.silver_counts()).first()
+    return {field: found[name] for name, field in _COUNTED.items()}
 
 
 def upsert_silver(spark: SparkSession, silver_path: str, changes: DataFrame,
                   as_of=FEED_AS_OF, previous_as_of=S.LANDING_AS_OF,
                   delta_path: str | None = None) -> dict:
-    """Merge ``changes`` into the Silver table at ``silver_path`` in place.
-
-    Only changes past the recorded feed position are read.  Affected keys
-    are those with a new version plus any key still held twice; only the
-    day partitions that gain, lose or change rows are rewritten (dynamic
-    partition overwrite), including days whose overdue flags move because
-    the clock moved from the previous ``as_of``.  The rows to write are
-    checkpointed first, since a write must not read the folder it replaces.
-    The feed position is recorded after the data, so a rerun after a
-    failure repeats the merge, which is idempotent.  With ``delta_path``,
-    the old and new content of the rewritten days are kept there
-    (``before``, ``after``) for incremental downstream refreshes.  Returns
-    the record.
+    """Merge ``changes`` into the Silver table at ``silver_path``.
+
+    Only changes past the recorded feed position are read.  The days to
+    write are those that gain, lose or change a row, and those whose overdue
+    flags move because the clock moved from the previous ``as_of``; a change
+    that is older than the held version writes nothing.  Their new content,
+    the manifest's counts and the feed position take effect together, so a
+    merge that stops before that leaves the table as it was, and a rerun
+    repeats it.  Keys held twice are looked for on the first merge only; it
+    leaves each key once.  With ``delta_path``, the old and new content of
+    the rewritten days are kept there (``before``, ``after``) for
+    incremental downstream refreshes.  Returns the table's record.
     """
-    meta = _read_upsert_manifest(spark, silver_path)
-    position = meta.get("max_change_id")
-    previous_as_of = meta.get("as_of", previous_as_of)
+    held = lake.read_manifest(spark, silver_path)
+    position = held.get("max_change_id")
     fresh = changes if position is None else changes.where(F.col("change_id") > position)
     top = fresh.agg(F.max("change_id")).first()[0]
     key, day = "unique_key", S.PARTITION_COLUMN
     state = read_state(spark, silver_path)
-    t0, t1 = _moment(previous_as_of), _moment(as_of)
-    lo_t, hi_t = min(t0, t1), max(t0, t1)
+    t0, t1 = sorted((_moment(held.get("as_of", previous_as_of)), _moment(as_of)))
+
+    if top is None and t0 == t1 and held.get("keys_unique"):
+        return held | {"days_rewritten": 0}
 
     # Small pieces, each computed once: the new versions, the keys they and
     # any duplicated key touch, and those keys' current rows.
     fresh_versions = materialize(clean_versions(change_versions(fresh), as_of))
-    held_twice = state.groupBy(key).count().where(F.col("count") > 1).select(key)
-    keys = materialize(fresh_versions.select(key).unionByName(held_twice).distinct())
-    if top is None and keys.isEmpty() and t0 == t1:
-        return {**meta, "days_rewritten": 0}
+    keys = fresh_versions.select(key)
+    if not held.get("keys_unique"):
+        keys = keys.unionByName(state.groupBy(key).count().where(F.col("count") > 1).select(key))
+    keys = materialize(keys.distinct())
     old = materialize(state.join(keys, key, "left_semi"))
     merged = materialize(newest_per_key(old.unionByName(fresh_versions), as_of))
-    clock_days = state.where(~F.col("is_closed") & (F.col("due_date") >= as_ntz(lo_t))
-                             & (F.col("due_date") < as_ntz(hi_t))).select(day)
-    days = (old.select(day).unionByName(merged.select(day)).unionByName(clock_days)
-               .distinct())
+    clock_days = state.where(~F.col("is_closed") & (F.col("due_date") >= as_ntz(t0))
+                             & (F.col("due_date") < as_ntz(t1))).select(day)
+    days = (old.exceptAll(merged).select(day).unionByName(merged.exceptAll(old).select(day))
+               .unionByName(clock_days).distinct())
     day_list = [r[0] for r in days.collect()]
-    kept = state.where(F.col(day).isin(day_list)).join(keys, key, "left_anti")
-    kept = SV.derive_columns(kept, as_of).select(*S.SILVER_COLUMNS, *LINEAGE)
-    rows = materialize(kept.unionByName(merged))
-    present = {r[0] for r in rows.select(day).distinct().collect()}
-    emptied = set(day_list) - present
+    before = read_state(spark, silver_path, day_list)
+    kept = SV.derive_columns(before.join(keys, key, "left_anti"), as_of).select(*S.SILVER_COLUMNS, *LINEAGE)
+    rows = materialize(kept.unionByName(merged.where(F.col(day).isin(day_list))))
     if delta_path:
-        before = state.where(F.col(day).isin(day_list)).select(*S.SILVER_COLUMNS)
-        before.write.mode("overwrite").parquet(os.path.join(delta_path, "before"))
-        rows.select(*S.SILVER_COLUMNS).write.mode("overwrite").parquet(
-            os.path.join(delta_path, "after"))
-    if emptied:
-        # A day that loses every row cannot be replaced by a dynamic
-        # overwrite (it has no output partition), so rewrite the table.
-        rest = state.where(~F.col(day).isin(day_list))
-        rest = SV.derive_columns(rest, as_of).select(*S.SILVER_COLUMNS, *LINEAGE)
-        lake.write_silver(materialize(rest.unionByName(rows)), silver_path)
-    else:
-        lake.write_silver(rows, silver_path, dynamic=True)
-    rewritten = len(day_list)
-    record = {
+        before.select(*S.SILVER_COLUMNS).write.mode("overwrite").parquet(os.path.join(delta_path, "before"))
+        rows.select(*S.SILVER_COLUMNS).write.mode("overwrite").parquet(os.path.join(delta_path, "after"))
+    lost, gained = _silver_totals(before), _silver_totals(rows)
+    record = {field: held[field] + gained[field] - lost[field] for field in lost if field in held} | {
         "max_change_id": int(top) if top is not None else position,
         "as_of": str(as_of),
-        "days_rewritten": int(rewritten),
+        "keys_unique": True,
+        "days_rewritten": len(day_list),
         "run_timestamp_utc": dt.datetime.now(dt.timezone.utc).isoformat(),
     }
-    lake.write_text(spark, os.path.join(silver_path, UPSERT_MANIFEST),
-                    json.dumps(record, indent=2, sort_keys=True))
-    return record
+    parts.replace(lake.by_day(rows), silver_path, day, gone=day_list, record=record)
+    return lake.read_manifest(spark, silver_path)
 
 
 def request_state_as_of(pages: DataFrame, changes: DataFrame, at,

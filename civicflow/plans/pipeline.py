@@ -105,14 +105,15 @@ def incremental_gold_refresh(spark: SparkSession, gold_root: str, silver: DataFr
     semi-join on the small set of keys); the other stored rows are kept.
     The two tables with citywide or clock-dependent values are rebuilt
     whole.  Each new table is checkpointed before it replaces the stored
-    one.  Returns one row per table with the groups recomputed.
+    one; the Gold manifest follows.  Returns one row per table with the groups
+    recomputed.
     """
     delta = materialize(before.select(*S.SILVER_COLUMNS).exceptAll(after.select(*S.SILVER_COLUMNS))
                         .unionByName(after.select(*S.SILVER_COLUMNS)
                                      .exceptAll(before.select(*S.SILVER_COLUMNS))))
     boards = gold.primary_board(silver)
     builders = gold.gold_builders(as_of, boards)
-    report = []
+    report, manifest = [], lake.read_manifest(spark, gold_root)
     for name, build in builders.items():
         path = os.path.join(gold_root, name)
         if name in GROUP_KEYS:
@@ -127,7 +128,12 @@ def incremental_gold_refresh(spark: SparkSession, gold_root: str, silver: DataFr
             groups = None
         table = materialize(table)
         lake.write_sorted(table, path, gold.gold_order(name))
-        report.append((name, groups, table.count()))
+        rows = table.count()
+        manifest["tables"][name] |= {"rows": rows, "size_kb": round(lake.size_bytes(spark, path) / 1024, 2)}
+        report.append((name, groups, rows))
+    manifest |= {"as_of": str(as_of), "source_silver_record_count": silver.count(),
+                 "run_timestamp_utc": dt.datetime.now(dt.timezone.utc).isoformat()}
+    lake.write_manifest(spark, gold_root, manifest)
     return spark.createDataFrame(report, "table_name string, groups_recomputed bigint, "
                                          "row_count bigint")
 

@@ -7,6 +7,7 @@ disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 
@@ -63,15 +64,20 @@ def size_bytes(spark: SparkSession, path: str) -> int:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Size, file count and modification time of ``path``: changes when the
-    data under it is replaced."""
+    """A hash of the path, size and time of every file under ``path``:
+    changes when the data is replaced, also on stores that keep no times for
+    folders."""
     p, fs = _fs(spark, path)
-    summary = fs.getContentSummary(p)
-    return f"{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}"
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of the ``column=value`` folders directly under ``path``."""
+    """Values of the ``column=value`` folders directly under ``path``, as
+    they are written in the folder names."""
     p, fs = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -94,31 +100,26 @@ def write_manifest(spark: SparkSession, folder: str, record: dict) -> str:
 
 
 def read_manifest(spark: SparkSession, folder: str) -> dict:
+    """The manifest beside the data in ``folder``; that of a table kept in
+    parts is its record."""
+    from civicflow.sources import parts
+    if parts.exists(spark, folder):
+        return parts.current(spark, folder)["record"]
     return json.loads(read_text(spark, os.path.join(folder, MANIFEST_NAME)))
 
 
-def write_silver(df: DataFrame, path: str, max_records_per_file: int = 1_000_000,
-                 dynamic: bool = False) -> None:
-    """Write Silver partitioned by creation day.
-
-    The rebalance hint clusters rows by day while letting adaptive execution
-    split a day that holds far more rows than the others, so one busy day
-    does not become one huge task.  ``dynamic`` replaces only the days
-    present in ``df``; otherwise the whole table is replaced.
-    """
-    writer = (df.hint("rebalance", S.PARTITION_COLUMN)
-                .write.mode("overwrite")
-                .option("maxRecordsPerFile", max_records_per_file)
-                .partitionBy(S.PARTITION_COLUMN))
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+def by_day(df: DataFrame) -> DataFrame:
+    """Rows clustered by creation day for a partitioned write.  Adaptive
+    execution splits a day that holds far more rows than the others, so one
+    busy day does not become one huge task."""
+    return df.hint("rebalance", S.PARTITION_COLUMN)
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """Read Silver with its fixed schema; the day comes from the folder name
     and filters on it prune folders."""
-    return spark.read.schema(S.SILVER_SCHEMA).parquet(path).select(*S.SILVER_COLUMNS)
+    from civicflow.sources import parts
+    return parts.read(spark, path, S.SILVER_SCHEMA).select(*S.SILVER_COLUMNS)
 
 
 def write_sorted(df: DataFrame, path: str, order, observation=None, metrics=()) -> None:

@@ -25,31 +25,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-# Inputs at most this large may be spread over the cores with one shuffle.
-SPREAD_LIMIT_BYTES = 1 << 30
-
-
-def spread_small_input(df: DataFrame, path: str) -> DataFrame:
-    """Spread a small input over every core before per-row work.
-
-    A Parquet row group is read by one task, so an input of a few files
-    with one row group each is cleaned by a few tasks however many cores
-    there are.  When the input is under ``SPREAD_LIMIT_BYTES`` and has
-    fewer files than the default parallelism, a round-robin repartition
-    (a shuffle of at most that size) lets every core work.  Large inputs
-    have many row groups and are left as scanned.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if len(files) >= cores:
-        return df
-    from civicflow.sources.lake import size_bytes
-    if size_bytes(spark, path) > SPREAD_LIMIT_BYTES:
-        return df
-    return df.repartition(cores)
-
-
 def lake_dir(spark: SparkSession, root: str) -> str:
     """Where jobs over the tables under ``root`` keep the layers they write
     (Bronze pages, Silver, Gold, manifests): a folder in the cluster's

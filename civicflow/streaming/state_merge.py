@@ -3,8 +3,8 @@
 The state table holds one row per request key, partitioned into hash
 buckets of the key.  Each micro-batch rewrites only the buckets its changes
 touch: it reads those buckets, keeps the newest version per key (the same
-idempotent maximum as the batch upsert), checkpoints the result and
-replaces the buckets with dynamic partition overwrite.  Per-bucket open and
+idempotent maximum as the batch upsert) and writes them beside the old ones,
+which stay in use until the new ones are complete.  Per-bucket open and
 overdue counts per agency are recomputed from the rewritten buckets, so the
 live backlog is always the state's own count, never a running delta that a
 replayed batch could double.
@@ -21,10 +21,12 @@ from pyspark.sql import types as T
 from civicflow import schema as S
 from civicflow.plans import changes as C
 from civicflow.session import materialize
+from civicflow.sources import parts
 from civicflow.streaming.sources import read_parquet_stream
 
 BUCKET = "_bucket"
 STATE_COLUMNS = (*S.SILVER_COLUMNS, *C.LINEAGE)
+STATE_SCHEMA = T.StructType([*C.STATE_SCHEMA.fields, T.StructField(BUCKET, T.IntegerType())])
 COUNTS_SCHEMA = T.StructType([
     T.StructField("agency", T.StringType()),
     T.StructField("open_requests", T.LongType()),
@@ -33,22 +35,17 @@ COUNTS_SCHEMA = T.StructType([
 ])
 
 
-def buckets_for(rows: int | None, rows_per_bucket: int = 2_000_000,
-                lo: int = 8, hi: int = 4096) -> int:
-    """Number of key buckets for a state table of ``rows`` keys: a micro-
-    batch rewrites whole buckets, so they should stay a few million rows."""
-    if rows is None:
-        return 64
-    return max(lo, min(hi, -(-rows // rows_per_bucket)))
+# A micro-batch rewrites whole buckets, so they should stay below a few million
+# keys.  The number is stored with the state and holds for its lifetime.
+BUCKETS = 64
 
 
 def key_bucket(buckets: int):
     return F.pmod(F.xxhash64("unique_key"), F.lit(buckets)).cast("int")
 
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BUCKET).parquet(path))
+def _write_buckets(df: DataFrame, path: str, record: dict | None = None) -> None:
+    parts.replace(df.hint("rebalance", BUCKET), path, BUCKET, record=record)
 
 
 def bucket_counts(state_rows: DataFrame) -> DataFrame:
@@ -59,14 +56,14 @@ def bucket_counts(state_rows: DataFrame) -> DataFrame:
 
 
 def init_state(pages: DataFrame, state_path: str, counts_path: str,
-               as_of=C.FEED_AS_OF, buckets: int = 64) -> None:
+               as_of=C.FEED_AS_OF, buckets: int = BUCKETS) -> None:
     """Seed the state table with the newest landed version of every key."""
     versions = C.clean_versions(C.page_versions(pages), as_of)
     _seed(versions, state_path, counts_path, as_of, buckets)
 
 
 def init_state_from_silver(silver: DataFrame, state_path: str, counts_path: str,
-                           as_of=C.FEED_AS_OF, buckets: int = 64) -> None:
+                           as_of=C.FEED_AS_OF, buckets: int = BUCKETS) -> None:
     """Seed the state table from a Silver table, whose rows are the cleaned
     landed versions, without cleaning the pages again."""
     _seed(C.as_page_versions(silver), state_path, counts_path, as_of, buckets)
@@ -75,50 +72,49 @@ def init_state_from_silver(silver: DataFrame, state_path: str, counts_path: str,
 def _seed(versions: DataFrame, state_path: str, counts_path: str, as_of, buckets: int) -> None:
     state = C.newest_per_key(versions, as_of).withColumn(BUCKET, key_bucket(buckets))
     state = materialize(state)
-    _write_buckets(state, state_path)
+    _write_buckets(state, state_path, {"buckets": buckets})
     _write_buckets(bucket_counts(state), counts_path)
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    return spark.read.parquet(state_path)
+    return parts.read(spark, state_path, STATE_SCHEMA)
 
 
 class ChangeMerger:
     """``foreachBatch`` handler that folds one micro-batch of changes into
     the bucketed state table and refreshes the touched buckets' counts."""
 
-    def __init__(self, state_path: str, counts_path: str, as_of=C.FEED_AS_OF,
-                 buckets: int = 64):
+    def __init__(self, state_path: str, counts_path: str, as_of=C.FEED_AS_OF):
         self.state_path = state_path
         self.counts_path = counts_path
         self.as_of = as_of
-        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        buckets = parts.current(spark, self.state_path)["record"]["buckets"]
         versions = C.clean_versions(C.change_versions(batch), self.as_of) \
-                    .withColumn(BUCKET, key_bucket(self.buckets))
+                    .withColumn(BUCKET, key_bucket(buckets))
         versions = materialize(versions)
         touched = [r[0] for r in versions.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        current = read_state(spark, self.state_path).where(F.col(BUCKET).isin(touched))
+        current = parts.read(spark, self.state_path, STATE_SCHEMA, touched)
         merged = C.newest_per_key(current.select(*STATE_COLUMNS)
                                   .unionByName(versions.select(*STATE_COLUMNS)), self.as_of)
-        merged = materialize(merged.withColumn(BUCKET, key_bucket(self.buckets)))
+        merged = materialize(merged.withColumn(BUCKET, key_bucket(buckets)))
         _write_buckets(merged, self.state_path)
         _write_buckets(bucket_counts(merged), self.counts_path)
 
 
 def start_change_merge(spark: SparkSession, changes_path: str, state_path: str,
                        counts_path: str, checkpoint_path: str, as_of=C.FEED_AS_OF,
-                       buckets: int = 64, max_files_per_trigger: int | None = None,
+                       max_files_per_trigger: int | None = None,
                        available_now: bool = True):
     """Start the streaming merge of the change files under ``changes_path``.
     Returns the running ``StreamingQuery``."""
     stream = read_parquet_stream(spark, changes_path, max_files_per_trigger)
     writer = (stream.writeStream
-                    .foreachBatch(ChangeMerger(state_path, counts_path, as_of, buckets))
+                    .foreachBatch(ChangeMerger(state_path, counts_path, as_of))
                     .option("checkpointLocation", checkpoint_path))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -135,7 +131,7 @@ def merged_state(spark: SparkSession, state_path: str) -> DataFrame:
 
 def open_backlog(spark: SparkSession, counts_path: str) -> DataFrame:
     """Live open and overdue requests per agency, summed over buckets."""
-    counts = spark.read.parquet(counts_path)
+    counts = parts.read(spark, counts_path, COUNTS_SCHEMA)
     return counts.groupBy("agency").agg(
         F.sum("open_requests").cast("long").alias("open_requests"),
         F.sum("overdue_requests").cast("long").alias("overdue_requests"))
@@ -144,5 +140,3 @@ def open_backlog(spark: SparkSession, counts_path: str) -> DataFrame:
 def state_paths(folder: str) -> dict[str, str]:
     return {"state": os.path.join(folder, "state"), "counts": os.path.join(folder, "counts"),
             "checkpoint": os.path.join(folder, "checkpoint")}
-
-

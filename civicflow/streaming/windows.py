@@ -2,8 +2,9 @@
 windows on fetch time, and daily intake per agency as pages land.
 
 Neither uses a watermark: late rows must still revise their window or day,
-so the aggregation state keeps every group (one per hour or per day and
-agency, which stays small).  In update mode each micro-batch emits the full
+so the aggregation state keeps every group: one per hour, or per day and
+agency.  The hourly counts are exact under repeated delivery, for which the
+state also keeps the id of every change; it grows with the feed, on disk.  In update mode each micro-batch emits the full
 current values of the groups it changed, and the handler replaces exactly
 those groups in the result table, so replaying a batch is harmless.
 """
@@ -12,31 +13,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicflow import schema as S
 from civicflow.plans import silver as SV
 from civicflow.plans.silver import clean_label
 from civicflow.session import materialize
-from civicflow.sources import lake
+from civicflow.sources import parts
 from civicflow.streaming.sources import read_parquet_stream, use_disk_state
 
 
-def _replace_groups(batch: DataFrame, path: str, keys: list[str], part: str) -> None:
-    """Upsert ``batch`` rows into the table at ``path`` by ``keys``,
-    rewriting only the ``part`` partitions the batch touches."""
-    spark = batch.sparkSession
-    batch = materialize(batch)
-    parts = [r[0] for r in batch.select(part).distinct().collect()]
-    if not parts:
+HOURLY = (T.StructType().add("window_start", "timestamp_ntz").add("window_end", "timestamp_ntz")
+          .add("changes", "long").add("closures", "long").add("window_day", "date"))
+INTAKE = (T.StructType().add("agency", "string").add("requests", "long").add("closed", "long")
+          .add(S.PARTITION_COLUMN, "date"))
+
+
+def _replace_groups(batch: DataFrame, path: str, keys: list[str], schema: T.StructType) -> None:
+    """Upsert ``batch`` rows into the table at ``path`` by ``keys``, writing
+    only the partitions (by the last column) that the batch touches."""
+    spark, part = batch.sparkSession, schema.names[-1]
+    rows = materialize(batch.select(*schema.names))
+    touched = [r[0] for r in rows.select(part).distinct().collect()]
+    if not touched:
         return
-    if lake.exists(spark, path):
-        old = spark.read.parquet(path).where(F.col(part).isin(parts))
-        kept = old.join(batch.select(*keys), keys, "left_anti")
-        rows = materialize(kept.unionByName(batch.select(*old.columns)))
-    else:
-        rows = batch
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part).parquet(path))
+    if parts.exists(spark, path):
+        old = parts.read(spark, path, schema, touched)
+        rows = rows.unionByName(old.join(rows.select(*keys), keys, "left_anti"))
+    parts.replace(rows.hint("rebalance", part), path, part)
 
 
 class HourlyChanges:
@@ -47,7 +51,7 @@ class HourlyChanges:
         rows = batch.select(
             F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
             "changes", "closures", F.col("window.start").cast("date").alias("window_day"))
-        _replace_groups(rows, self.path, ["window_start"], "window_day")
+        _replace_groups(rows, self.path, ["window_start"], HOURLY)
 
 
 def start_hourly_changes(spark: SparkSession, changes_path: str, result_path: str,
@@ -70,7 +74,7 @@ def start_hourly_changes(spark: SparkSession, changes_path: str, result_path: st
 
 
 def hourly_changes(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path).select("window_start", "window_end",
+    return parts.read(spark, result_path, HOURLY).select("window_start", "window_end",
                                                   "changes", "closures")
 
 
@@ -79,7 +83,7 @@ class DailyIntake:
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        _replace_groups(batch, self.path, [S.PARTITION_COLUMN, "agency"], S.PARTITION_COLUMN)
+        _replace_groups(batch, self.path, [S.PARTITION_COLUMN, "agency"], INTAKE)
 
 
 def start_daily_intake(spark: SparkSession, pages_path: str, result_path: str,
@@ -102,5 +106,5 @@ def start_daily_intake(spark: SparkSession, pages_path: str, result_path: str,
 
 
 def daily_intake(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path).select(S.PARTITION_COLUMN, "agency",
+    return parts.read(spark, result_path, INTAKE).select(S.PARTITION_COLUMN, "agency",
                                                   "requests", "closed")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from civicflow import schema as S
 from civicflow.plans import audits, changes, gold, pipeline
 from civicflow.plans.silver import clean_label, clean_requests
-from civicflow.sources import lake
+from civicflow.sources import lake, parts
 from civicflow.sources.tables import read_table
 from civicflow.streaming import state_merge, windows
 
@@ -84,13 +84,13 @@ def test_stream_merge_survives_restarts(spark, inputs, scratch):
         land(piece, landing)
         # A new query object each time: a stop and restart between pieces.
         q = state_merge.start_change_merge(spark, landing, paths["state"], paths["counts"],
-                                           paths["checkpoint"], buckets=8)
+                                           paths["checkpoint"])
         q.awaitTermination()
         if i == 1:
             # Replaying already-merged changes must not move any key back.
             q2 = state_merge.start_change_merge(
                 spark, landing, paths["state"], paths["counts"],
-                os.path.join(scratch, "replay-checkpoint"), buckets=8)
+                os.path.join(scratch, "replay-checkpoint"))
             q2.awaitTermination()
     expected = changes.merge_changes(pages, feed).select(
         *state_merge.merged_state(spark, paths["state"]).columns)
@@ -152,3 +152,34 @@ def test_reopened_chunking_is_exact(spark, inputs):
     assert whole
     assert rows_of(changes.reopened_requests(pages, feed, chunk_micros=1)) == whole
     assert rows_of(changes.reopened_requests(pages, feed, chunk_micros=3_600_000_000)) == whole
+
+
+def test_stopped_merge_leaves_silver_and_reruns(spark, inputs, scratch, monkeypatch):
+    pages, feed = inputs
+    path = os.path.join(scratch, "silver")
+    audits.refresh_silver(spark, pages, path)
+    before = rows_of(lake.read_silver(spark, path))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(parts, "commit", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            changes.upsert_silver(spark, path, feed)
+    assert rows_of(lake.read_silver(spark, path)) == before
+    record = changes.upsert_silver(spark, path, feed)
+    merged = lake.read_silver(spark, path)
+    assert rows_of(merged) == rows_of(changes.merge_changes(pages, feed))
+    assert all(r["passed"] for r in audits.check_silver(merged, record).collect())
+
+
+def test_stale_change_writes_no_day(spark, inputs, scratch):
+    pages, feed = inputs
+    path = os.path.join(scratch, "silver")
+    audits.refresh_silver(spark, pages, path)
+    changes.upsert_silver(spark, path, feed)
+    files = parts.current(spark, path)["parts"]
+    # A made-up late delivery: an old state of a request under a new feed position.
+    acted = lake.read_silver(spark, path).where("resolution_action_updated_date > '2002-01-01'").select("unique_key")
+    late = (feed.join(acted, "unique_key", "left_semi").select(*feed.columns).limit(1)
+                .withColumn("change_id", F.lit(1 << 40))
+                .withColumn("resolution_action_updated_date", F.lit("2001-01-01T00:00:00")))
+    assert changes.upsert_silver(spark, path, late)["days_rewritten"] == 0
+    assert parts.current(spark, path)["parts"] == files
