@@ -122,7 +122,7 @@ def silver_counts(raw: DataFrame, as_of=S.LANDING_AS_OF) -> DataFrame:
         F.lit(None).cast("double").alias("total_size_mb"))
 
 
-def silver_counts() -> list[Column]:
+def written_counts() -> list[Column]:
     """Counts of Silver rows that its manifest holds, as aggregates."""
     return [F.count(F.lit(1)).alias("rows_out"),
             F.count_if(F.col("is_data_quality_issue")).alias("flagged"),
@@ -142,7 +142,7 @@ def refresh_silver(spark: SparkSession, raw: DataFrame, silver_path: str,
     seen_out = Observation("silver_rows")
     observed_raw = raw.observe(seen_in, F.count(F.lit(1)).alias("rows_in"))
     # Counted after the shuffle by day, so that a repeated map task counts once.
-    silver = lake.by_day(SV.clean_requests(observed_raw, as_of)).observe(seen_out, *silver_counts())
+    silver = lake.by_day(SV.clean_requests(observed_raw, as_of)).observe(seen_out, *written_counts())
     days = parts.write(silver, silver_path, S.PARTITION_COLUMN, maxRecordsPerFile=1_000_000)
     if quarantine_path:
         lake.write_quarantine(SV.quarantine_rows(raw), quarantine_path)

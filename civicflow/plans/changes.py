@@ -128,7 +128,7 @@ _COUNTED = {"rows_out": "output_record_count", "flagged": "rows_flagged_data_qua
 
 
 def _silver_totals(rows: DataFrame) -> dict[str, int]:
-    found = rows.agg(*audits.silver_counts()).first()
+    found = rows.agg(*audits.written_counts()).first()
     return {field: found[name] for name, field in _COUNTED.items()}
 
 
