@@ -1,11 +1,13 @@
 """Secrets in documents: a random forest removes the false positives among
 long random-looking strings.
 
-A candidate is a run of at least 16 letters, digits and ``+/_=-`` with both a
-digit and a letter.  The forest looks at its length, its changes between
-kinds of characters, how much of it is dictionary words, whether the path of
-its document speaks of tests, and the words next to it.  It learns from
-labelled findings of the same form.
+A candidate is a run of at least 16 letters, digits and ``+/_-`` with both a
+digit and a letter, and the ``=`` that pad its end.  In ``name=value`` the
+name and the value are runs of their own.  The forest looks at its length, its
+changes between kinds of characters, how much of it is dictionary words,
+whether the path of its document speaks of tests, and what stands next to it.
+It learns from labelled findings, which ``candidates`` takes from labelled
+texts.
 
 Null and blank texts have no candidates.  A document has one row for each
 candidate that counts as a secret; repeated strings have one row each.
@@ -20,11 +22,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=\-])(?=[+/_=\-A-Za-z]*[0-9])(?=[+/_=\-0-9]*[A-Za-z])[A-Za-z0-9+/_=\-]{16,}"
+RUN = r"[A-Za-z0-9+/_\-]"
+CANDIDATE = rf"(?<!{RUN})(?=[+/_\-A-Za-z]*[0-9])(?=[+/_\-0-9]*[A-Za-z]){RUN}{{16,}}+(?:={{1,2}}(?![A-Za-z0-9+/_=\-]))?"
 AROUND = 40  # characters on either side that are looked at
 MIN_PROBABILITY = 0.5
 LABELLED_FINDINGS = 20_000
-FEATURES = ["length", "transitions", "dictionary", "hex", "test_path", "secret_words", "plain_words", "assigned", "quoted"]
+FEATURES = ["length", "transitions", "dictionary", "hex", "test_path", "secret_words", "plain_words", "assigned", "quoted",
+            "name", "alone"]
 SECRET_WORDS = "token|secret|password|passwd|pwd|credential|auth|bearer|private|api.?key|access.?key"
 PLAIN_WORDS = "commit|checksum|digest|hash|sha|md5|uuid|guid|revision|build|order|invoice|file|image|version|example"
 DICTIONARY = ("access account address archive backup branch build client commit config content data default document error "
@@ -33,20 +37,28 @@ DICTIONARY = ("access account address archive backup branch build client commit
               "screenshot section server session source state system table test text update user version video").split()
 
 
-def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """``doc_id``, ``path``, ``candidate`` and the text ``before`` and
-    ``after`` it.  ``path`` names the column with the documents' paths."""
-    text = F.coalesce("text", F.lit(""))
-    pieces = F.split(text, f"(?={CANDIDATE})")
-    # Every piece but the first starts with a candidate; what is before it
-    # ends the piece before.
+def candidates(docs: DataFrame, path: str | None = None, *also: str) -> DataFrame:
+    """``doc_id``, ``path``, ``place`` among the text's candidates,
+    ``candidate``, the text ``before`` and ``after`` it, and the columns named
+    in ``also``.  ``path`` names the column with the documents' paths."""
+    # A line break in front, so that a candidate which starts the text also
+    # starts a piece: every piece but the first starts with one.
+    pieces = F.split(F.concat(F.lit("\n"), F.coalesce("text", F.lit(""))), f"(?={CANDIDATE})")
+
+    def joined(start: Column, stop: Column) -> Column:
+        return F.array_join(F.slice("pieces", start + 1, stop - start), "")
+
+    # A piece before another has 17 characters at least, so three hold what is looked at.
     each = F.transform(F.sequence(F.lit(1), F.size("pieces") - 1), lambda k: F.struct(
-        k.alias("place"), F.substring(F.get("pieces", k - 1), -AROUND, AROUND).alias("before"), F.get("pieces", k).alias("piece")))
-    rows = (docs.select("doc_id", (F.col(path) if path else F.lit("")).cast("string").alias("path"), pieces.alias("pieces"))
-            .filter(F.size("pieces") > 1).select("doc_id", "path", F.explode(each).alias("_")).select("doc_id", "path", "_.*"))
-    found = rows.withColumn("candidate", F.regexp_extract("piece", f"^{CANDIDATE}", 0)).filter("candidate <> ''")
-    return found.select("doc_id", "path", "place", "candidate", "before",
-                        F.expr(f"substring(piece, length(candidate) + 1, {AROUND})").alias("after"))
+        k.alias("place"), F.substring(
+            joined(F.greatest(k - 3, F.lit(0)), k).substr(F.when(k > 3, 1).otherwise(2), F.lit(2**31 - 1)), -AROUND, AROUND).alias("before"),
+        F.get("pieces", k).alias("piece"), F.substring(joined(k + 1, k + 4), 1, AROUND).alias("next")))
+    rows = (docs.select("doc_id", (F.col(path) if path else F.lit("")).cast("string").alias("path"), *also, pieces.alias("pieces"))
+            .filter(F.size("pieces") > 1).select("doc_id", "path", *also, F.explode(each).alias("_"))
+            .select("doc_id", "path", *also, "_.*"))
+    found = rows.withColumn("candidate", F.regexp_extract(F.concat("piece", F.substring("next", 1, 1)), f"^{CANDIDATE}", 0))
+    return found.select("doc_id", "path", "place", "candidate", "before", F.expr(
+        f"substring(concat(substring(piece, length(candidate) + 1, {AROUND}), next), 1, {AROUND})").alias("after"), *also)
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -66,7 +78,10 @@ def with_features(found: DataFrame) -> DataFrame:
         "hex": yes(candidate.rlike("^[0-9a-f]+$")), "test_path": yes(F.lower(path).rlike("test|example|fixture|mock")),
         "secret_words": yes(F.lower(before).rlike(SECRET_WORDS)),
         "plain_words": yes(F.lower(F.concat_ws(" ", before, after)).rlike(PLAIN_WORDS)),
-        "assigned": yes(before.rlike(r"[=:]\s*[\"']?$")), "quoted": yes(before.rlike("[\"']$") & after.rlike("^[\"']"))})
+        "assigned": yes(before.rlike(r"[=:]\s*[\"']?$")), "quoted": yes(before.rlike("[\"']$") & after.rlike("^[\"']")),
+        # Something is assigned to it; or its text has nothing else.
+        "name": yes(F.concat(candidate, after).rlike(rf"^{RUN}+(=| = |: )[\"']?[A-Za-z0-9]")),
+        "alone": yes(F.concat(before, after).rlike(r"^\s*$"))})
 
 
 def train(findings: DataFrame, most: int = LABELLED_FINDINGS) -> PipelineModel:

@@ -152,6 +152,22 @@ def test_secrets(spark):
     assert [(r.doc_id, r.secret) for r in secret_scan.secrets(docs, findings).collect()] == [(1, code[0])]
 
 
+def test_secrets_at_the_start_and_without_quotes(spark):
+    # Hashes made up for the test; none is a real credential.
+    code = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(300)]
+    padded = "QUJDREVGR0hJSktMTU5PUFFSUw1=="
+    docs = spark.createDataFrame([(1, code[0]), (2, f"password={code[1]}"), (3, f"{code[2]} is first, then {padded}"),
+                                  (4, f"SERVICE_PASSWORD_2={code[3]}\nb")], "doc_id long, text string")
+    found = {(r.doc_id, r.place): (r.before, r.candidate, r.after) for r in secret_scan.candidates(docs).collect()}
+    assert found == {(1, 1): ("", code[0], ""), (2, 1): ("password=", code[1], ""), (3, 1): ("", code[2], " is first, then " + padded[:24]),
+                     (3, 2): ((code[2] + " is first, then ")[-40:], padded, ""), (4, 1): ("", "SERVICE_PASSWORD_2", ("=" + code[3])[:40]),
+                     (4, 2): ("SERVICE_PASSWORD_2=", code[3], "\nb")}
+    forms = ("password={}", "{}", "commit {} of", "see {} of")
+    texts = spark.createDataFrame([(i, forms[i % 4].format(c), i % 4 < 2) for i, c in enumerate(code[4:])], "doc_id long, text string, is_secret boolean")
+    findings = secret_scan.candidates(texts, None, "is_secret")
+    assert {(r.doc_id, r.secret) for r in secret_scan.secrets(docs.filter("doc_id < 3"), findings).collect()} == {(1, code[0]), (2, code[1])}
+
+
 def test_empty_table(spark, docs):
     none = stored(docs.limit(0), "test-none")
     labels = spark.createDataFrame([], "doc_id long, quality int, domain string")
