@@ -3,10 +3,12 @@ that its tokens are spread over domains in given shares.
 
 A classifier trained on labelled documents gives each document a probability
 for every domain, and its words count towards the domains in that
-proportion.  Projected gradient descent then fits one non-negative rate to
-each document: the expected words by domain should match the targets, with
-rates no further from one than needed.  Documents with the same
-probabilities share a rate, so the descent runs over their sums.
+proportion.  One non-negative rate is then fitted to each document: the
+expected words by domain match the targets, with rates no further from one
+than that needs.  Such a rate is one plus a pull for each domain, weighted by
+the document's probabilities, and not below zero; Newton's method finds the
+pulls.  Documents with the same probabilities share a rate, so each step runs
+over their sums.  Targets that no rates reach are met as nearly as possible.
 
 The features are words that tell the domains apart, and marks for
 symbols and length.  A null or blank text has no words and keeps the rate
@@ -17,8 +19,9 @@ from; a target for a domain that no label names has no effect.
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +32,9 @@ TARGETS = {"good": 0.90, "poor": 0.07, "toxic": 0.03}
 LABELLED_DOCS = 20_000  # documents that the classifier learns from, about
 FEATURES = 96  # that it looks at
 GRID = 64  # probabilities are multiples of 1 / GRID
-ROUNDS = 40
+TOLERANCE = 1e-6  # distance of a domain from its target, as a share of all words
 SYMBOLS = "!#$%&*|"
-PULL = 0.01  # weight of the distance of rates from one
+TIE = 1e-9  # weight of the pulls; it only decides where the targets leave a choice
 
 
 def features(text: Column, tokens: Column) -> Column:
@@ -88,7 +91,23 @@ def memberships(text: Column, tokens: Column, odds: dict[str, list[float]]) -> C
     return bound(parts, lambda v: F.transform(v, lambda x: x / F.aggregate(v, F.lit(0.0), lambda a, b: a + b)))
 
 
-def rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS, rounds: int = ROUNDS) -> DataFrame:
+def fit(measure: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]], n: int) -> np.ndarray:
+    """The ``n`` pulls at which the convex function that ``measure`` gives,
+    with its slope and curvature, is least."""
+    pulls = np.zeros(n)
+    value, slope, curvature = measure(pulls)
+    while np.abs(slope).max() > TOLERANCE:
+        way, size = -np.linalg.solve(curvature, slope), 1.0
+        while (after := measure(pulls + size * way))[0] > value + 1e-4 * size * (slope @ way):
+            size /= 2
+            if size < TIE:  # no lower value can be told apart
+                return pulls
+        pulls = pulls + size * way
+        value, slope, curvature = after
+    return pulls
+
+
+def rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``domains`` (probability
     by domain) and ``rate``.  The words that all rates select together are
     as many as ``docs`` has."""
@@ -96,33 +115,43 @@ def rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGET
     if not domains:
         return docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"),
                            F.create_map().cast("map<string,double>").alias("domains"), F.lit(1.0).alias("rate"))
-    found = bound(words(F.col("text")), lambda t: F.struct(F.size(t).cast("long").alias("n_words"), F.transform(
-        memberships(F.coalesce("text", F.lit("")), t, odds), lambda p: F.round(p * GRID).cast("int")).alias("cell")))
+
+    def cell(p: Column) -> Column:
+        # Sums are rounded, not the parts, so that the parts of a cell add up to GRID.
+        def upto(k: Column) -> Column:
+            return F.round(GRID * F.aggregate(F.slice(p, 1, k), F.lit(0.0), lambda a, b: a + b)).cast("int")
+        return F.transform(p, lambda _, k: upto(k + 1) - upto(k))
+
+    found = bound(words(F.col("text")), lambda t: F.struct(F.size(t).cast("long").alias("n_words"), bound(
+        memberships(F.coalesce("text", F.lit("")), t, odds), cell).alias("cell")))
     members = stored(docs.select("doc_id", found.alias("_")).select("doc_id", "_.*"), "memberships")
     cells = members.groupBy("cell").agg(F.sum("n_words").alias("n"))
     total = cells.agg(F.sum("n")).first()[0] or 1
     cells = stored(cells.coalesce(1), "membership-cells")
-    wanted = [targets.get(d, 0.0) for d in domains]
+    wanted = np.array([targets.get(d, 0.0) for d in domains])
+    wanted = wanted / (wanted.sum() or 1)
     part = [F.col("cell")[k] / GRID for k in range(len(domains))]
-
-    # The objective is sum_k (words_k - target_k)^2 + PULL * mean (rate - 1)^2,
-    # all as shares of the words, so its curvature is at most 2 + 2 * PULL.
-    step = 1 / (2 + 2 * PULL)
-    path: list[list[float]] = []
-
-    def rate_after(path: list[list[float]]) -> Column:
-        def one(rate: Column, off: list[float]) -> Column:
-            slope = sum((2 * o * p for o, p in zip(off, part)), F.lit(0.0)) + 2 * PULL * (rate - 1)
-            return F.greatest(F.lit(0.0), rate - step * slope)
-        return reduce(one, path, F.col("rate"))
-
-    current = cells.withColumn("rate", F.lit(1.0))
-    for k in range(rounds):
-        moved = current.withColumn("rate", rate_after(path[-1:]))
-        current = moved if (k + 1) % 10 else stored(moved, "rates")
-        found = current.agg(*(F.sum(F.col("rate") * F.col("n") * p) / total for p in part)).first()
-        path.append([(f or 0.0) - w for f, w in zip(found, wanted)])
-    fitted = F.broadcast(current.select("cell", rate_after(path[-1:]).alias("rate")))  # at most the cells of the grid
+    pairs = [(a, b) for a in range(len(domains)) for b in range(a + 1)]
+
+    def rate(pulls: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), sum((float(x) * p for x, p in zip(pulls, part)), F.lit(1.0)))
+
+    def measure(pulls: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        share, chosen = F.col("n") / total, F.col("rate")
+        found = cells.withColumn("rate", rate(pulls)).agg(
+            F.sum(share * chosen * chosen), *(F.sum(share * chosen * p) for p in part),
+            *(F.sum(F.when(chosen > 0, share * part[a] * part[b]).otherwise(0.0)) for a, b in pairs)).first()
+        square, *sums = (x or 0.0 for x in found)
+        curvature = TIE * np.eye(len(domains))
+        for (a, b), x in zip(pairs, sums[len(domains):]):
+            curvature[a, b] += x
+            curvature[b, a] = curvature[a, b]
+        return (square / 2 - wanted @ pulls + TIE / 2 * pulls @ pulls,
+                np.array(sums[:len(domains)]) - wanted + TIE * pulls, curvature)
+
+    best = rate(fit(measure, len(domains)))
+    chosen = cells.agg(F.sum(best * F.col("n")) / total).first()[0] or 1.0  # not 1 if the targets are out of reach
+    fitted = F.broadcast(cells.select("cell", (best / chosen).alias("rate")))  # at most the cells of the grid
     named = F.map_from_arrays(F.array(*map(F.lit, domains)), F.transform("cell", lambda p: p / GRID))
     return members.join(fitted, "cell").select("doc_id", "n_words", named.alias("domains"), "rate")
 

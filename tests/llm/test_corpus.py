@@ -135,6 +135,20 @@ def test_mixing_reaches_its_targets(spark, docs):
     assert mixing.mixed(short, labels, {"en": 0.6, "other": 0.4}).columns == docs.columns
 
 
+def _skewed(n: int = 300) -> list[tuple]:
+    """Texts of three domains, of which the last has one in a hundred words."""
+    return [(i, " ".join(f"{d}{(i + k) % 7}" for k in range(30)), d) for i in range(n) for d in ["toxic" if i % 100 == 0 else "poor" if i % 100 < 3 else "good"]]
+
+
+def test_mixing_reaches_targets_of_rare_domains(spark):
+    rows = spark.createDataFrame(_skewed(), "doc_id long, text string, domain string")
+    fitted = mixing.rates(rows.select("doc_id", "text"), rows.select("doc_id", "domain")).collect()
+    total = sum(r.n_words for r in fitted)
+    assert abs(sum(r.rate * r.n_words for r in fitted) / total - 1) < 1e-5
+    for domain, target in mixing.TARGETS.items():
+        assert abs(sum(r.rate * r.n_words * r.domains[domain] for r in fitted) / total - target) < 1e-5
+
+
 def test_licences(spark):
     docs = spark.createDataFrame([(1, "Some text.\nReleased under the MIT License."), (2, None), (3, ""), (4, "the permission was public"),
                                   (5, "plain words\nLicensed under the terms of the Foo license, see the copy.")], "doc_id long, text string")
