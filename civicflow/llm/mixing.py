@@ -111,9 +111,15 @@ def rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGET
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``domains`` (probability
     by domain) and ``rate``.  The words that all rates select together are
     as many as ``docs`` has."""
+    return _rated(docs, labels, targets, ["doc_id"]).select("row.doc_id", "n_words", "domains", "rate")
+
+
+def _rated(docs: DataFrame, labels: DataFrame, targets: dict[str, float], columns: list[str]) -> DataFrame:
+    """As ``rates``, with the named columns of each row in ``row``."""
+    row = F.struct(*columns).alias("row")
     domains, odds = learn(docs, labels)
     if not domains:
-        return docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"),
+        return docs.select(row, F.size(words(F.col("text"))).cast("long").alias("n_words"),
                            F.create_map().cast("map<string,double>").alias("domains"), F.lit(1.0).alias("rate"))
 
     def cell(p: Column) -> Column:
@@ -124,7 +130,7 @@ def rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGET
 
     found = bound(words(F.col("text")), lambda t: F.struct(F.size(t).cast("long").alias("n_words"), bound(
         memberships(F.coalesce("text", F.lit("")), t, odds), cell).alias("cell")))
-    members = stored(docs.select("doc_id", found.alias("_")).select("doc_id", "_.*"), "memberships")
+    members = stored(docs.select(row, found.alias("_")).select("row", "_.*"), "memberships")
     cells = members.groupBy("cell").agg(F.sum("n_words").alias("n"))
     total = cells.agg(F.sum("n")).first()[0] or 1
     cells = stored(cells.coalesce(1), "membership-cells")
@@ -153,7 +159,7 @@ def rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGET
     chosen = cells.agg(F.sum(best * F.col("n")) / total).first()[0] or 1.0  # not 1 if the targets are out of reach
     fitted = F.broadcast(cells.select("cell", (best / chosen).alias("rate")))  # at most the cells of the grid
     named = F.map_from_arrays(F.array(*map(F.lit, domains)), F.transform("cell", lambda p: p / GRID))
-    return members.join(fitted, "cell").select("doc_id", "n_words", named.alias("domains"), "rate")
+    return members.join(fitted, "cell").select("row", "n_words", named.alias("domains"), "rate")
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
@@ -164,15 +170,13 @@ def label_domains(labels: DataFrame) -> DataFrame:
 
 def mixed(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
     """``docs`` with every row as often as its rate says: the whole part for
-    certain, the rest with that probability, by a hash of the id."""
-    fitted = (rates(docs, labels, targets).withColumn("_copies", F.floor(
-        F.col("rate") + F.pmod(F.xxhash64("doc_id", F.lit("mixing")), F.lit(1_000_000)) / 1_000_000))
-        .filter("_copies <> 1").groupBy("doc_id").agg(F.first("_copies").cast("int").alias("_copies")))
-    fitted = stored(fitted.withColumnRenamed("doc_id", "_id"), "copies")
-    changed = docs.join(fitted, docs["doc_id"].eqNullSafe(fitted["_id"]), "left")
-    times = F.coalesce("_copies", F.lit(1))
-    return (changed.filter(times > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), times)))
-            .select(*(docs[c] for c in docs.columns)))
+    certain, the rest with that probability, by a hash of the id and the text.
+
+    Each row is decided by itself: ids may be null or occur again."""
+    draw = F.pmod(F.xxhash64("row.doc_id", "row.text", F.lit("mixing")), F.lit(1_000_000)) / 1_000_000
+    times = F.floor(F.col("rate") + draw).cast("int")
+    chosen = _rated(docs, labels, targets, docs.columns).select("row", times.alias("times")).filter("times > 0")
+    return chosen.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def mixing_rates(spark: SparkSession, root: str) -> DataFrame:

@@ -149,6 +149,17 @@ def test_mixing_reaches_targets_of_rare_domains(spark):
         assert abs(sum(r.rate * r.n_words * r.domains[domain] for r in fitted) / total - target) < 1e-5
 
 
+def test_mixing_decides_each_row_by_itself(spark):
+    rows = _skewed()
+    others = [(i, f"{text} {n}", domain) for n, (i, text, domain) in enumerate(
+        (i, text, domain) for i in (None, 1000) for _, text, domain in rows[:10])]
+    docs = spark.createDataFrame(rows + others, "doc_id long, text string, domain string").drop("domain")
+    labels = spark.createDataFrame([(i, d) for i, _, d in rows], "doc_id long, domain string")
+    kept = {(r.doc_id, r.text) for r in mixing.mixed(docs, labels, {"good": 0.98, "poor": 0.02, "toxic": 0.0}).collect()}
+    assert {(i, t) for i, t, d in rows + others if d == "good"} <= kept
+    assert not {(i, t) for i, t, d in rows + others if d == "toxic"} & kept
+
+
 def test_licences(spark):
     docs = spark.createDataFrame([(1, "Some text.\nReleased under the MIT License."), (2, None), (3, ""), (4, "the permission was public"),
                                   (5, "plain words\nLicensed under the terms of the Foo license, see the copy.")], "doc_id long, text string")
