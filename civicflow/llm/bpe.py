@@ -199,6 +199,11 @@ class Vocabulary:
         self.pairs = KeyTable(np.array([ids[a] << 32 | ids[b] for a, b in merges], np.uint64))
         self.merged = np.array([*(ids[a + b] for a, b in merges), 0], np.int64)
 
+    def digest(self) -> str:
+        """Differs for vocabularies that encode or decode differently."""
+        parts = (self.bytes, self.size, self.byte_ids, self.pairs.keys, self.merged)
+        return hashlib.md5(b"".join(p.tobytes() for p in parts) + repr(self.special).encode()).hexdigest()
+
 
 class Codec:
     """Encodes and decodes Arrow arrays of texts."""
@@ -361,6 +366,19 @@ class Codec:
 
 
 _codecs: dict[str, Codec] = {}
+_sent: dict[tuple[str, str], str] = {}  # files that an application has, by its id and their name
+
+
+def _send(spark: SparkSession, part: np.ndarray) -> str:
+    """Name of the file with ``part`` that Spark has for every executor.  An
+    application takes a name from one path only, so each is sent once."""
+    name = f"lexicon-{hashlib.md5(part.tobytes()).hexdigest()}.npy"
+    known = (spark.sparkContext.applicationId, name)
+    if known not in _sent:
+        _sent[known] = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), name)
+        np.save(_sent[known], part)
+        spark.sparkContext.addFile(_sent[known])
+    return name
 
 
 class SharedCodec:
@@ -369,20 +387,14 @@ class SharedCodec:
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary, lexicon: tuple[np.ndarray, np.ndarray] | None = None):
         self.vocabulary = spark.sparkContext.broadcast(vocabulary)
-        self.files: list[str] = []
-        for part in lexicon or ():
-            name = f"lexicon-{hashlib.md5(part.tobytes()).hexdigest()}.npy"
-            path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), name)
-            np.save(path, part)
-            spark.sparkContext.addFile(path)
-            self.files.append(name)
+        self.files = [_send(spark, part) for part in lexicon or ()]
+        self.key = "".join([vocabulary.digest(), *self.files])
 
     def get(self) -> Codec:
-        key = "".join(self.files)
-        if key not in _codecs:
+        if self.key not in _codecs:
             maps = [np.load(SparkFiles.get(name), mmap_mode="r") for name in self.files]
-            _codecs[key] = Codec(self.vocabulary.value, Lexicon(*maps) if maps else None)
-        return _codecs[key]
+            _codecs[self.key] = Codec(self.vocabulary.value, Lexicon(*maps) if maps else None)
+        return _codecs[self.key]
 
 
 def frequent_words(docs: DataFrame, codec: SharedCodec, most: int = LEXICON_WORDS) -> list[bytes]:

@@ -280,7 +280,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, most: int = PIECES_PE
 
 
 def repeated_text(spark: SparkSession, root: str) -> DataFrame:
-    """What is left of every document without repeated passages."""
+    """What is left of every document without repeated passages.  ``text`` is
+    that as text; a character of which only a part is left shows as U+FFFD."""
     return without_repeats(documents(spark, root)).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-        F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.session import apply_job_settings, run_dir
+from civicflow.session import apply_job_settings, run_dir, ship_library
 
 GAP = r"[\x20\x09-\x0D]+"
 
@@ -19,8 +19,10 @@ ROWS_PER_BATCH = 2000
 
 
 def text_settings(spark: SparkSession) -> None:
-    """Adaptive execution, and batches that fit a worker's memory."""
+    """Adaptive execution, batches that fit a worker's memory, and this
+    library on every worker's path."""
     apply_job_settings(spark)
+    ship_library(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
 
 
