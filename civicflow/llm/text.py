@@ -16,6 +16,7 @@ GAP = r"[\x20\x09-\x0D]+"
 # Rows that go to a Python worker at once.  Texts average a few thousand
 # characters, so a batch stays at some megabytes.
 ROWS_PER_BATCH = 2000
+BYTES_PER_BATCH = 32 << 20  # for rows of many texts or vectors
 
 
 def text_settings(spark: SparkSession) -> None:
@@ -24,6 +25,7 @@ def text_settings(spark: SparkSession) -> None:
     apply_job_settings(spark)
     ship_library(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_PER_BATCH))
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
