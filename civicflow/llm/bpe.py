@@ -176,9 +176,10 @@ class Lexicon:
 
 class Vocabulary:
     """Tokens and merges of a byte-level BPE vocabulary in the JSON format of
-    the ``tokenizers`` library."""
+    the ``tokenizers`` library.  Without ``special``, its special tokens are
+    plain text where they occur."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = True):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         # Bytes without a printable character of their own are written as
@@ -188,7 +189,7 @@ class Vocabulary:
         byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
         ids = spec["model"]["vocab"]
         tokens = {i: bytes(byte_of[c] for c in t) for t, i in ids.items() if all(c in byte_of for c in t)}
-        self.special = {t["content"].encode(): t["id"] for t in spec["added_tokens"]}
+        self.special = {t["content"].encode(): t["id"] for t in spec["added_tokens"] if special}
         tokens |= {i: t for t, i in self.special.items()}
         all_tokens = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         self.bytes = np.frombuffer(b"".join(all_tokens), np.uint8)

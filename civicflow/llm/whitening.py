@@ -101,7 +101,7 @@ def components(covariance: np.ndarray, most: int = COMPONENTS) -> tuple[np.ndarr
     columns, without those that have no variance."""
     diagonal, off, q = tridiagonal(covariance)
     values = largest_eigenvalues(diagonal, off, most)
-    values = values[values > 1e-12 * max(np.trace(covariance), np.finfo(float).tiny)]
+    values = values[values > max(1e-12 * np.trace(covariance), 1e-100)]
     return values, q @ eigenvectors(diagonal, off, values)
 
 
