@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicflow import schema as S
 from civicflow.plans import (
-    analytics, audits, changes, gold, ingest_audit, pipeline, requests_log, serving, silver,
+    analytics, audits, changes, estimates, gold, history, ingest_audit, panels, partials, pipeline, profile, requests_log,
+    serving, silver,
 )
 from civicflow.plans.serving import NO_FILTER, Filters
 from civicflow.session import apply_job_settings, materialize, run_dir
@@ -26,7 +27,7 @@ from civicflow.sources.tables import (
     DASHBOARD_REQUESTS, FETCH_ATTEMPTS, REQUEST_CHANGES, REQUEST_PAGES, lake_dir, read_table,
     table_path,
 )
-from civicflow.streaming import state_merge, windows
+from civicflow.streaming import sla_breaches, state_merge, windows
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
@@ -420,6 +421,34 @@ def approx_daily_distinct_keys(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_daily_distinct_keys(silver_rows(spark, root))
 
 
+def resolution_survival(spark: SparkSession, root: str) -> DataFrame:
+    """How long requests take per agency, counting those still open."""
+    return estimates.resolution_survival(silver_rows(spark, root))
+
+
+def forecast_agency_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Daily requests per agency forecast for the coming week, with a backtest
+    on the last one."""
+    return estimates.forecast_agency_demand(silver_rows(spark, root))
+
+
+def profile_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Write a profile of the Silver table, warn about source fields without
+    values, and return the profile as read back."""
+    path = run_dir(spark, "profile_silver")
+    profile.profile_silver(silver_rows(spark, root)).write.parquet(path)
+    report = spark.read.parquet(path)
+    profile.warn_about_fields(_pages(spark, root), report)
+    return report
+
+
+def gold_partials(spark: SparkSession, root: str) -> DataFrame:
+    """Store the daily summaries that add up to the Gold tables."""
+    path = run_dir(spark, "gold_partials")
+    partials.refresh_partials(silver_rows(spark, root), path)
+    return partials.read_partials(spark, path)
+
+
 # ---------------------------------------------------------- Change feed
 
 def _changes(spark: SparkSession, root: str) -> DataFrame:
@@ -468,6 +497,16 @@ def late_changes(spark: SparkSession, root: str) -> DataFrame:
     return changes.late_changes(_changes(spark, root))
 
 
+def request_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state each request went through, with the period it was valid."""
+    return history.request_history(silver_rows(spark, root), _changes(spark, root))
+
+
+def missed_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests the scan should have landed, known from the change feed only."""
+    return changes.missed_requests(_pages(spark, root), _changes(spark, root))
+
+
 # ------------------------------------------------------ Dashboard log
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
@@ -504,6 +543,12 @@ def batch_serving_requests(spark: SparkSession, root: str) -> DataFrame:
     return requests_log.batch_serving_requests(_log(spark, root), tables)
 
 
+def filter_aware_panels(spark: SparkSession, root: str) -> DataFrame:
+    """Agencies, SLA, heatmap and backlog aging for every logged filter set."""
+    sets = panels.filter_sets(parse_filter_requests(spark, root))
+    return panels.filter_aware_panels(silver_rows(spark, root), sets)
+
+
 # ------------------------------------------------------------ Streaming
 
 def _run_change_merge(spark: SparkSession, root: str, name: str) -> dict[str, str]:
@@ -551,6 +596,17 @@ def stream_daily_intake(spark: SparkSession, root: str) -> DataFrame:
     return windows.daily_intake(spark, result)
 
 
+def stream_sla_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that reach their due time unclosed during the feed week, found
+    while the change feed streams in."""
+    folder = run_dir(spark, "stream_sla_breaches")
+    result = os.path.join(folder, "breaches")
+    query = sla_breaches.start_sla_breaches(spark, silver_rows(spark, root), table_path(root, REQUEST_CHANGES), result,
+                                            os.path.join(folder, "checkpoint"))
+    query.awaitTermination()
+    return sla_breaches.sla_breaches(spark, result)
+
+
 # ----------------------------------------------------- Pipeline and serving
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:

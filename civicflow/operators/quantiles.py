@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RANGE_BITS = 32  # values of one range; of microseconds, a little over an hour
@@ -24,18 +24,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                 out_col: str = "median_x2") -> DataFrame:
+                 out_col: str = "median_x2", weight: Column | None = None) -> DataFrame:
     """Per group, twice the exact median of the non-null integer ``value_col``
     (the sum of the two middle values; an odd count repeats the middle one).
 
     Returning twice the median keeps the result an exact integer, so the
     caller can divide and round it exactly.  Groups without a value are
-    absent.
+    absent.  A row counts as often as ``weight`` says, or once.
     """
     g = list(group_cols)
     counts = (df.where(F.col(value_col).isNotNull())
-              .select(*g, F.col(value_col).cast("long").alias("_v"))
-              .groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
+              .select(*g, F.col(value_col).cast("long").alias("_v"), (F.lit(1) if weight is None else weight).alias("_w"))
+              .groupBy(*g, "_v").agg(F.sum("_w").alias("_c"))
               .withColumn("_range", F.shiftright("_v", RANGE_BITS)))
     group = Window.partitionBy(*g)
     ranges = (counts.groupBy(*g, "_range").agg(F.sum("_c").alias("_n"))

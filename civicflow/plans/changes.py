@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicflow import schema as S
-from civicflow.functions import floor_div, micros_between
+from civicflow.functions import floor_div, micros_between, parse_iso_timestamp
 from civicflow.functions.timecalc import as_ntz
 from civicflow.plans import audits
 from civicflow.plans import silver as SV
@@ -328,6 +328,25 @@ def late_changes(changes: DataFrame, chunk: int = 1 << 16) -> DataFrame:
                        secs.alias("lateness_seconds"))
 
 
+def missed_requests(pages: DataFrame, changes: DataFrame, scan_from: dt.datetime = S.CUTOFF,
+                    landed_at: dt.datetime = S.LANDING_AS_OF) -> DataFrame:
+    """Requests the scan should have landed and did not: the change feed has
+    them with a creation time inside the scan, and no landed row has their key.
+
+    Few changes belong here, so the landed keys are first cut down to those of
+    such changes.  That join takes its small side as a broadcast, or a Bloom
+    filter of it in front of the shuffle, as Spark sees fit; the exact check
+    then joins two small tables.
+    """
+    once = changes.dropDuplicates(["change_id"]).select(
+        "unique_key", parse_iso_timestamp(F.col("created_date")).alias("created_date"), F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"))
+    keys = materialize(once.where("unique_key is not null and created_date is not null").groupBy("unique_key").agg(
+        F.min("created_date").alias("created_date"), F.min("fetched_at").alias("first_fetched_at"), F.count("*").alias("changes"))
+        .where((F.col("created_date") >= as_ntz(scan_from)) & (F.col("created_date") < as_ntz(landed_at))))
+    landed = pages.select("unique_key").join(keys.select("unique_key"), "unique_key", "left_semi").distinct()
+    return keys.join(landed, "unique_key", "left_anti")
+
+
 # ------------------------------------------------------------------ SQL
 # DuckDB reference SQL of the change-feed queries.
 

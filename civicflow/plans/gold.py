@@ -137,6 +137,12 @@ def g5_bottleneck_analysis(silver: DataFrame, boards: DataFrame | None = None) -
     agg = silver.where(_district().isNotNull()).groupBy("council_district").agg(
         F.count_if(~F.col("is_closed")).alias("open_volume"),
         F.count_if(F.col("is_closed")).alias("closed_volume"))
+    return _label_with_board(bottlenecks(agg), boards).select(*S.GOLD_COLUMNS["g5_bottleneck_analysis"])
+
+
+def bottlenecks(agg: DataFrame) -> DataFrame:
+    """``agg`` (open and closed volume per district) with the ratio of each
+    district and of the city, and whether the district's is higher."""
     # The aggregate has one row per district, so the citywide totals are a
     # window over that small table rather than a second pass over Silver.
     everywhere = Window.partitionBy()
@@ -150,12 +156,11 @@ def g5_bottleneck_analysis(silver: DataFrame, boards: DataFrame | None = None) -
                .when(F.col("closed_volume") == 0, F.lit(True)) \
                .otherwise(scaled.cast("decimal(38,0)") * F.col("_cc").cast("decimal(38,0)")
                           > F.col("_co").cast("decimal(38,0)") * F.lit(10_000))
-    out = with_city.withColumns({
+    return with_city.withColumns({
         "open_to_closed_ratio": ratio,
         "citywide_ratio": round_ratio(F.col("_co"), F.col("_cc"), 4),
         "exceeds_citywide": exceeds,
     })
-    return _label_with_board(out, boards).select(*S.GOLD_COLUMNS["g5_bottleneck_analysis"])
 
 
 def sla_counts(silver: DataFrame, keys: list[str]) -> DataFrame:
