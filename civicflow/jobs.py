@@ -12,6 +12,7 @@ import json
 import os
 import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from civicflow.plans import (
     serving, silver,
 )
 from civicflow.plans.serving import NO_FILTER, Filters
-from civicflow.session import apply_job_settings, materialize, run_dir
+from civicflow.session import apply_job_settings, run_dir
 from civicflow.sources import bronze, lake, parts
 from civicflow.sources.tables import (
     DASHBOARD_REQUESTS, FETCH_ATTEMPTS, REQUEST_CHANGES, REQUEST_PAGES, lake_dir, read_table,
@@ -35,10 +36,25 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, REQUEST_PAGES)
 
 
-_SILVER_LOCK = threading.Lock()
+_STORE_LOCK = threading.RLock()
 _POINTER = "_current.json"
 
 
+def _kept(spark: SparkSession, base: str, source: str, build: Callable[[str], object]) -> str:
+    """Path of the table that ``build`` wrote under ``base`` from ``source``,
+    written now unless the last one came from the same source.  Each build
+    writes a new folder and then a pointer to it, so it never overwrites a
+    table being read."""
+    pointer = os.path.join(base, _POINTER)
+    with _STORE_LOCK:
+        current = json.loads(lake.read_text(spark, pointer)) if lake.exists(spark, pointer) else {}
+        if current.get("source") != source:
+            current = {"source": source, "path": os.path.join(base, uuid.uuid4().hex[:12])}
+            build(current["path"])
+            lake.write_text(spark, pointer, json.dumps(current))
+    return current["path"]
+
+
 def _silver_base(spark: SparkSession, root: str, as_of=S.LANDING_AS_OF) -> str:
     tag = str(as_of).replace(" ", "T").replace(":", "")
     return os.path.join(lake_dir(spark, root), f"silver-{tag}")
@@ -57,24 +73,13 @@ def silver_rows(spark: SparkSession, root: str, as_of=S.LANDING_AS_OF) -> DataFr
     day-partitioned Parquet table, pruned to the columns and days they use,
     instead of cleaning Bronze again for every query.  The table is built
     on first use, and again whenever the input files change (their size,
-    count and modification time are recorded in the manifest).  Each build
-    writes a new folder and then a pointer to it, so a concurrent build
-    never overwrites a table being read.
+    count and modification time are recorded in the manifest).
     """
     apply_job_settings(spark)
-    source = table_path(root, REQUEST_PAGES)
-    base = _silver_base(spark, root, as_of)
-    pointer = os.path.join(base, _POINTER)
-    with _SILVER_LOCK:
-        stamp = lake.fingerprint(spark, source)
-        current = json.loads(lake.read_text(spark, pointer)) if lake.exists(spark, pointer) else {}
-        if current.get("source_fingerprint") != stamp:
-            folder = os.path.join(base, uuid.uuid4().hex[:12])
-            audits.refresh_silver(spark, _pages(spark, root), folder, as_of,
-                                  extra={"source_fingerprint": stamp})
-            current = {"source_fingerprint": stamp, "path": folder}
-            lake.write_text(spark, pointer, json.dumps(current))
-    return lake.read_silver(spark, current["path"])
+    stamp = lake.fingerprint(spark, table_path(root, REQUEST_PAGES))
+    path = _kept(spark, _silver_base(spark, root, as_of), stamp, lambda folder: audits.refresh_silver(
+        spark, _pages(spark, root), folder, as_of, extra={"source_fingerprint": stamp}))
+    return lake.read_silver(spark, path)
 
 
 def silver_plan(spark: SparkSession, root: str, as_of=S.LANDING_AS_OF) -> DataFrame:
@@ -148,7 +153,11 @@ def g11_geo_density(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- Serving
 
 def _gold(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return gold.gold_builders()[name](silver_rows(spark, root))
+    """A stored Gold table, built on first use and again when Silver was."""
+    rows = silver_rows(spark, root)
+    path = _kept(spark, os.path.join(lake_dir(spark, root), "gold", name), _stored_silver(spark, root), lambda folder:
+                 lake.write_sorted(gold.gold_builders()[name](rows), folder, gold.gold_order(name)))
+    return spark.read.parquet(path)
 
 
 def options_districts(spark: SparkSession, root: str) -> DataFrame:
@@ -243,11 +252,8 @@ def channel_matrix(spark: SparkSession, root: str, filters: Filters = NO_FILTER)
 
 def display_columns(spark: SparkSession, root: str) -> DataFrame:
     """Chart-ready labels and values for every dashboard chart."""
-    s = silver_rows(spark, root)
-    builders = gold.gold_builders()
-    tables = {n: builders[n](s) for n in ("g4_temporal_trends", "g7_hourly_heatmap",
-                                          "g9_hotspot_zips", "g3_agency_efficiency",
-                                          "g11_geo_density")}
+    tables = {n: _gold(spark, root, n) for n in ("g4_temporal_trends", "g7_hourly_heatmap",
+                                                 "g9_hotspot_zips", "g3_agency_efficiency", "g11_geo_density")}
     return serving.display_columns(tables)
 
 
@@ -521,26 +527,19 @@ def parse_filter_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_kpi_requests(spark: SparkSession, root: str) -> DataFrame:
     """Headline tiles for every valid logged KPI request."""
-    s = silver_rows(spark, root)
-    return requests_log.batch_kpi_requests(_log(spark, root), gold.g1_district_performance(s),
-                                           gold.g10_open_backlog_aging(s))
+    return requests_log.batch_kpi_requests(_log(spark, root), _gold(spark, root, "g1_district_performance"),
+                                           _gold(spark, root, "g10_open_backlog_aging"))
 
 
 def batch_district_requests(spark: SparkSession, root: str) -> DataFrame:
     """District chart rows for every valid logged district request."""
     return requests_log.batch_district_requests(
-        _log(spark, root), gold.g1_district_performance(silver_rows(spark, root)))
+        _log(spark, root), _gold(spark, root, "g1_district_performance"))
 
 
 def batch_serving_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Replay of the whole dashboard request log against Gold built once
-    (Silver persisted for the eleven builders, Gold tables checkpointed)."""
-    s = silver_rows(spark, root).persist()
-    try:
-        tables = {n: materialize(b(s)) for n, b in gold.gold_builders().items()}
-    finally:
-        s.unpersist()
-    return requests_log.batch_serving_requests(_log(spark, root), tables)
+    """Replay of the whole dashboard request log against the stored Gold."""
+    return requests_log.batch_serving_requests(_log(spark, root), {n: _gold(spark, root, n) for n in S.GOLD_TABLES})
 
 
 def filter_aware_panels(spark: SparkSession, root: str) -> DataFrame:

@@ -33,8 +33,10 @@ def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
     absent.  A row counts as often as ``weight`` says, or once.
     """
     g = list(group_cols)
-    counts = (df.where(F.col(value_col).isNotNull())
-              .select(*g, F.col(value_col).cast("long").alias("_v"), (F.lit(1) if weight is None else weight).alias("_w"))
+    # Rows without a value weigh nothing.  A filter would reach the scan and keep
+    # Spark from sharing it with other aggregates over the same rows.
+    weight = F.when(F.col(value_col).isNotNull(), F.lit(1) if weight is None else weight).otherwise(0)
+    counts = (df.select(*g, F.col(value_col).cast("long").alias("_v"), weight.alias("_w"))
               .groupBy(*g, "_v").agg(F.sum("_w").alias("_c"))
               .withColumn("_range", F.shiftright("_v", RANGE_BITS)))
     group = Window.partitionBy(*g)

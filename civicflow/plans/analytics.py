@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from civicflow import schema as S
 from civicflow.functions import floor_div, micros_between, round_ratio
 from civicflow.functions.timecalc import MICROS_PER_DAY, MICROS_PER_HOUR, as_ntz
-from civicflow.plans.gold import closure_rate, hours_sum_aggs, mean_hours, sla_counts
+from civicflow.plans.gold import closure_rate, hours_sum_aggs, mean_hours, performance, sla_counts
 from civicflow.plans.serving import NO_FILTER, Filters
 
 
@@ -113,15 +113,9 @@ def approx_daily_distinct_keys(silver: DataFrame, rsd: float = 0.01) -> DataFram
 def borough_performance(silver: DataFrame) -> DataFrame:
     """Per cleaned borough ('UNSPECIFIED' included): volume, closed count,
     closure rate, and mean and median resolution hours."""
-    from civicflow.plans.gold import _with_median_hours
-    agg = silver.groupBy("borough").agg(
-        F.count(F.lit(1)).alias("total_volume"),
-        F.count_if(F.col("is_closed")).alias("closed_volume"),
-        *hours_sum_aggs())
-    agg = _with_median_hours(agg, silver, ["borough"])
-    return agg.select("borough", F.col("total_volume").cast("long"),
-                      F.col("closed_volume").cast("long"), closure_rate().alias("closure_rate"),
-                      mean_hours().alias("avg_resolution_hours"), "median_resolution_hours")
+    return performance(silver, ["borough"]).select(
+        "borough", "total_volume", "closed_volume", closure_rate().alias("closure_rate"),
+        "avg_resolution_hours", "median_resolution_hours")
 
 
 def channel_resolution_mix(silver: DataFrame) -> DataFrame:

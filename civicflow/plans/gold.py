@@ -50,12 +50,26 @@ def closure_rate(closed: str = "closed_volume", total: str = "total_volume") ->
     return round_ratio(F.col(closed), F.col(total), 4)
 
 
-def _with_median_hours(agg: DataFrame, silver: DataFrame, keys: list[str]) -> DataFrame:
-    """Attach the rounded exact median resolution hours per group."""
-    med = exact_median(silver.select(*keys, resolution_micros().alias("_m")), keys, "_m", "_mx2")
-    return join_null_safe(agg, med, keys, "left").withColumn(
-        "median_resolution_hours",
-        round_ratio(F.col("_mx2"), F.lit(2 * MICROS_PER_HOUR), 2, wide=True))
+def performance(silver: DataFrame, keys: list[str]) -> DataFrame:
+    """Volume, closed count, and mean and median resolution hours per group.
+    Requests with equal resolution times are counted once; every figure comes
+    from these counts, so Silver is read and shuffled once."""
+    # Closed requests are told apart by a key, so that both uses below keep the same columns and share one shuffle.
+    times = silver.groupBy(*keys, resolution_micros().alias("_m"), "is_closed").agg(F.count(F.lit(1)).alias("_c"))
+    agg = times.groupBy(*keys).agg(
+        F.sum("_c").alias("total_volume"), F.coalesce(F.sum(F.when(F.col("is_closed"), F.col("_c"))), F.lit(0)).alias("closed_volume"),
+        F.sum((F.col("_m").cast("decimal(38,0)") * F.col("_c")).cast("decimal(38,0)")).cast("decimal(38,0)").alias("_hsum"),
+        F.coalesce(F.sum(F.when(F.col("_m").isNotNull(), F.col("_c"))), F.lit(0)).alias("_hcnt"))
+    return with_hours(agg, times, keys, "_m", F.col("_c"))
+
+
+def with_hours(agg: DataFrame, times: DataFrame, keys: list[str], time: str, weight: Column) -> DataFrame:
+    """``agg`` with its mean resolution hours (see ``hours_sum_aggs``) and the
+    exact median over ``times``, each of which counts ``weight`` times."""
+    med = exact_median(times, keys, time, "_mx2", weight)
+    return join_null_safe(agg, med, keys, "left").withColumns({
+        "avg_resolution_hours": mean_hours(),
+        "median_resolution_hours": round_ratio(F.col("_mx2"), F.lit(2 * MICROS_PER_HOUR), 2, wide=True)})
 
 
 def primary_board(silver: DataFrame) -> DataFrame:
@@ -76,13 +90,7 @@ def g1_district_performance(silver: DataFrame, boards: DataFrame | None = None)
     """Volume, closed count, and mean and median resolution hours per
     non-null district (whatever the status), with its primary board."""
     boards = primary_board(silver) if boards is None else boards
-    rows = silver.where(_district().isNotNull())
-    agg = rows.groupBy("council_district").agg(
-        F.count(F.lit(1)).alias("total_volume"),
-        F.count_if(F.col("is_closed")).alias("closed_volume"),
-        *hours_sum_aggs())
-    agg = _with_median_hours(agg, rows, ["council_district"])
-    out = agg.withColumn("avg_resolution_hours", mean_hours())
+    out = performance(silver.where(_district().isNotNull()), ["council_district"])
     return _label_with_board(out, boards).select(*S.GOLD_COLUMNS["g1_district_performance"])
 
 
@@ -102,14 +110,7 @@ def g2_complaint_distribution(silver: DataFrame) -> DataFrame:
 def g3_agency_efficiency(silver: DataFrame) -> DataFrame:
     """Volume, closed count, mean and median hours and closure rate per
     (agency, agency_name) pair."""
-    keys = ["agency", "agency_name"]
-    agg = silver.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_volume"),
-        F.count_if(F.col("is_closed")).alias("closed_volume"),
-        *hours_sum_aggs())
-    agg = _with_median_hours(agg, silver, keys)
-    out = agg.withColumns({"avg_resolution_hours": mean_hours(),
-                           "closure_rate": closure_rate()})
+    out = performance(silver, ["agency", "agency_name"]).withColumn("closure_rate", closure_rate())
     return out.select(*S.GOLD_COLUMNS["g3_agency_efficiency"])
 
 

@@ -96,7 +96,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
     Columns are unpivoted to (column, value) and counted per distinct pair,
     so each column's distinct count is one grouped count after a single
     shuffle of distinct values, instead of one expanded copy of the table
-    per column.
+    per column.  An empty table has a row for each column too.
     """
     text_cols = [f for f, t in raw.dtypes if t == "string"]
     long = _unpivot_fields(raw, [], text_cols)
@@ -110,7 +110,10 @@ def column_profile(raw: DataFrame) -> DataFrame:
         F.count(v).cast("long").alias("distinct_values"),
         F.min(F.length(v)).cast("int").alias("min_length"),
         F.max(F.length(v)).cast("int").alias("max_length"))
-    return prof
+    names = raw.sparkSession.createDataFrame([(c,) for c in text_cols], "column_name string")
+    counts = ("rows", "nulls", "blanks", "distinct_values")
+    return names.join(prof, "column_name", "left").select(
+        "column_name", *(F.coalesce(c, F.lit(0)).alias(c) for c in counts), "min_length", "max_length")
 
 
 def unpivot_union(frames: list[DataFrame]) -> DataFrame:

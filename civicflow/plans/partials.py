@@ -16,9 +16,7 @@ from pyspark.sql import types as T
 
 from civicflow import schema as S
 from civicflow.functions import round_ratio
-from civicflow.functions.timecalc import MICROS_PER_HOUR
 from civicflow.operators import top_k_with_ties, top_value_per_group
-from civicflow.operators.quantiles import exact_median, join_null_safe
 from civicflow.plans import gold
 from civicflow.sources import parts
 
@@ -78,12 +76,6 @@ def _time_sums(keys: list[str], rows: DataFrame) -> DataFrame:
                                    F.sum(spent).cast("decimal(38,0)").alias("_hsum"), F.sum(timed).alias("_hcnt"))
 
 
-def _median(keys: list[str], rows: DataFrame) -> DataFrame:
-    times = rows.select(*keys, F.explode(F.arrays_zip("durations", "duration_rows")).alias("_")).select(*keys, "_.*")
-    found = exact_median(times, keys, "durations", "_mx2", weight=F.col("duration_rows"))
-    return found.select(*keys, round_ratio(F.col("_mx2"), F.lit(2 * MICROS_PER_HOUR), 2, wide=True).alias("median_resolution_hours"))
-
-
 def gold_from_partials(partials: DataFrame) -> dict[str, DataFrame]:
     """The Gold tables g1 to g9 over the days in ``partials``; each equals the
     one built from the Silver rows of these days."""
@@ -92,7 +84,8 @@ def gold_from_partials(partials: DataFrame) -> dict[str, DataFrame]:
 
     def times(*columns: str) -> DataFrame:
         rows, keys = _group(partials, *columns), list(columns)
-        return join_null_safe(_time_sums(keys, rows).withColumn("avg_resolution_hours", gold.mean_hours()), _median(keys, rows), keys, "left")
+        listed = rows.select(*keys, F.explode(F.arrays_zip("durations", "duration_rows")).alias("_")).select(*keys, "_.*")
+        return gold.with_hours(_time_sums(keys, rows), listed, keys, "durations", F.col("duration_rows"))
 
     boards = top_value_per_group(volumes("council_district", "community_board"), ["council_district"], "community_board", "volume",
                                  "primary_community_board")

@@ -214,7 +214,7 @@ def _answer(endpoint: str, reqs: DataFrame, table: DataFrame) -> DataFrame:
                              else ("complaint_types", "complaint_type"))
         sets = reqs.withColumn("_set", F.array_sort(F.array_distinct(list_col)))
         ranked = _ranked(_set_members(sets, table, "_set", key_col), ["_set"], order, limit)
-        keyed = sets.select("request_id", "_set").join(ranked, "_set")
+        keyed = sets.select("request_id", "_set").join(ranked, "_set", "left")
     elif kind == "date":
         # Each distinct range becomes the days it covers within the table's
         # own span, so ranges join on the day instead of by comparison.
@@ -227,22 +227,24 @@ def _answer(endpoint: str, reqs: DataFrame, table: DataFrame) -> DataFrame:
         days = ranges.where(lo <= hi).select(
             "_lo", "_hi", F.explode(F.sequence(lo, hi)).alias("created_date_partition"))
         ranked = _ranked(days.join(table, "created_date_partition"), ["_lo", "_hi"], order, limit)
-        keyed = keyed_reqs.join(ranked, ["_lo", "_hi"])
+        keyed = keyed_reqs.join(ranked, ["_lo", "_hi"], "left")
     else:
         # Unfiltered endpoints give every request the same rows; the answer
         # is bounded by the table (at most a few hundred rows), so it joins
         # to the requests on the endpoint as the small side.
         ranked = _ranked(table, [], order, limit).withColumn("endpoint", F.lit(endpoint))
-        keyed = reqs.select("request_id", "endpoint").join(ranked, "endpoint")
-    return keyed.select("request_id", F.lit(endpoint).alias("endpoint"), "position",
-                        _payload(cols).alias("payload"))
+        keyed = reqs.select("request_id", "endpoint").join(ranked, "endpoint", "left")
+    nothing = F.col("position").isNull()
+    return keyed.select("request_id", F.lit(endpoint).alias("endpoint"), F.coalesce("position", F.lit(0)).alias("position"),
+                        F.when(nothing, F.lit("[]")).otherwise(_payload(cols)).alias("payload"))
 
 
 def batch_serving_requests(log: DataFrame, gold: dict[str, DataFrame]) -> DataFrame:
     """Replay the whole request log: for every logged request, the rows its
     endpoint returns under its own filters, one JSON payload per row with
-    its position.  Options and KPI answers are one row each; a request the
-    dashboard would reject gets one row with an error payload."""
+    its position.  Options and KPI answers are one row each.  At position 0,
+    a request whose filters match nothing has an empty list, and one that the
+    dashboard would reject an error."""
     parsed = parse_filter_requests(log)
     valid = parsed.where(F.col("valid"))
     parts = []

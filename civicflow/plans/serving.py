@@ -262,11 +262,11 @@ def display_columns(gold: dict[str, DataFrame]) -> DataFrame:
                     F.col("closure_rate") * 100, "percent",
                     [F.desc("total_volume"), F.asc("agency"), F.asc("agency_name")])
     bubbles = part(serve_map(g11), "map",
-                   F.concat(F.lit("District "), F.col("council_district").cast("string")),
+                   F.concat(F.lit("D"), F.col("council_district").cast("string")),
                    F.sqrt(F.col("total_volume")) / 2, "bubble_size",
                    [F.desc("total_volume"), F.asc("council_district")])
     rates = part(serve_map(g11), "map_closure",
-                 F.concat(F.lit("District "), F.col("council_district").cast("string")),
+                 F.concat(F.lit("D"), F.col("council_district").cast("string")),
                  F.col("closure_rate") * 100, "percent",
                  [F.desc("total_volume"), F.asc("council_district")])
     return reduce(DataFrame.unionByName, [temporal, heatmap, hotspots, agencies, bubbles, rates])
@@ -357,8 +357,10 @@ SERVING_QUERIES = {
     "options_dates": "SELECT min(created_date_partition) AS date_min, "
                      "max(created_date_partition) AS date_max FROM g4_temporal_trends",
     "kpi": f"""SELECT CAST(coalesce(sum(total_volume), 0) AS BIGINT) AS total_volume,
-       sum(closed_volume) AS closed_volume,
-       avg(avg_resolution_hours) AS mean_of_district_hours
+       coalesce(CAST(bround(CAST(sum(closed_volume) * 100 AS DECIMAL(20, 0)) / sum(total_volume), 2) AS DOUBLE), 0.0D)
+         AS closure_rate,
+       coalesce(CAST(bround(CAST(sum(CAST(rint(avg_resolution_hours * 100) AS BIGINT)) AS DECIMAL(20, 0))
+         / (count(avg_resolution_hours) * 100), 2) AS DOUBLE), 0.0D) AS avg_resolution_hours
 FROM g1_district_performance WHERE {_IN_DISTRICTS}""",
     "serve_temporal": """SELECT created_date_partition, total_volume, closed_volume, closure_rate,
        avg_resolution_hours, day_of_week FROM g4_temporal_trends

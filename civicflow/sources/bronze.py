@@ -32,7 +32,7 @@ def land_pages(spark: SparkSession, scanned: DataFrame, bronze_path: str, *,
                            F.col("record").alias("value"))
     pages = pages.observe(seen, F.count(F.lit(1)).alias("records"))
     pages.write.mode("overwrite").partitionBy(PAGE_COLUMN).text(bronze_path)
-    files = lake.partition_values(spark, bronze_path, PAGE_COLUMN)
+    files = sorted(map(lake.folder_value, lake.partition_values(spark, bronze_path, PAGE_COLUMN)))
     ended = dt.datetime.now(dt.timezone.utc)
     record = {
         "dataset_id": dataset_id,
@@ -82,7 +82,7 @@ def land_records(spark: SparkSession, pages: DataFrame, bronze_path: str) -> dic
     lines = pages.select(F.col(PAGE_COLUMN), F.to_json(F.struct(*fields)).alias("value"))
     lines = lines.observe(seen, F.count(F.lit(1)).alias("records"))
     lines.write.mode("overwrite").partitionBy(PAGE_COLUMN).text(bronze_path)
-    files = lake.partition_values(spark, bronze_path, PAGE_COLUMN)
+    files = sorted(map(lake.folder_value, lake.partition_values(spark, bronze_path, PAGE_COLUMN)))
     ended = dt.datetime.now(dt.timezone.utc)
     record = {
         "ingestion_layer": "bronze", "schema_version": 1,

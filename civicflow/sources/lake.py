@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,7 +78,8 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of the ``column=value`` folders directly under ``path``, as
-    they are written in the folder names."""
+    they are written in the folder names (``folder_value`` gives the value
+    itself)."""
     p, fs = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -90,6 +92,12 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(out)
 
 
+def folder_value(name: str) -> str:
+    """The partition value that Spark wrote as ``name``: characters that folder
+    names may not hold stand there as %XX."""
+    return re.sub("%([0-9A-Fa-f]{2})", lambda m: chr(int(m[1], 16)), name)
+
+
 def write_manifest(spark: SparkSession, folder: str, record: dict) -> str:
     """Write ``record`` as ``_manifest.json`` inside ``folder``; Spark's file
     listing skips names starting with an underscore, so the manifest never

@@ -22,7 +22,8 @@ def transport(url: str, params: dict, headers: dict, timeout: float):
     start, end = params["$where"].split("'")[1], params["$where"].split("'")[3]
     day = start[:10]
     plan = script.get(day, {})
-    calls_file = os.path.join(url, f"calls-{day}-{params['$offset']}")
+    # Slices may start on the same day and run side by side, so each has its own file.
+    calls_file = os.path.join(url, f"calls-{start.replace(':', '')}-{params['$offset']}")
     calls = int(open(calls_file).read()) if os.path.exists(calls_file) else 0
     with open(calls_file, "w") as fh:
         fh.write(str(calls + 1))

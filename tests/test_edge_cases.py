@@ -9,8 +9,10 @@ import datetime as dt
 
 import pytest
 
+from civicflow import jobs
 from civicflow import schema as S
-from civicflow.plans import gold, serving, silver
+from civicflow.plans import gold, ingest_audit, requests_log, serving, silver
+from civicflow.sources import bronze, lake
 
 AS_OF = dt.datetime(2026, 4, 10, 12, 0)
 
@@ -184,3 +186,28 @@ def test_stray_percent_signs_and_newlines(spark):
     df = spark.createDataFrame([("Noise%20-%20100%", "2026-04-02T00:00:00\n"), ("a+%C3%A9", "2026-04-02T00:00:00")], "q string, t string")
     got = df.select(_decode(df["q"]).alias("q"), parse_iso_timestamp(df["t"]).isNull().alias("bad")).collect()
     assert [tuple(r) for r in got] == [("Noise - 100%", True), ("a é", False)]
+
+
+def test_profile_of_an_empty_table_has_every_column(spark, small_root):
+    pages = spark.read.parquet(f"{small_root}/request_pages.parquet")
+    rows = ingest_audit.column_profile(pages.limit(0)).collect()
+    assert len(rows) == len([t for _, t in pages.dtypes if t == "string"])
+    assert {tuple(r)[1:] for r in rows} == {(0, 0, 0, 0, None, None)}
+
+
+def test_manifest_names_pages_as_landed(spark, scratch):
+    # Page names made up for the test.
+    names = ["a:b 1%.json", "plain.json", "50%3A.json"]
+    pages = spark.createDataFrame([("1", n) for n in names], "unique_key string, source_page string")
+    bronze.land_records(spark, pages, scratch)
+    assert lake.read_manifest(spark, scratch)["page_files"] == sorted(names)
+
+
+def test_a_request_that_matches_nothing_has_an_empty_answer(spark, small_root):
+    # Log lines made up for the test.
+    log = spark.createDataFrame([(1, "/api/g1_districts", "district=999"), (2, "/api/g2_complaints", "complaint_type=none+such"),
+                                 (3, "/api/g4_temporal", "date_from=2030-01-01"), (4, "/api/g1_districts", "district=x")],
+                                "request_id long, endpoint string, query_string string")
+    tables = {n: jobs._gold(spark, small_root, n) for n in gold.gold_builders()}
+    got = {r.request_id: (r.position, r.payload) for r in requests_log.batch_serving_requests(log, tables).collect()}
+    assert got == {1: (0, "[]"), 2: (0, "[]"), 3: (0, "[]"), 4: (0, '{"error":"invalid filters"}')}

@@ -38,7 +38,7 @@ def test_pages_until_short_page(spark, scratch):
     assert df.count() == 45
     # 25 rows: pages of 10, 10, 5.  20 rows: 10, 10, then an empty page ends it.
     assert pages == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)]
-    assert os.path.exists(os.path.join(scratch, "calls-2026-04-02-20"))
+    assert os.path.exists(os.path.join(scratch, "calls-2026-04-02T000000.000-20"))
 
 
 def test_transient_failures_are_retried(spark, scratch):
@@ -55,7 +55,7 @@ def test_three_failures_fail_the_scan(spark, scratch):
 def test_client_error_fails_fast(spark, scratch):
     with pytest.raises(Exception, match="refused with HTTP 401"):
         run(spark, scratch, {"2026-04-01": {"rows": 3, "fail": [401]}}).count()
-    assert open(os.path.join(scratch, "calls-2026-04-01-0")).read() == "1"
+    assert open(os.path.join(scratch, "calls-2026-04-01T000000.000-0")).read() == "1"
 
 
 def test_fetch_page_backoff():

@@ -48,7 +48,7 @@ def test_display_labels(spark, small_root):
     first_day = tables["g4_temporal_trends"].agg(F.min("created_date_partition")).first()[0]
     assert temporal[0]["label"] == first_day.strftime("%b %d")
     assert len(by_chart["hotspots"]) <= 25 and all(" · " in r["label"] for r in by_chart["hotspots"])
-    g11 = {f"District {r['council_district']}": r for r in tables["g11_geo_density"].collect()}
+    g11 = {f"D{r['council_district']}": r for r in tables["g11_geo_density"].collect()}
     for r in by_chart["map"]:
         assert r["value"] == pytest.approx(g11[r["label"]]["total_volume"] ** 0.5 / 2)
     for r in by_chart["map_closure"]:

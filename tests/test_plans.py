@@ -50,6 +50,19 @@ def test_filters_reach_the_scan(spark, small_root):
     assert "PushedFilters: [IsNotNull(http_status), EqualTo(http_status,200)]" in plan(df)
 
 
+def test_serving_reads_only_its_stored_table(spark, small_root):
+    text = plan(jobs.kpi(spark, small_root))
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 1 and "/gold/g1_district_performance/" in scans[0] and "median" not in scans[0]
+
+
+def test_performance_reads_silver_once_and_boards_once(spark, small_root):
+    table = gold.g1_district_performance(jobs.silver_rows(spark, small_root))
+    table.collect()
+    final = table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 2, final
+
+
 def test_gold_is_one_shuffle_per_table(spark, small_root):
     spark.catalog.clearCache()
     text = plan(gold.g4_temporal_trends(jobs.silver_rows(spark, small_root)))

@@ -40,6 +40,7 @@ def views(spark, small_root):
 
 def frame_version(name, t, f):
     calls = {
+        "kpi": lambda: serving.kpi(t["g1_district_performance"], f),
         "serve_temporal": lambda: serving.serve_temporal(t["g4_temporal_trends"], f),
         "serve_map": lambda: serving.serve_map(t["g11_geo_density"], f),
         "serve_districts": lambda: serving.serve_districts(t["g1_district_performance"], f),
@@ -59,7 +60,7 @@ def frame_version(name, t, f):
 
 
 @pytest.mark.parametrize("index", range(len(FILTERS)))
-@pytest.mark.parametrize("name", sorted(set(serving.SERVING_QUERIES) - {"kpi"}))
+@pytest.mark.parametrize("name", sorted(serving.SERVING_QUERIES))
 def test_sql_equals_dataframe(spark, views, name, index):
     f = FILTERS[index]
     got = [tuple(r) for r in serving.serving_sql(spark, name, f).collect()]
