@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from civicflow.llm.bpe import SharedCodec, Vocabulary, default_vocabulary, ragged
+from civicflow.llm.bpe import SharedCodec, Vocabulary, default_vocabulary
+from civicflow.llm.buffers import ragged
 from civicflow.llm.text import documents, stored
 
 BLOCK = 8192  # documents that one bitmap numbers

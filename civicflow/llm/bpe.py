@@ -27,7 +27,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm.buffers import KeyTable, blocks, padded
+from civicflow.llm.buffers import KeyTable, blocks, padded, ragged
 from civicflow.llm.text import documents
 
 LEXICON_WORDS = 50_000
@@ -98,14 +98,6 @@ def split_words(data: np.ndarray, breaks: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins[:n])
 
 
-def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Indices start, start + 1, ... of every range, one after the other."""
-    total = np.cumsum(lengths)
-    if not len(total) or not total[-1]:
-        return np.zeros(0, np.int64)
-    return np.arange(total[-1]) + np.repeat(starts - (total - lengths), lengths)
-
-
 class Lexicon:
     """Minimal acyclic transducer from words to their numbers, and the ids of
     each.  ``arcs`` has for each state and byte (256: the word ends) the next

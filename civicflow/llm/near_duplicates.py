@@ -10,7 +10,10 @@ the remaining pairs are compared once, on their full sets.
 Within a list each node is first compared with one other, the hub.  The
 second round compares only nodes that no link has joined so far.  So a group
 of many near copies costs about one comparison for each, and no link between
-two groups is lost.
+two groups is lost.  Each pair must also pass a bound from sketches of its two
+sets before the sets themselves are fetched.  Once the groups are known, the
+links inside each are counted by comparing blocks of its sets; they never
+become rows.
 
 Words are as in the other operators, with A-Z in lower case.  A document of
 fewer than five words has its whole sequence as its one shingle; a null or
@@ -27,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicflow.llm.buffers import RangeHashes, blocks, mix
+from civicflow.llm.buffers import RangeHashes, blocks, mix, ragged
 from civicflow.llm.components import connected_components
 from civicflow.llm.text import documents, stored
 
@@ -39,6 +42,10 @@ _LOW = np.uint64(64 - _BUCKET_BITS)
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _GAP = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
+_CLASSES = 128  # of shingles, whose numbers make up a sketch
+_BLOCK = 1000  # entries of a list that are compared with as many others at once
+_BLOCK_SHINGLES = 400_000  # in a block of sets of one group, about
+_PAIRS = 1 << 20  # looked at together
 _PLACE = mix(np.arange(1, WORDS + 2, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -74,24 +81,40 @@ def _node(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles)))[0].astype(np.int64))
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Number of shingles in each class, in units that grow with the set; the
+    unit comes last."""
+    counts = np.bincount((shingles & np.uint64(_CLASSES - 1)).astype(np.int64), minlength=_CLASSES)
+    unit = 1 + counts.max(initial=0) // 65_535
+    return np.append(-(-counts // unit), unit).astype(np.uint16).tobytes()
+
+
+def most_shared(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """For each pair of sketches, the most shingles that the sets can share."""
+    def counts(sketches: pa.Array) -> np.ndarray:
+        rows = np.frombuffer(b"".join(sketches.to_pylist()), np.uint16).reshape(-1, _CLASSES + 1).astype(np.int64)
+        return rows[:, :-1] * rows[:, -1:]
+    return np.minimum(counts(a), counts(b)).sum(1)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document, and at the end of the partition one for each
     hash range with the number of shingles in it."""
-    names = ["doc_id", "n_shingles", "node", "bucket", "n"]
+    names = ["doc_id", "n_shingles", "node", "sketch", "bucket", "n"]
     counts = np.zeros(1 << _BUCKET_BITS, np.int64)
     for batch in batches:
-        sizes, nodes = [], []
+        sizes, nodes, sketches = [], [], []
         for shingles in shingle_sets(batch.column(1)):
-            counts += np.bincount((shingles >> _LOW).astype(np.int64), minlength=len(counts)) if len(shingles) > 50_000 else 0
-            if len(shingles) <= 50_000:
-                np.add.at(counts, (shingles >> _LOW).astype(np.int64), 1)
+            np.add.at(counts, (shingles >> _LOW).astype(np.int64), 1)
             sizes.append(len(shingles))
             nodes.append(_node(shingles) if len(shingles) else None)
+            sketches.append(sketch(shingles) if len(shingles) else None)
         none = pa.nulls(len(sizes), pa.int64())
-        yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), none, none], names)
+        yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                               pa.array(sketches, pa.binary()), none, none], names)
     used = np.flatnonzero(counts)
     none = pa.nulls(len(used), pa.int64())
-    yield pa.record_batch([none, none, none, pa.array(used), pa.array(counts[used])], names)
+    yield pa.record_batch([none, none, none, pa.nulls(len(used), pa.binary()), pa.array(used), pa.array(counts[used])], names)
 
 
 def _rarity(buckets: DataFrame) -> np.ndarray:
@@ -155,13 +178,37 @@ def _pairs(a: str, b: str) -> list[Column]:
     return [F.least(f"{a}.node", f"{b}.node").alias("a"), F.greatest(f"{a}.node", f"{b}.node").alias("b")]
 
 
+def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes whose sketches allow them to be similar enough."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            on = (100 + percent) * most_shared(batch.column(3), batch.column(4)) >= percent * batch.column(2).to_numpy()
+            yield pa.record_batch(batch.filter(pa.array(on)).columns[:2], ["a", "b"])
+
+    def of(side: str) -> DataFrame:
+        return nodes.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}"), F.col("size").alias(f"size_{side}"))
+    both = pairs.distinct().join(of("a"), "a").join(of("b"), "b")
+    return both.select("a", "b", F.col("size_a") + F.col("size_b"), "sketch_a", "sketch_b").mapInArrow(keep, "a long, b long")
+
+
 def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs of nodes whose full sets are similar enough.
+    """Those of the pairs of nodes whose full sets are similar enough."""
+    pairs = stored(_plausible(pairs, nodes, percent), "candidates")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
+    full = _sets_of(wanted, docs)
 
-    A node's set comes from its first document.  A bit map of fixed size
-    tells tasks which documents to look at; the join on the id is exact."""
-    pairs = stored(pairs.distinct(), "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
+    def with_sets(rows: DataFrame, side: str, name: str) -> DataFrame:
+        return rows.join(full.select(F.col("node").alias(side), F.col("shingles").alias(name)), side)
+
+    both = with_sets(with_sets(pairs, "a", "x"), "b", "y").select(
+        "a", "b", F.size(F.array_intersect("x", "y")).cast("long").alias("shared"), (F.size("x") + F.size("y")).cast("long").alias("sizes"))
+    return stored(both.filter((100 + percent) * F.col("shared") >= percent * F.col("sizes")).select("a", "b"), "near-links")
+
+
+def _sets_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The full set of each wanted ``node``, from its first document.  A bit
+    map of fixed size tells tasks which documents to look at; the join on the
+    id is exact."""
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _FILTER_BITS))
     words = (wanted.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word"))
              .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("bit", F.lit(64)).cast("int"))).alias("bits")).toArrow())
@@ -177,27 +224,119 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) ->
             yield pa.record_batch([batch.column(0), pa.array([_node(x) if len(x) else None for x in found], pa.int64()),
                                    pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))], ["doc_id", "node", "shingles"])
 
-    full = stored(docs.filter("doc_id is not null").select("doc_id", "text", bit.alias("bit"))
-                  .mapInArrow(sets, "doc_id long, node long, shingles array<long>"), "shingle-sets")
-
-    def with_sets(rows: DataFrame, side: str, name: str) -> DataFrame:
-        first = wanted.select(F.col("node").alias(side), F.col("doc_id").alias("first"))
-        own = full.select(F.col("doc_id").alias("first"), F.col("node").alias(side), F.col("shingles").alias(name))
-        return rows.join(own.join(first, [side, "first"], "left_semi").drop("first"), side)
-
-    both = with_sets(with_sets(pairs, "a", "x"), "b", "y").select(
-        "a", "b", F.size(F.array_intersect("x", "y")).cast("long").alias("shared"), (F.size("x") + F.size("y")).cast("long").alias("sizes"))
-    return stored(both.filter((100 + percent) * F.col("shared") >= percent * F.col("sizes")).select("a", "b"), "near-links")
-
-
-def similar_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``,
-    the smallest id reachable over links of at least ``percent`` similarity."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    full = (docs.filter("doc_id is not null").select("doc_id", "text", bit.alias("bit"))
+            .mapInArrow(sets, "doc_id long, node long, shingles array<long>"))
+    return stored(full.join(wanted, ["doc_id", "node"], "left_semi").dropDuplicates(["node"]).drop("doc_id"), "shingle-sets")
+
+
+def _later_counts(after: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The four counts of later shingles of each entry, as ``_later`` gives them."""
+    shifts = np.arange(0, 64, 16, dtype=np.uint64)
+    return (after.view(np.uint64)[:, None] >> shifts & np.uint64(_MOST)).astype(np.int64) * (1 + size // _MOST)[:, None]
+
+
+def _pairs_apart(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes of different components that share a list and may link.
+
+    A list is compared in blocks, each with itself and each other one, so
+    that one list with very many entries is spread over tasks.  Pairs that the
+    filters rule out never leave the comparison."""
+    blocks_of = F.ceil(F.col("entries") / _BLOCK)
+    own = F.pmod(F.xxhash64("node"), blocks_of)
+    met = F.explode(F.transform(F.sequence(F.lit(0), blocks_of - 1), lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j"))))
+    dealt = lists.select("shingle", met.alias("_"), own.alias("own"), "node", F.col("size").cast("long").alias("size"), "after", "component", "apart")
+    keys = ["shingle", "i", "j"]
+    together = dealt.select("shingle", "_.*", "own", "node", "size", "after", "component", "apart").repartition(*keys).sortWithinPartitions(*keys)
+
+    def candidates(rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        shingle, i, j, own, node, size, after, component, apart = rows
+        first = np.flatnonzero(np.append(True, (shingle[1:] != shingle[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])))
+        end = np.repeat(np.append(first[1:], len(shingle)), np.diff(np.append(first, len(shingle))))
+        following = end - np.arange(len(shingle)) - 1
+        later, total, start = _later_counts(after, size), np.cumsum(following), 0
+        while start < len(shingle):
+            stop = max(start + 1, int(np.searchsorted(total, (total[start - 1] if start else 0) + _PAIRS, "right")))
+            x = np.repeat(np.arange(start, stop), following[start:stop])
+            y = ragged(np.arange(start, stop) + 1, following[start:stop])
+            start = stop
+            on = (component[x] != component[y]) & (apart[x] | apart[y]) & ((i[x] == j[x]) | (own[x] != own[y]))
+            on &= 100 * np.minimum(size[x], size[y]) >= percent * np.maximum(size[x], size[y])
+            x, y = x[on], y[on]
+            on = (100 + percent) * (1 + np.minimum(later[x], later[y]).sum(1)) >= percent * (size[x] + size[y])
+            if on.any():
+                a, b = node[x[on]], node[y[on]]
+                found = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0)
+                yield pa.record_batch([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            new = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            held = [np.concatenate(x) for x in zip(held, new)] if held else new
+            # The last list may go on in the next batch.
+            last = len(held[0]) - int(np.argmax(np.append(np.any([c[::-1] != c[-1] for c in held[:3]], 0), True))) if len(held[0]) else 0
+            if last > 0:
+                yield from candidates([c[:last] for c in held])
+                held = [c[last:] for c in held]
+        if held and len(held[0]):
+            yield from candidates(held)
+
+    return together.mapInArrow(compare, "a long, b long")
+
+
+def _link_counts(grouped: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Per ``node`` in a group of several: to how many documents with another
+    set it is linked.  All sets of a group are compared, in blocks."""
+    sizes = grouped.join(nodes, "node")
+    total = sizes.groupBy("component").agg(F.ceil(F.sum("size") / _BLOCK_SHINGLES).alias("blocks"))
+    dealt = sizes.join(total, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    full = _sets_of(dealt.select("node", "doc_id"), docs).join(dealt.select("node", "component", "copies", "blocks", "own"), "node")
+    met = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(
+        F.least(k, "own").alias("i"), F.greatest(k, "own").alias("j"))))
+    both = (full.select("component", met.alias("_"), "own", "node", "copies", "shingles")
+            .groupBy("component", "_.i", "_.j").agg(F.collect_list(F.struct("own", "node", "copies", "shingles")).alias("sets")))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j, sets in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                own, node, copies, shingles = sets.values.flatten()
+                own, node, copies = (c.to_numpy() for c in (own, node, copies))
+                size = np.diff(shingles.offsets.to_numpy())
+                _, column = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
+                shared = overlaps(np.repeat(np.arange(len(size)), size), column, len(size))
+                linked = (100 + percent) * shared >= percent * (size[:, None] + size[None, :]).astype(np.int64)
+                linked &= ~np.eye(len(size), dtype=bool) if i == j else own[:, None] != own[None, :]
+                yield pa.record_batch([pa.array(node), pa.array(linked @ copies)], ["node", "n_links"])
+
+    return both.select("i", "j", "sets").mapInArrow(count, "node long, n_links long").groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
+def overlaps(row: np.ndarray, column: np.ndarray, n: int) -> np.ndarray:
+    """Shared members of each two of ``n`` sets, given as one (row, column) for
+    each member.  Members of a single set are left out first."""
+    often = np.flatnonzero(np.bincount(column) > 1)
+    place = np.full(int(column.max(initial=0)) + 1, -1)
+    place[often] = np.arange(len(often))
+    column = place[column]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((n, n), np.float64)
+    for first in range(0, len(often), 4096):
+        a, b = np.searchsorted(column, [first, first + 4096])
+        part = np.zeros((n, 4096), np.float32)
+        part[row[a:b], column[a:b] - first] = 1
+        shared += part @ part.T
+    return np.rint(shared).astype(np.int64)
+
+
+def _groups(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows with their node; nodes with their first document, size, sketch and
+    number of copies; and the component of every node that has a link."""
     described = stored(docs.mapInArrow(
-        _describe, "doc_id long, n_shingles long, node long, bucket long, n long"), "shingle-counts")
-    rows = described.filter("bucket is null").select("doc_id", "n_shingles", "node")
-    nodes = rows.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+        _describe, "doc_id long, n_shingles long, node long, sketch binary, bucket long, n long"), "shingle-counts")
+    rows = described.filter("bucket is null").select("doc_id", "n_shingles", "node", "sketch")
+    nodes = stored(rows.filter("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.first("sketch").alias("sketch"), F.count("*").alias("copies")), "nodes")
 
     entries = _listed(docs, _rarity(described.filter("bucket is not null")), percent)
     same = Window.partitionBy("shingle")
@@ -215,32 +354,42 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
 
     joined = connected_components(links)
     # A list of two entries is done; both were compared.
-    placed = (lists.filter("entries > 2").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-              .join(joined.select(F.col("node").alias("h"), F.col("component").alias("hub_component")),
-                    F.col("hub.node") == F.col("h"), "left"))
-    placed = stored(placed.select("shingle", entry, "component",
-                                  (F.col("component") != F.coalesce("hub_component", "hub.node")).alias("apart")), "placed-lists")
-    left = placed.filter("apart").select("shingle", "x", F.col("component").alias("cx"))
-    right = placed.select("shingle", F.col("x").alias("y"), F.col("component").alias("cy"))
-    rest = left.join(right, "shingle").filter("cx <> cy").filter(_may_link("x", "y", percent)).select(*_pairs("x", "y"))
-    rest = rest.join(near.distinct(), ["a", "b"], "left_anti")
-    links = links.unionByName(_links(rest, nodes, docs, percent))
-
-    groups = connected_components(links).join(nodes, "node")
+    hubs = joined.select(F.col("node").alias("h"), F.col("component").alias("hub_component"))
+    placed = (lists.filter("entries > 2").join(joined, "node", "left").join(hubs, F.col("hub.node") == F.col("h"), "left")
+              .withColumn("component", F.coalesce("component", "node"))
+              .withColumn("apart", F.col("component") != F.coalesce("hub_component", "hub.node")))
+    links = links.unionByName(_links(_pairs_apart(placed, percent), nodes, docs, percent))
+    return rows, nodes, stored(connected_components(links), "near-components")
+
+
+def _least_ids(rows: DataFrame, nodes: DataFrame, grouped: DataFrame) -> DataFrame:
+    """``rows`` with ``component_id``, the least id of their group."""
+    groups = grouped.join(nodes.select("node", "doc_id"), "node")
     least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     groups = groups.join(least, "component").select("node", "component_id")
-    return (rows.join(nodes.select("node", F.col("doc_id").alias("first_id")), "node", "left")
-            .join(groups, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "first_id", "doc_id").alias("component_id")))
+    return (rows.join(nodes.select("node", F.col("doc_id").alias("first_id"), "copies"), "node", "left").join(groups, "node", "left")
+            .withColumn("component_id", F.coalesce("component_id", "first_id", "doc_id")))
+
+
+def similar_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``, the
+    smallest id reachable over links of at least ``percent`` similarity, and
+    ``n_links``, the number of other rows linked with it directly."""
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    rows, nodes, grouped = _groups(docs, percent)
+    links = _link_counts(grouped, nodes, docs, percent)
+    n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
+    return _least_ids(rows, nodes, grouped).join(links, "node", "left").select("doc_id", "n_shingles", "component_id", n_links.alias("n_links"))
 
 
 def keep_one_of_each_group(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """``docs`` without the rows that have a near duplicate of a smaller id,
     directly or over other documents.  Rows without an id stay."""
-    groups = stored(similar_groups(docs, percent).filter("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(groups, docs["doc_id"] == groups["doc_id"], "left_anti")
+    found = _least_ids(*_groups(docs.select(F.col("doc_id").cast("long"), "text"), percent))
+    later = stored(found.filter("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
+    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Group of near duplicates of every document."""
+    """Group of near duplicates of every document, and its links."""
     return similar_groups(documents(spark, root))

@@ -63,21 +63,30 @@ def _similar(rows) -> dict:
     for i, t, *_ in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
         sets[i] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
-    group = {i: i for i in sets}
+    group, links = {i: i for i in sets}, {i: 0 for i in sets}
+    texts = [(i, sets[i]) for i, *_ in rows]
+    for a, x in texts:
+        links[a] = sum(bool(x) and 100 * len(x & y) >= 75 * len(x | y) for _, y in texts) - bool(x)
     for _ in sets:
         for a in sets:
             for b in sets:
                 if None not in (a, b) and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
-    return {i: (len(s), group[i]) for i, s in sets.items()}
+    return {i: (len(s), group[i], links[i]) for i, s in sets.items()}
 
 
 def test_near_duplicates(docs, rows):
     got = near_duplicates.similar_groups(docs).collect()
     assert len(got) == len(rows)
-    assert {r[0]: (r[1], r[2]) for r in got} == _similar(rows)
+    assert {r[0]: (r[1], r[2], r[3]) for r in got} == _similar(rows)
     kept = {r[0] for r in near_duplicates.keep_one_of_each_group(docs).select("doc_id").collect()}
-    assert kept == {i for i, (_, group) in _similar(rows).items() if i == group}
+    assert kept == {i for i, (_, group, _) in _similar(rows).items() if i == group}
+
+
+def test_near_duplicates_in_small_blocks(docs, rows, monkeypatch):
+    for name, size in (("_BLOCK", 3), ("_BLOCK_SHINGLES", 100), ("_PAIRS", 5)):
+        monkeypatch.setattr(near_duplicates, name, size)
+    assert {r[0]: (r[1], r[2], r[3]) for r in near_duplicates.similar_groups(docs).collect()} == _similar(rows)
 
 
 def test_quality_measures(docs, rows):
