@@ -8,6 +8,7 @@ its rows in the joins can be split over tasks.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +46,18 @@ def connected_components(links: DataFrame) -> DataFrame:
                 links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         before = state
         links = stored(_star(_star(links, larger=True), larger=False), "links")
+
+
+def groups(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` nodes the least one that it reaches over the links
+    between ``a`` and ``b``."""
+    least = np.arange(n)
+    while len(a):
+        low = np.minimum(least[a], least[b])
+        np.minimum.at(least, least[a], low)
+        np.minimum.at(least, least[b], low)
+        while (least[least] != least).any():
+            least = least[least]
+        apart = least[a] != least[b]
+        a, b = a[apart], b[apart]
+    return least

@@ -7,13 +7,13 @@ order of rarity comes from counts over all documents.  Length, position and
 the make-up of what follows the shared shingle rule out most partners, and
 the remaining pairs are compared once, on their full sets.
 
-Within a list each node is first compared with one other, the hub.  The
-second round compares only nodes that no link has joined so far.  So a group
-of many near copies costs about one comparison for each, and no link between
-two groups is lost.  Each pair must also pass a bound from sketches of its two
-sets before the sets themselves are fetched.  Once the groups are known, the
-links inside each are counted by comparing blocks of its sets; they never
-become rows.
+Within a list each node is first paired with one other, the hub; after that,
+only nodes that no chain of pairs has joined are paired.  So a group of many
+near copies has about one pair for each, and none is lost between groups.  A
+pair must also pass a bound from sketches of its two sets.  Each group of nodes
+that pairs join is then brought together once, and all its sets are compared
+exactly, in blocks.  What comes out is the number of links of each document and
+one link to the least node of its group there, never a row for each link.
 
 Words are as in the other operators, with A-Z in lower case.  A document of
 fewer than five words has its whole sequence as its one shingle; a null or
@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.llm.buffers import RangeHashes, blocks, mix, ragged
-from civicflow.llm.components import connected_components
+from civicflow.llm.components import connected_components, groups
 from civicflow.llm.text import documents, stored
 
 SIMILARITY = 75  # percent
@@ -43,9 +43,10 @@ _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _GAP = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
 _CLASSES = 128  # of shingles, whose numbers make up a sketch
-_BLOCK = 1000  # entries of a list that are compared with as many others at once
-_BLOCK_SHINGLES = 400_000  # in a block of sets of one group, about
+_BLOCK = 1000  # entries of a list, or sets of a group, that are compared with as many others at once
+_BLOCK_SHINGLES = 400_000  # in such sets together, about
 _PAIRS = 1 << 20  # looked at together
+_WHOLE, _LARGEST = 1023, (1 << 23) - 1  # of 10 and 24 bits, the latter with a sign
 _PLACE = mix(np.arange(1, WORDS + 2, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -129,8 +130,9 @@ def _rarity(buckets: DataFrame) -> np.ndarray:
 
 
 def _listed(docs: DataFrame, rank: np.ndarray, percent: int) -> DataFrame:
-    """Every node under its rarest shingles, with the size of its set, the
-    shingle's place in it, and how the later ones spread over four classes."""
+    """Every node under its rarest shingles.  ``about`` has the size of its set
+    (24 bits) and, for each of four classes, which share of the set comes after
+    that shingle (10 bits, rounded up)."""
     ranks = docs.sparkSession.sparkContext.broadcast(rank)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,36 +148,33 @@ def _listed(docs: DataFrame, rank: np.ndarray, percent: int) -> DataFrame:
                                 | shingles & np.uint64((1 << int(_LOW)) - 1))
                 first = n + (-percent * n // 100) + 1
                 kinds = (order & np.uint64(3))[:, None] == np.arange(4, dtype=np.uint64)
-                after = -(-(kinds.sum(0) - np.cumsum(kinds[:first], 0)) // (1 + n // _MOST))
-                after = (after.astype(np.uint64) << np.arange(0, 64, 16, dtype=np.uint64)).sum(1, dtype=np.uint64)
-                parts.append((order[:first].view(np.int64), np.full(first, node), np.full(first, n), after.view(np.int64)))
+                after = -(-(kinds.sum(0) - np.cumsum(kinds[:first], 0)) * _WHOLE // n)
+                if n > _LARGEST:  # such a set is taken to have anything after the shingle
+                    after[:] = _WHOLE
+                about = (after << np.arange(0, 40, 10)).sum(1) | min(n, _LARGEST) << 40
+                parts.append((order[:first].view(np.int64), np.full(first, node), about))
             if parts:
-                shingle, node, size, after = (np.concatenate(p) for p in zip(*parts))
-                yield pa.record_batch([pa.array(shingle), pa.array(node), pa.array(size.astype(np.int32)), pa.array(after)],
-                                      ["shingle", "node", "size", "after"])
+                yield pa.record_batch([pa.array(np.concatenate(p)) for p in zip(*parts)], ["shingle", "node", "about"])
 
-    return docs.select("text").mapInArrow(entries, "shingle long, node long, size int, after long")
+    return docs.select("text").mapInArrow(entries, "shingle long, node long, about long")
 
 
-_MOST = 65_535  # the four counts of later shingles are 16 bits each, of units that grow with the set
+def _size(about: Column) -> Column:
+    return F.shiftright(about, 40)
 
 
-def _later(entry: str, k: int) -> Column:
-    count = F.shiftrightunsigned(F.col(f"{entry}after"), 16 * k).bitwiseAND(F.lit(_MOST))
-    return count * (1 + F.floor(F.col(f"{entry}size") / _MOST))
+def _later(about: Column, k: int) -> Column:
+    """At least as many as the later shingles of class ``k``."""
+    return F.shiftright(about, 10 * k).bitwiseAND(F.lit(_WHOLE)) * _size(about) / _WHOLE
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Length, position and suffix filters at the first shared shingle: the
-    sets share it and at most the smaller count of each class after it."""
-    shared = F.lit(1) + sum(F.least(_later(f"{a}.", k), _later(f"{b}.", k)) for k in range(4))
-    sizes = F.col(f"{a}.size").cast("long") + F.col(f"{b}.size")
-    return ((100 * F.least(f"{a}.size", f"{b}.size").cast("long") >= percent * F.greatest(f"{a}.size", f"{b}.size").cast("long"))
-            & ((100 + percent) * shared >= percent * sizes))
-
-
-def _pairs(a: str, b: str) -> list[Column]:
-    return [F.least(f"{a}.node", f"{b}.node").alias("a"), F.greatest(f"{a}.node", f"{b}.node").alias("b")]
+def _may_link(a: Column, b: Column, percent: int) -> Column:
+    """Length, position and suffix filters at a shared shingle: if it is the
+    first one, the sets share it and at most the smaller number of each class
+    after it."""
+    shared = sum((F.least(_later(a, k), _later(b, k)) for k in range(4)), F.lit(1.001))
+    return ((100 * F.least(_size(a), _size(b)) >= percent * F.greatest(_size(a), _size(b)))
+            & ((100 + percent) * shared >= percent * (_size(a) + _size(b))))
 
 
 def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -191,50 +190,6 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", F.col("size_a") + F.col("size_b"), "sketch_a", "sketch_b").mapInArrow(keep, "a long, b long")
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs of nodes whose full sets are similar enough."""
-    pairs = stored(_plausible(pairs, nodes, percent), "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
-    full = _sets_of(wanted, docs)
-
-    def with_sets(rows: DataFrame, side: str, name: str) -> DataFrame:
-        return rows.join(full.select(F.col("node").alias(side), F.col("shingles").alias(name)), side)
-
-    both = with_sets(with_sets(pairs, "a", "x"), "b", "y").select(
-        "a", "b", F.size(F.array_intersect("x", "y")).cast("long").alias("shared"), (F.size("x") + F.size("y")).cast("long").alias("sizes"))
-    return stored(both.filter((100 + percent) * F.col("shared") >= percent * F.col("sizes")).select("a", "b"), "near-links")
-
-
-def _sets_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """The full set of each wanted ``node``, from its first document.  A bit
-    map of fixed size tells tasks which documents to look at; the join on the
-    id is exact."""
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _FILTER_BITS))
-    words = (wanted.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word"))
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("bit", F.lit(64)).cast("int"))).alias("bits")).toArrow())
-    bits = np.zeros(1 << _FILTER_BITS - 6, np.int64)
-    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
-    chosen = docs.sparkSession.sparkContext.broadcast(bits)
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column(2).to_numpy()
-            batch = batch.filter(pa.array(chosen.value[at >> 6] >> (at & 63) & 1 == 1))
-            found = list(shingle_sets(batch.column(1)))
-            yield pa.record_batch([batch.column(0), pa.array([_node(x) if len(x) else None for x in found], pa.int64()),
-                                   pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))], ["doc_id", "node", "shingles"])
-
-    full = (docs.filter("doc_id is not null").select("doc_id", "text", bit.alias("bit"))
-            .mapInArrow(sets, "doc_id long, node long, shingles array<long>"))
-    return stored(full.join(wanted, ["doc_id", "node"], "left_semi").dropDuplicates(["node"]).drop("doc_id"), "shingle-sets")
-
-
-def _later_counts(after: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The four counts of later shingles of each entry, as ``_later`` gives them."""
-    shifts = np.arange(0, 64, 16, dtype=np.uint64)
-    return (after.view(np.uint64)[:, None] >> shifts & np.uint64(_MOST)).astype(np.int64) * (1 + size // _MOST)[:, None]
-
-
 def _pairs_apart(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes of different components that share a list and may link.
 
@@ -244,16 +199,18 @@ def _pairs_apart(lists: DataFrame, percent: int) -> DataFrame:
     blocks_of = F.ceil(F.col("entries") / _BLOCK)
     own = F.pmod(F.xxhash64("node"), blocks_of)
     met = F.explode(F.transform(F.sequence(F.lit(0), blocks_of - 1), lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j"))))
-    dealt = lists.select("shingle", met.alias("_"), own.alias("own"), "node", F.col("size").cast("long").alias("size"), "after", "component", "apart")
+    dealt = lists.select("shingle", met.alias("_"), own.alias("own"), "node", "about", "component", "apart")
     keys = ["shingle", "i", "j"]
-    together = dealt.select("shingle", "_.*", "own", "node", "size", "after", "component", "apart").repartition(*keys).sortWithinPartitions(*keys)
+    together = dealt.select("shingle", "_.*", "own", "node", "about", "component", "apart").repartition(*keys).sortWithinPartitions(*keys)
 
     def candidates(rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        shingle, i, j, own, node, size, after, component, apart = rows
+        shingle, i, j, own, node, about, component, apart = rows
         first = np.flatnonzero(np.append(True, (shingle[1:] != shingle[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])))
         end = np.repeat(np.append(first[1:], len(shingle)), np.diff(np.append(first, len(shingle))))
         following = end - np.arange(len(shingle)) - 1
-        later, total, start = _later_counts(after, size), np.cumsum(following), 0
+        size = about >> 40
+        later = (about[:, None] >> np.arange(0, 40, 10) & _WHOLE) * size[:, None] / _WHOLE
+        total, start = np.cumsum(following), 0
         while start < len(shingle):
             stop = max(start + 1, int(np.searchsorted(total, (total[start - 1] if start else 0) + _PAIRS, "right")))
             x = np.repeat(np.arange(start, stop), following[start:stop])
@@ -262,7 +219,7 @@ def _pairs_apart(lists: DataFrame, percent: int) -> DataFrame:
             on = (component[x] != component[y]) & (apart[x] | apart[y]) & ((i[x] == j[x]) | (own[x] != own[y]))
             on &= 100 * np.minimum(size[x], size[y]) >= percent * np.maximum(size[x], size[y])
             x, y = x[on], y[on]
-            on = (100 + percent) * (1 + np.minimum(later[x], later[y]).sum(1)) >= percent * (size[x] + size[y])
+            on = (100 + percent) * (1.001 + np.minimum(later[x], later[y]).sum(1)) >= percent * (size[x] + size[y])
             if on.any():
                 a, b = node[x[on]], node[y[on]]
                 found = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0)
@@ -284,31 +241,56 @@ def _pairs_apart(lists: DataFrame, percent: int) -> DataFrame:
     return together.mapInArrow(compare, "a long, b long")
 
 
-def _link_counts(grouped: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Per ``node`` in a group of several: to how many documents with another
-    set it is linked.  All sets of a group are compared, in blocks."""
-    sizes = grouped.join(nodes, "node")
-    total = sizes.groupBy("component").agg(F.ceil(F.sum("size") / _BLOCK_SHINGLES).alias("blocks"))
-    dealt = sizes.join(total, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    full = _sets_of(dealt.select("node", "doc_id"), docs).join(dealt.select("node", "component", "copies", "blocks", "own"), "node")
+def _compared(grouped: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """All links inside each group of nodes, from their full sets.  Per pair of
+    blocks and node with links in it: to how many documents with another set,
+    and ``b``, the least node of those that links join there.
+
+    A node's set comes from its first document.  A bit map of fixed size tells
+    tasks which documents to look at; the join is exact."""
+    sizes = grouped.join(nodes.drop("sketch"), "node")
+    total = sizes.groupBy("component").agg(
+        F.greatest(F.ceil(F.sum("size") / _BLOCK_SHINGLES), F.ceil(F.count("*") / _BLOCK)).alias("blocks"))
+    wanted = stored(sizes.join(total, "component").select(
+        "doc_id", "node", "component", "copies", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("own")), "near-groups")
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _FILTER_BITS))
+    words = (wanted.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("bit", F.lit(64)).cast("int"))).alias("bits")).toArrow())
+    bits = np.zeros(1 << _FILTER_BITS - 6, np.int64)
+    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    chosen = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array(chosen.value[at >> 6] >> (at & 63) & 1 == 1))
+            found = list(shingle_sets(batch.column(1)))
+            yield pa.record_batch([batch.column(0), pa.array([_node(x) if len(x) else None for x in found], pa.int64()),
+                                   pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))], ["doc_id", "node", "shingles"])
+
+    full = (docs.filter("doc_id is not null").select("doc_id", "text", bit.alias("bit"))
+            .mapInArrow(sets, "doc_id long, node long, shingles array<long>")).join(wanted, ["doc_id", "node"])
     met = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(
         F.least(k, "own").alias("i"), F.greatest(k, "own").alias("j"))))
-    both = (full.select("component", met.alias("_"), "own", "node", "copies", "shingles")
-            .groupBy("component", "_.i", "_.j").agg(F.collect_list(F.struct("own", "node", "copies", "shingles")).alias("sets")))
+    together = (full.select("component", met.alias("_"), "own", "node", "copies", "shingles").groupBy("component", "_.i", "_.j")
+                .agg(F.collect_list(F.struct("own", "node", "copies", "shingles")).alias("sets")))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, j, sets in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                own, node, copies, shingles = sets.values.flatten()
-                own, node, copies = (c.to_numpy() for c in (own, node, copies))
-                size = np.diff(shingles.offsets.to_numpy())
+            for one_block, members in zip(batch.column(0).to_pylist(), batch.column(1)):
+                own, node, copies, shingles = members.values.flatten()
+                node, fresh = np.unique(node.to_numpy(), return_index=True)  # a repeated row comes twice
+                own, copies, shingles = own.to_numpy()[fresh], copies.to_numpy()[fresh], shingles.take(pa.array(fresh))
+                size = np.diff(shingles.offsets.to_numpy()).astype(np.int64)
                 _, column = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
                 shared = overlaps(np.repeat(np.arange(len(size)), size), column, len(size))
-                linked = (100 + percent) * shared >= percent * (size[:, None] + size[None, :]).astype(np.int64)
-                linked &= ~np.eye(len(size), dtype=bool) if i == j else own[:, None] != own[None, :]
-                yield pa.record_batch([pa.array(node), pa.array(linked @ copies)], ["node", "n_links"])
+                linked = (100 + percent) * shared >= percent * (size[:, None] + size[None, :])
+                linked &= ~np.eye(len(size), dtype=bool) if one_block else own[:, None] != own[None, :]
+                on = linked.any(1)
+                yield pa.record_batch([pa.array(node[on]), pa.array(node[groups(len(size), *np.nonzero(linked))][on]),
+                                       pa.array((linked @ copies)[on])], ["a", "b", "n_links"])
 
-    return both.select("i", "j", "sets").mapInArrow(count, "node long, n_links long").groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    return stored(together.select(F.col("i") == F.col("j"), "sets").mapInArrow(compare, "a long, b long, n_links long"), "near-links")
 
 
 def overlaps(row: np.ndarray, column: np.ndarray, n: int) -> np.ndarray:
@@ -329,64 +311,59 @@ def overlaps(row: np.ndarray, column: np.ndarray, n: int) -> np.ndarray:
     return np.rint(shared).astype(np.int64)
 
 
-def _groups(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Rows with their node; nodes with their first document, size, sketch and
-    number of copies; and the component of every node that has a link."""
+def _groups(docs: DataFrame, percent: int) -> DataFrame:
+    """``docs`` with the number of shingles, ``component_id`` and ``n_links``."""
     described = stored(docs.mapInArrow(
         _describe, "doc_id long, n_shingles long, node long, sketch binary, bucket long, n long"), "shingle-counts")
-    rows = described.filter("bucket is null").select("doc_id", "n_shingles", "node", "sketch")
-    nodes = stored(rows.filter("node is not null").groupBy("node").agg(
+    rows = described.filter("bucket is null").select("doc_id", "n_shingles", "node")
+    nodes = stored(described.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.first("sketch").alias("sketch"), F.count("*").alias("copies")), "nodes")
 
-    entries = _listed(docs, _rarity(described.filter("bucket is not null")), percent)
     same = Window.partitionBy("shingle")
     # The hub is the one with the fewest rarer shingles for its size: among
     # copies of a text, the one that is most like all others.
-    own = F.round(1 - sum(_later("", k) for k in range(4)) / F.col("size"), 3).alias("own")
-    lists = (entries.withColumn("hub", F.min(F.struct(own, "size", "node", "after")).over(same))
+    own = F.round(1 - sum(_later(F.col("about"), k) for k in range(4)) / _size(F.col("about")), 3).alias("own")
+    lists = (_listed(docs, _rarity(described.filter("bucket is not null")), percent)
+             .withColumn("hub", F.min(F.struct(own, _size(F.col("about")), "node", "about")).over(same))
              .withColumn("last", F.max("node").over(same)).withColumn("first", F.min("node").over(same))
-             .withColumn("entries", F.count("*").over(same)).filter("first <> last").drop("first", "last"))
+             .withColumn("entries", F.count("*").over(same)).filter("first <> last")
+             .select("shingle", "node", "about", F.col("hub.node").alias("hub"), F.col("hub.about").alias("hub_about"), "entries"))
     lists = stored(lists, "shingle-lists")
-    entry = F.struct("node", "size", "after").alias("x")
-    near = (lists.select(entry, "hub").filter("x.node <> hub.node").filter(_may_link("x", "hub", percent))
-            .select(*_pairs("x", "hub")))
-    links = _links(near, nodes, docs, percent)
+    near = lists.filter("node <> hub").filter(_may_link(F.col("about"), F.col("hub_about"), percent)).select(
+        F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    pairs = stored(_plausible(near, nodes, percent), "candidates")
 
-    joined = connected_components(links)
+    joined = connected_components(pairs)
     # A list of two entries is done; both were compared.
-    hubs = joined.select(F.col("node").alias("h"), F.col("component").alias("hub_component"))
-    placed = (lists.filter("entries > 2").join(joined, "node", "left").join(hubs, F.col("hub.node") == F.col("h"), "left")
+    hubs = joined.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
+    placed = (lists.filter("entries > 2").join(joined, "node", "left").join(hubs, "hub", "left")
               .withColumn("component", F.coalesce("component", "node"))
-              .withColumn("apart", F.col("component") != F.coalesce("hub_component", "hub.node")))
-    links = links.unionByName(_links(_pairs_apart(placed, percent), nodes, docs, percent))
-    return rows, nodes, stored(connected_components(links), "near-components")
-
+              .withColumn("apart", F.col("component") != F.coalesce("hub_component", "hub")))
+    pairs = pairs.unionByName(stored(_plausible(_pairs_apart(placed, percent), nodes, percent), "candidates"))
+    links = _compared(connected_components(pairs), nodes, docs, percent)
 
-def _least_ids(rows: DataFrame, nodes: DataFrame, grouped: DataFrame) -> DataFrame:
-    """``rows`` with ``component_id``, the least id of their group."""
-    groups = grouped.join(nodes.select("node", "doc_id"), "node")
-    least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    groups = groups.join(least, "component").select("node", "component_id")
-    return (rows.join(nodes.select("node", F.col("doc_id").alias("first_id"), "copies"), "node", "left").join(groups, "node", "left")
-            .withColumn("component_id", F.coalesce("component_id", "first_id", "doc_id")))
+    grouped = connected_components(links.select("a", "b")).join(nodes.select("node", "doc_id"), "node")
+    least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
+    found = (nodes.select("node", "doc_id", "copies").join(grouped.join(least, "component").select("node", "component_id"), "node", "left")
+             .join(counts, "node", "left")
+             .select("node", F.coalesce("component_id", "doc_id").alias("component_id"),
+                     (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    return rows.join(found, "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def similar_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``, the
     smallest id reachable over links of at least ``percent`` similarity, and
     ``n_links``, the number of other rows linked with it directly."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    rows, nodes, grouped = _groups(docs, percent)
-    links = _link_counts(grouped, nodes, docs, percent)
-    n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
-    return _least_ids(rows, nodes, grouped).join(links, "node", "left").select("doc_id", "n_shingles", "component_id", n_links.alias("n_links"))
+    return _groups(docs.select(F.col("doc_id").cast("long"), "text"), percent)
 
 
 def keep_one_of_each_group(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """``docs`` without the rows that have a near duplicate of a smaller id,
     directly or over other documents.  Rows without an id stay."""
-    found = _least_ids(*_groups(docs.select(F.col("doc_id").cast("long"), "text"), percent))
-    later = stored(found.filter("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
+    later = stored(similar_groups(docs, percent).filter("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicflow.llm.components import connected_components
+from civicflow.llm.components import connected_components, groups
 from civicflow.llm.text import stored
 from civicflow.llm.vectors import complete, embeddings, matrix, summed, usual_length
 
@@ -68,21 +68,6 @@ def similar_pairs(a: np.ndarray, b: np.ndarray, cosine: float) -> Iterator[tuple
         yield i, j
 
 
-def groups(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``n`` nodes the least one that it reaches over the links
-    between ``a`` and ``b``."""
-    least = np.arange(n)
-    while len(a):
-        low = np.minimum(least[a], least[b])
-        np.minimum.at(least, least[a], low)
-        np.minimum.at(least, least[b], low)
-        while (least[least] != least).any():
-            least = least[least]
-        apart = least[a] != least[b]
-        a, b = a[apart], b[apart]
-    return least
-
-
 def _tiles(vectors: DataFrame, axes: np.ndarray) -> DataFrame:
     """``label``, ``tile``, its ids and vectors, and its range on the first axis.
 
