@@ -42,7 +42,6 @@ _LOW = np.uint64(64 - _BUCKET_BITS)
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _GAP = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
-_CLASSES = 128  # of shingles, whose numbers make up a sketch
 _BLOCK = 1000  # entries of a list, or sets of a group, that are compared with as many others at once
 _BLOCK_SHINGLES = 400_000  # in such sets together, about
 _PAIRS = 1 << 20  # looked at together
@@ -83,19 +82,19 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def sketch(shingles: np.ndarray) -> bytes:
-    """Number of shingles in each class, in units that grow with the set; the
-    unit comes last."""
-    counts = np.bincount((shingles & np.uint64(_CLASSES - 1)).astype(np.int64), minlength=_CLASSES)
-    unit = 1 + counts.max(initial=0) // 65_535
-    return np.append(-(-counts // unit), unit).astype(np.uint16).tobytes()
+    """Number of shingles in each class, with 2.5 to 5 on average.  255 stands
+    for any number from there."""
+    classes = max(64, 1 << (len(shingles) // 5).bit_length())
+    counts = np.bincount((shingles & np.uint64(classes - 1)).astype(np.int64), minlength=classes)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
-def most_shared(a: pa.Array, b: pa.Array) -> np.ndarray:
-    """For each pair of sketches, the most shingles that the sets can share."""
-    def counts(sketches: pa.Array) -> np.ndarray:
-        rows = np.frombuffer(b"".join(sketches.to_pylist()), np.uint16).reshape(-1, _CLASSES + 1).astype(np.int64)
-        return rows[:, :-1] * rows[:, -1:]
-    return np.minimum(counts(a), counts(b)).sum(1)
+def most_shared(a: bytes, b: bytes) -> int:
+    """The most shingles that two sets can share, by their sketches."""
+    few, many = (np.frombuffer(x, np.uint8).astype(np.int64) for x in sorted((a, b), key=len))
+    for counts in (few, many):
+        counts[counts == 255] = 1 << 40
+    return int(np.minimum(few, many.reshape(-1, len(few)).sum(0)).sum())
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,8 +180,8 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes whose sketches allow them to be similar enough."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            on = (100 + percent) * most_shared(batch.column(3), batch.column(4)) >= percent * batch.column(2).to_numpy()
-            yield pa.record_batch(batch.filter(pa.array(on)).columns[:2], ["a", "b"])
+            on = [(100 + percent) * most_shared(a, b) >= percent * sizes for sizes, a, b in zip(*(c.to_pylist() for c in batch.columns[2:]))]
+            yield pa.record_batch(batch.filter(pa.array(on, pa.bool_())).columns[:2], ["a", "b"])
 
     def of(side: str) -> DataFrame:
         return nodes.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}"), F.col("size").alias(f"size_{side}"))

@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -83,6 +84,16 @@ def test_near_duplicates(docs, rows):
     assert kept == {i for i, (_, group, _) in _similar(rows).items() if i == group}
 
 
+def test_sketches_never_bound_too_low():
+    rng = np.random.default_rng(5)
+    for sizes in ((3, 4), (900, 1000), (90, 70_000)):
+        pool = rng.integers(0, 2**63, sum(sizes), dtype=np.uint64)
+        a, b = pool[:sizes[0]], pool[sizes[0] // 3:][:sizes[1]]
+        assert near_duplicates.most_shared(near_duplicates.sketch(a), near_duplicates.sketch(b)) >= len(np.intersect1d(a, b))
+    far = [near_duplicates.sketch(rng.integers(0, 2**63, 20_000, dtype=np.uint64)) for _ in range(2)]
+    assert near_duplicates.most_shared(*far) < 0.8 * 20_000
+
+
 def test_near_duplicates_in_small_blocks(docs, rows, monkeypatch):
     for name, size in (("_BLOCK", 3), ("_BLOCK_SHINGLES", 100), ("_PAIRS", 5)):
         monkeypatch.setattr(near_duplicates, name, size)
