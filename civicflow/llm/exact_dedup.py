@@ -67,8 +67,10 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return single
     again = docs.join(repeated, same_row(repeated), "left_semi")
-    return single.unionByName(again.withColumn("_sha", F.sha2(
-        F.regexp_replace(F.coalesce("text", F.lit("")), GAP, " "), 256)).dropDuplicates(["_sha"]).drop("_sha"))
+    # Packed into one column, the row's own names cannot clash with the hash.
+    packed = again.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).groupBy(
+        F.sha2(F.regexp_replace(F.coalesce("row.text", F.lit("")), GAP, " "), 256)).agg(F.first("row").alias("row"))
+    return single.unionByName(packed.select("row.*"))
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -5,9 +5,11 @@ A classifier trained on labelled documents gives each document a probability
 for every domain, and its words count towards the domains in that
 proportion.  One non-negative rate is then fitted to each document: the
 expected words by domain match the targets, with rates no further from one
-than that needs.  Such a rate is one plus a pull for each domain, weighted by
-the document's probabilities, and not below zero; Newton's method finds the
-pulls.  Documents with the same probabilities share a rate, so each step runs
+than that needs.  This is a least-squares fit by projected gradient steps.  All steps
+together pull a rate by an amount for each domain, weighted by the document's
+probabilities; the projection keeps it from falling below zero.  Steps are
+scaled for each domain, so that a rare one gets as close as the others.
+Documents with the same probabilities share a rate, so each step runs
 over their sums.  Targets that no rates reach are met as nearly as possible.
 
 The features are words that tell the domains apart, and marks for
@@ -92,12 +94,13 @@ def memberships(text: Column, tokens: Column, odds: dict[str, list[float]]) -> C
 
 
 def fit(measure: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]], n: int) -> np.ndarray:
-    """The ``n`` pulls at which the convex function that ``measure`` gives,
-    with its slope and curvature, is least."""
+    """The ``n`` pulls at which the convex function that ``measure`` gives, with
+    its slope and its curvature along each pull, is least: gradient steps, each
+    scaled by the curvature and halved until the value falls enough."""
     pulls = np.zeros(n)
     value, slope, curvature = measure(pulls)
     while np.abs(slope).max() > TOLERANCE:
-        way, size = -np.linalg.solve(curvature, slope), 1.0
+        way, size = -slope / curvature, 1.0
         while (after := measure(pulls + size * way))[0] > value + 1e-4 * size * (slope @ way):
             size /= 2
             if size < TIE:  # no lower value can be told apart
@@ -137,7 +140,6 @@ def _rated(docs: DataFrame, labels: DataFrame, targets: dict[str, float], column
     wanted = np.array([targets.get(d, 0.0) for d in domains])
     wanted = wanted / (wanted.sum() or 1)
     part = [F.col("cell")[k] / GRID for k in range(len(domains))]
-    pairs = [(a, b) for a in range(len(domains)) for b in range(a + 1)]
 
     def rate(pulls: np.ndarray) -> Column:
         return F.greatest(F.lit(0.0), sum((float(x) * p for x, p in zip(pulls, part)), F.lit(1.0)))
@@ -146,12 +148,9 @@ def _rated(docs: DataFrame, labels: DataFrame, targets: dict[str, float], column
         share, chosen = F.col("n") / total, F.col("rate")
         found = cells.withColumn("rate", rate(pulls)).agg(
             F.sum(share * chosen * chosen), *(F.sum(share * chosen * p) for p in part),
-            *(F.sum(F.when(chosen > 0, share * part[a] * part[b]).otherwise(0.0)) for a, b in pairs)).first()
+            *(F.sum(F.when(chosen > 0, share * p * p).otherwise(0.0)) for p in part)).first()
         square, *sums = (x or 0.0 for x in found)
-        curvature = TIE * np.eye(len(domains))
-        for (a, b), x in zip(pairs, sums[len(domains):]):
-            curvature[a, b] += x
-            curvature[b, a] = curvature[a, b]
+        curvature = TIE + np.array(sums[len(domains):])
         return (square / 2 - wanted @ pulls + TIE / 2 * pulls @ pulls,
                 np.array(sums[:len(domains)]) - wanted + TIE * pulls, curvature)
 

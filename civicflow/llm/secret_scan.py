@@ -97,6 +97,9 @@ def train(findings: DataFrame, most: int = LABELLED_FINDINGS) -> PipelineModel:
 def secrets(docs: DataFrame, findings: DataFrame, path: str | None = None) -> DataFrame:
     """``doc_id``, ``place`` among the document's candidates, ``secret`` and
     ``probability``, learned from the labelled ``findings``."""
-    scored = train(findings).transform(with_features(candidates(docs, path)))
+    found = candidates(docs, path)
+    if findings.filter("is_secret is not null").isEmpty():  # nothing to learn from, so nothing counts as a secret
+        return found.select("doc_id", "place", F.col("candidate").alias("secret"), F.lit(0.0).alias("probability")).limit(0)
+    scored = train(findings).transform(with_features(found))
     return (scored.withColumn("probability", vector_to_array("probability")[1]).filter(F.col("probability") >= MIN_PROBABILITY)
             .select("doc_id", "place", F.col("candidate").alias("secret"), "probability"))

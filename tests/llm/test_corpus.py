@@ -197,6 +197,26 @@ def test_secrets(spark):
     assert [(r.doc_id, r.secret) for r in secret_scan.secrets(docs, findings).collect()] == [(1, code[0])]
 
 
+def test_no_secrets_without_findings_or_documents(spark):
+    findings = spark.createDataFrame([], "candidate string, path string, before string, after string, is_secret boolean")
+    docs = spark.createDataFrame([(1, "token = 'abcdefgh12345678'")], "doc_id long, text string")  # made up
+    assert secret_scan.secrets(docs, findings).count() == 0
+    assert secret_scan.secrets(docs.limit(0), findings).count() == 0
+
+
+def test_exact_duplicates_keep_a_column_named_as_the_hash(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", "y"), (1, "a  b", "x", "y"), (2, "c", "x", "y")], "doc_id long, text string, _sha string, row string")
+    kept = exact_dedup.drop_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_a_second_codec_in_one_application_uses_the_same_file(docs):
+    first, second = (bpe.corpus_codec(docs, bpe.default_vocabulary(), 50) for _ in range(2))
+    assert first.files == second.files and first.files
+    plain = bpe.Vocabulary(bpe.default_vocabulary(), special=False)
+    assert bpe.SharedCodec(docs.sparkSession, plain).key != bpe.SharedCodec(docs.sparkSession, first.vocabulary.value).key
+
+
 def test_secrets_at_the_start_and_without_quotes(spark):
     # Hashes made up for the test; none is a real credential.
     code = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(300)]
