@@ -186,6 +186,22 @@ def test_licences(spark):
     found = {r.doc_id: r for r in licenses.licences(docs).collect()}
     assert (found[1].family, found[1].line) == ("mit", 1)
     assert found[5].family == "unknown" and not {2, 3} & set(found)
+    assert 4 not in found
+
+
+def test_licences_in_tags_wrapped_texts_and_other_words(spark):
+    texts = {"SPDX-License-Identifier: Apache-2.0": "apache", "Licensed under GPLv3.": "gpl", "License: LGPL-2.1": "gpl", "Licensed under MPL 2.0.": "mozilla",
+             "All rights reserved.": "proprietary", "words before it.\n\nReleased under the Umbrella license.": "unknown",
+             "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met": "bsd",
+             "the public copy of the terms was released in march": None, "She had a license to drive and a copy of the map.": None, "\n \n": None,
+             "and so on. " * 20_000: None}
+    plain = [("the river and the house of stone were with her that morning " * (1 + i % 4)).strip() + ".\nno more came of it" for i in range(60)]
+    docs = spark.createDataFrame([(i, t, 1, "x", [1.0]) for i, t in enumerate([*texts, *plain, "All rights reserved."])],
+                                 "doc_id long, text string, line int, words string, probability array<double>")
+    found = {r.doc_id: (r.line, r.family) for r in licenses.licences(docs).collect()}
+    want = {i: (2 if "Umbrella" in t else 0, family) for i, (t, family) in enumerate(texts.items()) if family}
+    assert found == want | {len(texts) + len(plain): (0, "proprietary")}
+    assert licenses.licences(docs.limit(0)).count() == 0
 
 
 def test_secrets(spark):
