@@ -24,7 +24,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.llm.quality_rules import bound
@@ -155,7 +155,8 @@ def train(docs: DataFrame) -> tuple[PipelineModel, float, float]:
         if family != UNKNOWN:
             licensed |= _confirms(F.col("words"), family)
     plain = stored(plain.withColumn("words", tokens(F.col("paragraph"))).filter(~licensed).select("paragraph").repartition(1), "plain-paragraphs")
-    plain = plain.withColumn("k", F.monotonically_increasing_id().cast("int"))  # one part, so they count up from 0
+    # A bounded sample, so one task can number it.
+    plain = plain.withColumn("k", F.row_number().over(Window.orderBy(F.xxhash64("paragraph"), "paragraph")) - 1)
     # Every third example also stands among ordinary text.
     around = known.filter("k % 3 = 0").join(plain.withColumnRenamed("paragraph", "other"), "k").select(
         "k", "family", F.concat_ws(" ", "other", "paragraph").alias("paragraph"))
