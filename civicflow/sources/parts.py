@@ -23,12 +23,26 @@ from civicflow.sources import lake
 _LISTS = "_table"
 
 
+# Newest list that this process has seen of each table.  Lists are numbered
+# without gaps, so a stream that adds one with every micro-batch need not read
+# the names of all of them each time.
+_SEEN: dict[str, int] = {}
+
+
+def _list(path: str, number: int) -> str:
+    return os.path.join(path, _LISTS, f"{number:08d}.json")
+
+
 def _newest(spark: SparkSession, path: str) -> int:
-    p, fs = lake._fs(spark, os.path.join(path, _LISTS))
-    if not fs.exists(p):
-        return 0
-    names = [s.getPath().getName() for s in fs.listStatus(p)]
-    return max((int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()), default=0)
+    number = _SEEN.get(path, 0)
+    if not number or not lake.exists(spark, _list(path, number)):
+        p, fs = lake._fs(spark, os.path.join(path, _LISTS))
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        number = max((int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()), default=0)
+    while number and lake.exists(spark, _list(path, number + 1)):
+        number += 1
+    _SEEN[path] = number
+    return number
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -41,14 +55,14 @@ def current(spark: SparkSession, path: str) -> dict:
     number = _newest(spark, path)
     if not number:
         raise FileNotFoundError(f"no table at {path}")
-    return json.loads(lake.read_text(spark, os.path.join(path, _LISTS, f"{number:08d}.json")))
+    return json.loads(lake.read_text(spark, _list(path, number)))
 
 
 def commit(spark: SparkSession, path: str, table: dict) -> None:
     """Make ``table`` the current state of the table at ``path``: a complete
     file appears under its name in one step, or not at all."""
     number = _newest(spark, path) + 1
-    target = os.path.join(path, _LISTS, f"{number:08d}.json")
+    target = _list(path, number)
     draft = os.path.join(path, _LISTS, f"{uuid.uuid4().hex}.draft")
     lake.write_text(spark, draft, json.dumps(table, indent=2, default=str, sort_keys=True))
     source, fs = lake._fs(spark, draft)

@@ -1,12 +1,12 @@
 """Streaming aggregates with results kept as upserted tables: hourly change
 windows on fetch time, and daily intake per agency as pages land.
 
-Neither uses a watermark: late rows must still revise their window or day,
-so the aggregation state keeps every group: one per hour, or per day and
-agency.  The hourly counts are exact under repeated delivery, for which the
-state also keeps the id of every change; it grows with the feed, on disk.  In update mode each micro-batch emits the full
-current values of the groups it changed, and the handler replaces exactly
-those groups in the result table, so replaying a batch is harmless.
+Neither uses a watermark: late rows must still revise their window or day.
+The hourly counts are exact under repeated delivery, for which the streaming
+state keeps the id of every change; it grows with the feed, on disk.  In update
+mode each micro-batch emits the full current values of the hours it changed, and
+the handler replaces exactly those in the result table, so replaying a batch is
+harmless.  Pages need no such state: each adds its counts to the stored totals.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from civicflow.streaming.sources import read_parquet_stream, use_disk_state
 
 HOURLY = (T.StructType().add("window_start", "timestamp_ntz").add("window_end", "timestamp_ntz")
           .add("changes", "long").add("closures", "long").add("window_day", "date"))
-INTAKE = (T.StructType().add("agency", "string").add("requests", "long").add("closed", "long")
-          .add(S.PARTITION_COLUMN, "date"))
+INTAKE = (T.StructType().add(S.PARTITION_COLUMN, "date").add("agency", "string").add("requests", "long").add("closed", "long")
+          .add("part", "integer"))
 
 
 def _replace_groups(batch: DataFrame, path: str, keys: list[str], schema: T.StructType) -> None:
@@ -79,11 +79,23 @@ def hourly_changes(spark: SparkSession, result_path: str) -> DataFrame:
 
 
 class DailyIntake:
+    """``foreachBatch`` handler that adds a micro-batch's rows to the stored
+    totals.  The totals and the number of the batch take effect together, so a
+    batch that runs again after a stop is not added twice."""
+
     def __init__(self, path: str):
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        _replace_groups(batch, self.path, [S.PARTITION_COLUMN, "agency"], INTAKE)
+        spark = batch.sparkSession
+        totals = batch.select(S.PARTITION_COLUMN, "agency", F.lit(1).cast("long").alias("requests"),
+                              F.col("is_closed").cast("long").alias("closed"))
+        if parts.exists(spark, self.path):
+            if parts.current(spark, self.path)["record"]["batch"] >= batch_id:
+                return
+            totals = totals.unionByName(parts.read(spark, self.path, INTAKE).select(*totals.columns))
+        totals = totals.groupBy(S.PARTITION_COLUMN, "agency").agg(F.sum("requests").alias("requests"), F.sum("closed").alias("closed"))
+        parts.replace(totals.withColumn("part", F.lit(0)), self.path, "part", record={"batch": batch_id})
 
 
 def start_daily_intake(spark: SparkSession, pages_path: str, result_path: str,
@@ -91,15 +103,12 @@ def start_daily_intake(spark: SparkSession, pages_path: str, result_path: str,
                        max_files_per_trigger: int = 1, available_now: bool = True):
     """Daily intake per cleaned agency as landed page files arrive, one file
     per micro-batch by default; a row created long before its page still
-    counts on its own creation day."""
-    use_disk_state(spark)
+    counts on its own creation day.  A micro-batch costs its own page and the
+    totals, which are one row per day and agency."""
     pages = read_parquet_stream(spark, pages_path, max_files_per_trigger)
-    silver = SV.clean_requests(pages, as_of)
-    agg = silver.groupBy(S.PARTITION_COLUMN, "agency").agg(
-        F.count(F.lit(1)).cast("long").alias("requests"),
-        F.count_if(F.col("is_closed")).cast("long").alias("closed"))
-    writer = (agg.writeStream.outputMode("update").foreachBatch(DailyIntake(result_path))
-                 .option("checkpointLocation", checkpoint_path))
+    rows = SV.clean_requests(pages, as_of).select(S.PARTITION_COLUMN, "agency", "is_closed")
+    writer = (rows.writeStream.foreachBatch(DailyIntake(result_path))
+                  .option("checkpointLocation", checkpoint_path))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -139,6 +139,20 @@ def test_daily_intake_stream_skips_processed_pages(spark, inputs, scratch):
     assert rows_of(windows.daily_intake(spark, result)) == rows_of(want)
 
 
+def test_intake_of_a_page_writes_one_part_and_counts_once(spark, inputs, scratch):
+    pages, _ = inputs
+    landing, result = os.path.join(scratch, "pages"), os.path.join(scratch, "intake")
+    pages.repartition(2).write.parquet(landing)
+    query = windows.start_daily_intake(spark, landing, result, os.path.join(scratch, "ck"))
+    query.awaitTermination()
+    assert [p["batchId"] for p in query.recentProgress] == [0, 1]
+    assert not any(p["stateOperators"] for p in query.recentProgress)
+    assert len(parts.current(spark, result)["parts"]) == 1
+    before = rows_of(windows.daily_intake(spark, result))
+    windows.DailyIntake(result)(clean_requests(pages), 1)  # runs again after a stop
+    assert rows_of(windows.daily_intake(spark, result)) == before
+
+
 def test_late_changes_chunking_is_exact(spark, inputs):
     _, feed = inputs
     whole = rows_of(changes.late_changes(feed, chunk=1 << 40))
