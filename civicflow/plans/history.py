@@ -39,22 +39,17 @@ def newest_landed(silver: DataFrame, *ties: Column) -> DataFrame:
     return silver.groupBy("unique_key").agg(F.min_by(row, first).alias("_")).select("unique_key", "_.*")
 
 
-def request_history(silver: DataFrame, changes: DataFrame, landed_at: dt.datetime = S.LANDING_AS_OF,
-                    chunk: str = "hour") -> DataFrame:
+def newest_known(versions: DataFrame, *columns: str, chunk: str = "hour") -> DataFrame:
     """One row per request and version that was its newest known one, with the
-    period from ``valid_from`` to before ``valid_to`` (null: still).
+    period from ``valid_from`` to before ``valid_to`` (null: still) and the
+    version's ``columns`` in ``version``.
 
-    ``silver`` holds the cleaned landed rows, known from ``landed_at``.  A
-    request's versions are cut into a ``chunk`` of time each, so that one with
+    A request's versions are cut into a ``chunk`` of time each, so that one with
     very many is spread over tasks.
     """
-    last = as_ntz(dt.datetime(9999, 1, 1))
-    landed = newest_landed(silver, ~F.col("is_closed"), F.coalesce("closed_date", last), F.col("status"))
-    landed = C.as_page_versions(landed).withColumn("_version_fetched_at", as_ntz(landed_at))
-    versions = landed.unionByName(C.clean_versions(C.change_versions(changes), landed_at))
     # Of versions that became known together, only the newest ever was the newest known.
-    known = versions.groupBy("unique_key", F.col("_version_fetched_at").alias("valid_from")).agg(F.max(F.struct(
-        rank().alias("rank"), F.col("_version_change_id").alias("change_id"), "status", "is_closed", "closed_date")).alias("version"))
+    known = versions.groupBy("unique_key", F.col("_version_fetched_at").alias("valid_from")).agg(
+        F.max(F.struct(rank().alias("rank"), *columns)).alias("version"))
     keys, slot = ["unique_key", "chunk"], F.date_trunc(chunk, "valid_from")
     known = running(known, ["unique_key"], "valid_from", slot, F.col("version.rank"), F.max, "before")
     newest = known.where(F.coalesce(F.col("version.rank") > F.col("before"), F.lit(True))).withColumn("chunk", slot)
@@ -62,5 +57,18 @@ def request_history(silver: DataFrame, changes: DataFrame, landed_at: dt.datetim
     following = newest.groupBy(*keys).agg(F.min("valid_from").alias("start")).select(
         *keys, F.lead("start").over(over).alias("next_chunk"))
     periods = newest.withColumn("next", F.lead("valid_from").over(inside)).join(following, keys)
-    return periods.select("unique_key", "valid_from", F.coalesce("next", "next_chunk").alias("valid_to"), "version.change_id",
+    return periods.select("unique_key", "valid_from", F.coalesce("next", "next_chunk").alias("valid_to"), "version")
+
+
+def request_history(silver: DataFrame, changes: DataFrame, landed_at: dt.datetime = S.LANDING_AS_OF,
+                    chunk: str = "hour") -> DataFrame:
+    """One row per request and version that was its newest known one, with the
+    period in which it was.  ``silver`` holds the cleaned landed rows, known
+    from ``landed_at``."""
+    last = as_ntz(dt.datetime(9999, 1, 1))
+    landed = newest_landed(silver, ~F.col("is_closed"), F.coalesce("closed_date", last), F.col("status"))
+    landed = C.as_page_versions(landed).withColumn("_version_fetched_at", as_ntz(landed_at))
+    versions = landed.unionByName(C.clean_versions(C.change_versions(changes), landed_at))
+    periods = newest_known(versions, "_version_change_id", "status", "is_closed", "closed_date", chunk=chunk)
+    return periods.select("unique_key", "valid_from", "valid_to", F.col("version._version_change_id").alias("change_id"),
                           "version.status", "version.is_closed", "version.closed_date")

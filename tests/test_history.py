@@ -13,6 +13,7 @@ from civicflow import jobs
 from civicflow import schema as S
 from civicflow.plans import changes as C
 from civicflow.plans.history import request_history
+from civicflow.sources import parts
 from civicflow.streaming import sla_breaches
 
 FAR = dt.datetime(9999, 1, 1)
@@ -103,3 +104,13 @@ def test_stream_goes_on_after_a_stop(spark, small_root, scratch):
         sla_breaches.start_sla_breaches(spark, silver, feed, result, progress).awaitTermination()
     got = sorted(map(tuple, sla_breaches.sla_breaches(spark, result).collect()))
     assert got and got == _breaches(_versions(spark, small_root))
+
+
+def test_a_batch_finds_again_only_for_its_own_requests(spark, small_root, scratch):
+    feed, result = f"{small_root}/request_changes.parquet", os.path.join(scratch, "breaches")
+    query = sla_breaches.start_sla_breaches(spark, jobs.silver_rows(spark, small_root), feed, result, os.path.join(scratch, "progress"))
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]  # landed requests without changes take no part
+    found = spark.read.parquet(*(f"{result}/{p}" for b, p in parts.current(spark, result)["parts"].items() if b == "0"))
+    changed = spark.read.parquet(feed).where("unique_key is not null").select("unique_key").distinct()
+    assert 0 < found.count() <= changed.count() and found.join(changed, "unique_key", "left_anti").count() == 0
