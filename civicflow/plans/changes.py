@@ -229,22 +229,25 @@ def agency_daily_backlog(pages: DataFrame, changes: DataFrame,
     week, from the versions known by then (pages from the landing, changes
     from their fetch).
 
-    Each version is exploded over the days it is known for (at most the
-    week's seven), and the newest version per (key, day) is one grouped
-    maximum, so the week costs one shuffle instead of one state per day.
+    The newest version that became known on each day is one grouped maximum.
+    A running maximum over these few rows of a key gives the days on which each
+    was its newest one, and only the counts of such periods are spread over
+    their days.
     """
     versions = clean_versions(page_versions(pages, landed_at).unionByName(change_versions(changes)),
                               landed_at)
     known = F.col("_version_fetched_at") - F.expr("INTERVAL 1 MICROSECOND")
     start = F.greatest(known.cast("date"), F.lit(first_day))
-    days = versions.where(start <= F.lit(last_day)).select(
-        "unique_key", *[F.col(c) for c in _PAYLOAD],
-        F.explode(F.sequence(start, F.lit(last_day))).alias("day"))
-    best = F.max(F.struct(*version_order(), F.col("agency").alias("pa"),
-                          F.col("status").alias("ps")))
-    newest = days.groupBy("unique_key", "day").agg(best.alias("_b"))
-    return newest.groupBy("day", F.col("_b.pa").alias("agency")).agg(
-        F.count_if(F.col("_b.ps") != "Closed").cast("long").alias("open_requests"))
+    daily = versions.where(start <= F.lit(last_day)).groupBy("unique_key", start.alias("day")).agg(
+        F.max(F.struct(*version_order())).alias("_b"))
+    # Rows that tie in rank are landed rows, which all became known on one day.
+    rank = ("o_has_action", "o_action", "o_source", "o_fetched", "o_change", "o_agency", "o_status")
+    over = Window.partitionBy("unique_key").orderBy("day")
+    newest = daily.select("unique_key", "day", F.struct(*(F.col(f"_b.{c}") for c in rank)).alias("_b")).select(
+        "day", F.max("_b").over(over).alias("_b"), F.date_sub(F.coalesce(F.lead("day").over(over), F.lit(last_day + dt.timedelta(1))), 1).alias("until"))
+    periods = newest.groupBy("day", "until", F.col("_b.o_agency").alias("agency")).agg(F.count_if(F.col("_b.o_status") != "Closed").alias("n"))
+    return periods.select(F.explode(F.sequence("day", "until")).alias("day"), "agency", "n").groupBy("day", "agency").agg(
+        F.sum("n").alias("open_requests"))
 
 
 def reopened_requests(pages: DataFrame, changes: DataFrame, as_of=FEED_AS_OF,

@@ -153,6 +153,12 @@ def test_intake_of_a_page_writes_one_part_and_counts_once(spark, inputs, scratch
     assert rows_of(windows.daily_intake(spark, result)) == before
 
 
+def test_backlog_spreads_counts_and_not_versions_over_days(spark, inputs):
+    plan = changes.agency_daily_backlog(*inputs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" in plan
+    assert "Generate" not in plan[plan.index("unique_key"):]
+
+
 def test_late_changes_chunking_is_exact(spark, inputs):
     _, feed = inputs
     whole = rows_of(changes.late_changes(feed, chunk=1 << 40))
