@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from civicflow import schema as S
 from civicflow.functions import round_ratio, strip
 from civicflow.plans import serving
+from civicflow.session import materialize
 
 KPI_ENDPOINT = "/api/kpi"
 DISTRICTS_ENDPOINT = "/api/g1_districts"
@@ -110,7 +111,10 @@ def batch_kpi_requests(log: DataFrame, g1: DataFrame, g10: DataFrame) -> DataFra
     """The headline tiles every valid logged KPI request would have shown:
     volume, closure rate and mean hours for its district list, and the aged
     open backlog, which is the same for every request."""
-    parsed = parse_filter_requests(log)
+    return _kpi_answers(parse_filter_requests(log), g1, g10)
+
+
+def _kpi_answers(parsed: DataFrame, g1: DataFrame, g10: DataFrame) -> DataFrame:
     reqs = _district_sets(parsed.where((F.col("endpoint") == KPI_ENDPOINT) & F.col("valid")))
     members = _set_members(reqs, g1)
     hundredths = F.rint(F.col("avg_resolution_hours") * 100).cast("long")
@@ -208,13 +212,16 @@ def _payload(cols: list[str]) -> Column:
 
 
 def _answer(endpoint: str, reqs: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows that ``endpoint`` returns for each of ``reqs``.  They become
+    JSON once per filter set, before they are joined to its requests."""
     _, kind, cols, order, limit = ENDPOINTS[endpoint]
+    answer = ("position", _payload(cols).alias("payload"))
     if kind in ("district", "type"):
         list_col, key_col = (("districts", "council_district") if kind == "district"
                              else ("complaint_types", "complaint_type"))
         sets = reqs.withColumn("_set", F.array_sort(F.array_distinct(list_col)))
         ranked = _ranked(_set_members(sets, table, "_set", key_col), ["_set"], order, limit)
-        keyed = sets.select("request_id", "_set").join(ranked, "_set", "left")
+        keyed = sets.select("request_id", "_set").join(ranked.select("_set", *answer), "_set", "left")
     elif kind == "date":
         # Each distinct range becomes the days it covers within the table's
         # own span, so ranges join on the day instead of by comparison.
@@ -227,16 +234,15 @@ def _answer(endpoint: str, reqs: DataFrame, table: DataFrame) -> DataFrame:
         days = ranges.where(lo <= hi).select(
             "_lo", "_hi", F.explode(F.sequence(lo, hi)).alias("created_date_partition"))
         ranked = _ranked(days.join(table, "created_date_partition"), ["_lo", "_hi"], order, limit)
-        keyed = keyed_reqs.join(ranked, ["_lo", "_hi"], "left")
+        keyed = keyed_reqs.join(ranked.select("_lo", "_hi", *answer), ["_lo", "_hi"], "left")
     else:
         # Unfiltered endpoints give every request the same rows; the answer
         # is bounded by the table (at most a few hundred rows), so it joins
         # to the requests on the endpoint as the small side.
         ranked = _ranked(table, [], order, limit).withColumn("endpoint", F.lit(endpoint))
-        keyed = reqs.select("request_id", "endpoint").join(ranked, "endpoint", "left")
-    nothing = F.col("position").isNull()
+        keyed = reqs.select("request_id", "endpoint").join(ranked.select("endpoint", *answer), "endpoint", "left")
     return keyed.select("request_id", F.lit(endpoint).alias("endpoint"), F.coalesce("position", F.lit(0)).alias("position"),
-                        F.when(nothing, F.lit("[]")).otherwise(_payload(cols)).alias("payload"))
+                        F.coalesce("payload", F.lit("[]")).alias("payload"))
 
 
 def batch_serving_requests(log: DataFrame, gold: dict[str, DataFrame]) -> DataFrame:
@@ -245,13 +251,13 @@ def batch_serving_requests(log: DataFrame, gold: dict[str, DataFrame]) -> DataFr
     its position.  Options and KPI answers are one row each.  At position 0,
     a request whose filters match nothing has an empty list, and one that the
     dashboard would reject an error."""
-    parsed = parse_filter_requests(log)
+    parsed = materialize(parse_filter_requests(log))  # every endpoint reads it
     valid = parsed.where(F.col("valid"))
     parts = []
     for endpoint, (name, *_rest) in ENDPOINTS.items():
         reqs = valid.where(F.col("endpoint") == endpoint)
         parts.append(_answer(endpoint, reqs, gold[name]))
-    kpi = batch_kpi_requests(log, gold["g1_district_performance"], gold["g10_open_backlog_aging"])
+    kpi = _kpi_answers(parsed, gold["g1_district_performance"], gold["g10_open_backlog_aging"])
     parts.append(kpi.select("request_id", F.lit(KPI_ENDPOINT).alias("endpoint"),
                             F.lit(1).alias("position"),
                             _payload(["total_volume", "closure_rate", "avg_resolution_hours",

@@ -211,3 +211,10 @@ def test_a_request_that_matches_nothing_has_an_empty_answer(spark, small_root):
     tables = {n: jobs._gold(spark, small_root, n) for n in gold.gold_builders()}
     got = {r.request_id: (r.position, r.payload) for r in requests_log.batch_serving_requests(log, tables).collect()}
     assert got == {1: (0, "[]"), 2: (0, "[]"), 3: (0, "[]"), 4: (0, '{"error":"invalid filters"}')}
+
+
+def test_replay_parses_each_query_string_once(spark, small_root):
+    tables = {n: jobs._gold(spark, small_root, n) for n in gold.gold_builders()}
+    log = spark.read.parquet(f"{small_root}/dashboard_requests.parquet")
+    plan = requests_log.batch_serving_requests(log, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "query_string" not in plan
