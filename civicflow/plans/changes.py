@@ -132,6 +132,12 @@ def _silver_totals(rows: DataFrame) -> dict[str, int]:
     return {field: found[name] for name, field in _COUNTED.items()}
 
 
+def differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Different rows that ``before`` and ``after`` do not hold equally often."""
+    signed = before.withColumn("_n", F.lit(1)).unionByName(after.withColumn("_n", F.lit(-1)))
+    return signed.groupBy(*before.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0").drop("_n")
+
+
 def upsert_silver(spark: SparkSession, silver_path: str, changes: DataFrame,
                   as_of=FEED_AS_OF, previous_as_of=S.LANDING_AS_OF,
                   delta_path: str | None = None) -> dict:
@@ -144,9 +150,10 @@ def upsert_silver(spark: SparkSession, silver_path: str, changes: DataFrame,
     the manifest's counts and the feed position take effect together, so a
     merge that stops before that leaves the table as it was, and a rerun
     repeats it.  Keys held twice are looked for on the first merge only; it
-    leaves each key once.  With ``delta_path``, the old and new content of
-    the rewritten days are kept there (``before``, ``after``) for
-    incremental downstream refreshes.  Returns the table's record.
+    leaves each key once.  With ``delta_path``, the old and new rows of the
+    changed requests, and of those whose overdue flag the clock may move, are
+    kept there (``before``, ``after``) for incremental downstream refreshes.
+    Returns the table's record.
     """
     held = lake.read_manifest(spark, silver_path)
     position = held.get("max_change_id")
@@ -168,18 +175,22 @@ def upsert_silver(spark: SparkSession, silver_path: str, changes: DataFrame,
     keys = materialize(keys.distinct())
     old = materialize(state.join(keys, key, "left_semi"))
     merged = materialize(newest_per_key(old.unionByName(fresh_versions), as_of))
-    clock_days = state.where(~F.col("is_closed") & (F.col("due_date") >= as_ntz(t0))
-                             & (F.col("due_date") < as_ntz(t1))).select(day)
-    days = (old.exceptAll(merged).select(day).unionByName(merged.exceptAll(old).select(day))
-               .unionByName(clock_days).distinct())
+    clock = ~F.col("is_closed") & (F.col("due_date") >= as_ntz(t0)) & (F.col("due_date") < as_ntz(t1))
+    days = differing_rows(old, merged).select(day).unionByName(state.where(clock).select(day)).distinct()
     day_list = [r[0] for r in days.collect()]
     before = read_state(spark, silver_path, day_list)
-    kept = SV.derive_columns(before.join(keys, key, "left_anti"), as_of).select(*S.SILVER_COLUMNS, *LINEAGE)
-    rows = materialize(kept.unionByName(merged.where(F.col(day).isin(day_list))))
+    kept = before.join(keys, key, "left_anti")
+    turned = materialize(kept.where(clock))
+
+    def derived(rows: DataFrame) -> DataFrame:
+        return SV.derive_columns(rows, as_of).select(*S.SILVER_COLUMNS, *LINEAGE)
+
+    # All other rows of these days stay as they are, so they count for nothing here.
+    removed, added = old.unionByName(turned), merged.unionByName(derived(turned))
     if delta_path:
-        before.select(*S.SILVER_COLUMNS).write.mode("overwrite").parquet(os.path.join(delta_path, "before"))
-        rows.select(*S.SILVER_COLUMNS).write.mode("overwrite").parquet(os.path.join(delta_path, "after"))
-    lost, gained = _silver_totals(before), _silver_totals(rows)
+        for name, part in (("before", removed), ("after", added)):
+            part.select(*S.SILVER_COLUMNS).write.mode("overwrite").parquet(os.path.join(delta_path, name))
+    lost, gained = _silver_totals(removed), _silver_totals(added)
     record = {field: held[field] + gained[field] - lost[field] for field in lost if field in held} | {
         "max_change_id": int(top) if top is not None else position,
         "as_of": str(as_of),
@@ -187,6 +198,7 @@ def upsert_silver(spark: SparkSession, silver_path: str, changes: DataFrame,
         "days_rewritten": len(day_list),
         "run_timestamp_utc": dt.datetime.now(dt.timezone.utc).isoformat(),
     }
+    rows = derived(kept).unionByName(merged.where(F.col(day).isin(day_list)))
     parts.replace(lake.by_day(rows), silver_path, day, gone=day_list, record=record)
     return lake.read_manifest(spark, silver_path)
 

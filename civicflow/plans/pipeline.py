@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow import schema as S
-from civicflow.plans import audits, gold
+from civicflow.plans import audits, changes, gold
 from civicflow.session import materialize
 from civicflow.sources import bronze, lake, serving_store
 
@@ -98,7 +98,7 @@ def incremental_gold_refresh(spark: SparkSession, gold_root: str, silver: DataFr
                              before: DataFrame, after: DataFrame,
                              as_of=S.LANDING_AS_OF) -> DataFrame:
     """Refresh the stored Gold tables after Silver changed from ``before``
-    to ``after`` (the rewritten days, old and new content).
+    to ``after`` (old and new rows; those that both hold change nothing).
 
     For each table keyed by its own groups, only groups touched by a
     changed row are recomputed, from Silver rows of those groups (a
@@ -108,9 +108,7 @@ def incremental_gold_refresh(spark: SparkSession, gold_root: str, silver: DataFr
     one; the Gold manifest follows.  Returns one row per table with the groups
     recomputed.
     """
-    delta = materialize(before.select(*S.SILVER_COLUMNS).exceptAll(after.select(*S.SILVER_COLUMNS))
-                        .unionByName(after.select(*S.SILVER_COLUMNS)
-                                     .exceptAll(before.select(*S.SILVER_COLUMNS))))
+    delta = materialize(changes.differing_rows(before.select(*S.SILVER_COLUMNS), after.select(*S.SILVER_COLUMNS)))
     boards = gold.primary_board(silver)
     builders = gold.gold_builders(as_of, boards)
     report, manifest = [], lake.read_manifest(spark, gold_root)

@@ -159,6 +159,20 @@ def test_backlog_spreads_counts_and_not_versions_over_days(spark, inputs):
     assert "Generate" not in plan[plan.index("unique_key"):]
 
 
+def test_delta_holds_changed_requests_only(spark, inputs, scratch):
+    pages, feed = inputs
+    path, delta = os.path.join(scratch, "silver"), os.path.join(scratch, "delta")
+    audits.refresh_silver(spark, pages, path)
+    changes.upsert_silver(spark, path, feed)
+    # A made-up later state of one request.
+    one = (feed.join(lake.read_silver(spark, path).select("unique_key"), "unique_key", "left_semi").select(*feed.columns).limit(1)
+               .withColumns({"change_id": F.lit(1 << 40), "created_date": F.lit("2026-04-05T00:00:00"),
+                             "resolution_action_updated_date": F.lit("2030-01-01T00:00:00")}))
+    record = changes.upsert_silver(spark, path, one, delta_path=delta)
+    assert [spark.read.parquet(os.path.join(delta, n)).count() for n in ("before", "after")] == [1, 1]
+    assert all(r["passed"] for r in audits.check_silver(lake.read_silver(spark, path), record).collect())
+
+
 def test_late_changes_chunking_is_exact(spark, inputs):
     _, feed = inputs
     whole = rows_of(changes.late_changes(feed, chunk=1 << 40))
